@@ -132,3 +132,32 @@ def read_history(spark: SparkSession, history: str, dataset: str) -> DataFrame:
 def read_listing(spark: SparkSession, history: str) -> DataFrame:
     """The recorded file listing of a raw history, one row per landed file."""
     return spark.read.parquet(f"{history}/files")
+
+
+def latest_extract(landed_files: DataFrame, raw_by_dataset: Mapping[str, DataFrame]) -> DataFrame:
+    """Per dataset, the listed file whose name sorts last and its row count.
+
+    Names are compared as plain strings (``x_9.csv`` beats ``x_10.csv``);
+    header-only files count, with 0 rows. The rows are those of the newest
+    listed version of that file. A dataset with no listed file fails the job.
+    """
+    spark = landed_files.sparkSession
+    chosen = landed_files.groupBy("dataset").agg(F.max("source_file").alias("source_file"))
+    version = landed_files.join(chosen, ["dataset", "source_file"], "left_semi").groupBy(
+        "dataset", "source_file"
+    ).agg(F.max("batch_id").alias("batch_id"))
+    counts = None
+    for dataset, raw in raw_by_dataset.items():
+        c = raw.groupBy("source_file", "batch_id").agg(F.count(F.lit(1)).alias("row_count"))
+        c = c.withColumn("dataset", F.lit(dataset))
+        counts = c if counts is None else counts.unionByName(c)
+    expected = spark.createDataFrame([(d,) for d in raw_by_dataset], "dataset string")
+    rows = expected.join(version, "dataset", "left").join(counts, ["dataset", "source_file", "batch_id"], "left")
+    checked = F.when(
+        F.col("source_file").isNull(), F.raise_error(F.concat(F.lit("no extract for "), F.col("dataset")))
+    ).otherwise(F.col("source_file"))
+    return rows.select(
+        "dataset",
+        checked.cast("string").alias("source_file"),
+        F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
+    )

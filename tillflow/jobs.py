@@ -513,3 +513,43 @@ def batch_quality_stream(spark: SparkSession, folder: str) -> DataFrame:
     job = loads.BatchQualityStream(spark, run_folder(spark, "batch_quality_stream"))
     job.run(_stream_source(folder))
     return job.result()
+
+
+# ---------------------------------------------------------------------------
+# External warehouse over JDBC
+
+# An embedded in-memory database inside the Spark JVM: it opens no port and
+# lives as long as the application. Pass the warehouse's own URL in production.
+LOCAL_JDBC_URL = "jdbc:derby:memory:tillflow_warehouse;create=true"
+
+
+def warehouse_jdbc_load(
+    spark: SparkSession,
+    folder: str,
+    url: str = LOCAL_JDBC_URL,
+    schema: str = "retail_data",
+    properties: dict | None = None,
+) -> DataFrame:
+    """Send the four float-profile warehouse tables over JDBC and read them back.
+
+    products, customers and inventory are full-refreshed from Silver; sales is
+    the append-dedup result over the existing warehouse sales. Tables keep
+    their plain names inside ``schema``. Returns per table the row count and
+    money total (sales_amount for sales, unit_price for products) read back
+    from the destination.
+    """
+    prepare_session(spark)
+    tables = {d: warehouse.conform(_silver(spark, folder, d), d) for d in sync.FULL_REFRESH_TABLES}
+    tables["sales"] = sales_append_dedup(spark, folder)
+    money = {"sales": "sales_amount", "products": "unit_price"}
+    out = None
+    for name, df in tables.items():
+        target = f"{schema}.{name}"
+        warehouse.write_jdbc(df, url, target, properties)
+        back = warehouse.read_jdbc(spark, url, target, properties)
+        total = F.sum(F.col(money[name]).cast("double")) if name in money else F.lit(None).cast("double")
+        part = back.agg(F.count(F.lit(1)).alias("row_count"), total.alias("amount_total")).select(
+            F.lit(name).alias("table_name"), "row_count", "amount_total"
+        )
+        out = part if out is None else out.unionByName(part)
+    return publish(out, run_folder(spark, "jdbc_load"))

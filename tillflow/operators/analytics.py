@@ -327,3 +327,52 @@ def reorder_candidates(stock_cover: DataFrame, inventory_latest: DataFrame) -> D
         "cover_days",
         F.rank().over(w).cast("int").alias("demand_rank"),
     )
+
+
+# DuckDB statements over the Silver tables (see ``silver.SILVER_CTES_SQL``),
+# used as independent checks.
+HOURLY_SALES_PROFILE_BODY_SQL = """
+SELECT branch_id, CAST(isodow(sale_date) AS INTEGER) AS weekday, CAST(hour(sale_date) AS INTEGER) AS hour,
+       count(*) AS lines, count(DISTINCT sale_id) AS transactions,
+       CAST(SUM(CAST(sales_amount AS DECIMAL(18,4))) AS DOUBLE) AS amount
+FROM silver_sales WHERE sale_date IS NOT NULL AND branch_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+RETURNS_SUMMARY_BODY_SQL = """
+SELECT branch_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, count(*) AS lines,
+       count(*) FILTER (WHERE sales_amount < 0 OR quantity < 0) AS return_lines,
+       CAST(COALESCE(SUM(CAST(sales_amount AS DECIMAL(18,4))) FILTER (WHERE sales_amount < 0), 0) AS DOUBLE)
+         AS refund_amount,
+       CAST(COALESCE(SUM(CAST(sales_amount AS DECIMAL(18,4))) FILTER (WHERE sales_amount > 0), 0) AS DOUBLE)
+         AS gross_amount,
+       (count(*) FILTER (WHERE sales_amount < 0 OR quantity < 0)) / count(*) AS return_rate
+FROM silver_sales WHERE branch_id IS NOT NULL AND sale_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TOP_PRODUCTS_BY_BRANCH_BODY_SQL = """
+SELECT * FROM (
+  SELECT branch_id, product_id, revenue, units,
+         CAST(rank() OVER (PARTITION BY branch_id ORDER BY revenue DESC) AS INTEGER) AS rank
+  FROM (SELECT branch_id, product_id,
+               CAST(SUM(CAST(sales_amount AS DECIMAL(18,4))) AS DOUBLE) AS revenue,
+               CAST(SUM(quantity) AS BIGINT) AS units
+        FROM silver_sales WHERE branch_id IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 10
+"""
+
+CUSTOMER_SALES_SUMMARY_BODY_SQL = """
+, latest AS (
+  SELECT customer_id, loyalty_tier FROM silver_customers WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY batch_id DESC, source_file DESC,
+    first_name DESC NULLS LAST, last_name DESC NULLS LAST, email DESC NULLS LAST,
+    phone DESC NULLS LAST, loyalty_tier DESC NULLS LAST, branch_id DESC NULLS LAST,
+    created_at DESC NULLS LAST) = 1)
+SELECT s.customer_id, count(DISTINCT sale_id) AS transactions, count(*) AS lines,
+       CAST(SUM(CAST(sales_amount AS DECIMAL(18,4))) AS DOUBLE) AS total_spend,
+       CAST(SUM(quantity) AS BIGINT) AS units, min(sale_date) AS first_sale_at,
+       max(sale_date) AS last_sale_at, any_value(l.loyalty_tier) AS loyalty_tier
+FROM silver_sales s LEFT JOIN latest l ON s.customer_id = l.customer_id
+GROUP BY s.customer_id
+"""

@@ -233,3 +233,36 @@ def stock_label_mismatch(inventory_snapshot: DataFrame) -> DataFrame:
     return rows.groupBy("branch_id", "stock_status", "inventory_health").agg(
         F.count(F.lit(1)).alias("row_count")
     )
+
+
+# DuckDB statements stating some audits, used as independent checks.
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT *, count(*) AS copies FROM raw_sales GROUP BY ALL HAVING count(*) > 1
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH r AS (
+  SELECT batch_id,
+         date_diff('day', CAST({instant} AS DATE), CAST(landed_at AT TIME ZONE 'UTC' AS DATE)) AS late
+  FROM raw_sales)
+SELECT batch_id, count(*) AS rows, count(*) FILTER (WHERE late IS NULL) AS null_date_rows,
+       count(*) FILTER (WHERE late <= 1) AS on_time_rows,
+       count(*) FILTER (WHERE late BETWEEN 2 AND 7) AS late_rows,
+       count(*) FILTER (WHERE late > 7) AS very_late_rows,
+       CAST(max(late) AS INTEGER) AS max_lateness_days
+FROM r GROUP BY batch_id
+"""
+
+
+def late_arrival_sql() -> str:
+    from tillflow.operators.silver import sql_instant, sql_null
+
+    return LATE_ARRIVAL_PROFILE_SQL.replace("{instant}", sql_instant(sql_null("sale_date")))
+
+ORPHAN_INVENTORY_PRODUCTS_BODY_SQL = """
+SELECT branch_id, product_id, count(*) AS row_count, max(updated_at) AS last_updated_at
+FROM silver_inventory
+WHERE product_id IS NULL
+   OR product_id NOT IN (SELECT product_id FROM silver_products WHERE product_id IS NOT NULL)
+GROUP BY branch_id, product_id
+"""

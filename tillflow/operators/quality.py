@@ -274,3 +274,62 @@ def flat_report(report: DataFrame) -> DataFrame:
         F.col("gold.daily_sales_total").alias("gold_daily_sales_total"),
     )
 
+
+
+# DuckDB statements stating the checks above, used as independent checks.
+# Bodies ending in _BODY_SQL read the Silver tables (``silver.SILVER_CTES_SQL``).
+AMOUNT_BOUNDS_BODY_SQL = """
+SELECT 'branch' AS scope, branch_id, count(*) AS row_count, min(sales_amount) AS min_sales_amount,
+       max(sales_amount) AS max_sales_amount
+FROM silver_sales GROUP BY branch_id
+UNION ALL
+SELECT 'all', NULL, count(*), min(sales_amount), max(sales_amount) FROM silver_sales
+"""
+
+LOW_STOCK_COUNT_BODY_SQL = """
+SELECT 'branch' AS scope, branch_id, count(*) AS row_count,
+       CAST(count(*) FILTER (WHERE stock_status = 'low_stock') AS BIGINT) AS low_stock_records
+FROM silver_inventory GROUP BY branch_id
+UNION ALL
+SELECT 'all', NULL, count(*), CAST(count(*) FILTER (WHERE stock_status = 'low_stock') AS BIGINT)
+FROM silver_inventory
+"""
+
+GOLD_TOTAL_BODY_SQL = """
+, g AS (
+  SELECT count(*) AS n, COALESCE(SUM(CAST(amount AS DECIMAL(18,4))), 0) AS total FROM (
+    SELECT CAST(SUM(CAST(sales_amount AS DECIMAL(18,4))) AS DOUBLE) AS amount
+    FROM silver_sales WHERE sale_date IS NOT NULL AND branch_id IS NOT NULL
+    GROUP BY CAST(sale_date AS DATE), branch_id)),
+s AS (SELECT COALESCE(SUM(CAST(sales_amount AS DECIMAL(18,4))), 0) AS total FROM silver_sales)
+SELECT g.n AS daily_sales_rows, CAST(g.total AS DOUBLE) AS daily_sales_total,
+       CAST(s.total AS DOUBLE) AS silver_total, CAST(s.total - g.total AS DOUBLE) AS excluded_total
+FROM g, s
+"""
+
+WAREHOUSE_NULL_CHECK_SQL = """
+SELECT CAST(SUM(CASE WHEN product_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_product_id,
+       CAST(SUM(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_customer_id,
+       CAST(SUM(CASE WHEN sales_amount IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_sales_amount
+FROM wh_sales
+"""
+
+RANGE_VIOLATIONS_SQL = """
+SELECT * FROM wh_sales WHERE sales_amount < 0 OR quantity <= 0 OR unit_price < 0
+"""
+
+WAREHOUSE_DAILY_CHECK_SQL = """
+SELECT CAST(sale_date AS DATE) AS sale_day, branch_id,
+       CAST(SUM(CAST(sales_amount AS DECIMAL(18,4))) AS DOUBLE) AS total_sales_amount,
+       CAST(SUM(quantity) AS BIGINT) AS total_units_sold
+FROM wh_sales GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST
+"""
+
+COUNT_RECONCILIATION_SQL = """
+WITH cur AS (
+  SELECT * FROM raw_sales WHERE (source_file, batch_id) IN
+    (SELECT (source_file, max(batch_id)) FROM raw_sales GROUP BY source_file)),
+b AS (SELECT count(*) AS n FROM cur WHERE source_file IN (SELECT source_file FROM wh_sales)),
+w AS (SELECT count(*) AS n FROM wh_sales)
+SELECT b.n AS bronze_count, w.n AS warehouse_count, w.n - b.n AS variance FROM b, w
+"""

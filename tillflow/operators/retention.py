@@ -52,3 +52,26 @@ def retention_plan(objects: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, rules
         .otherwise("keep")
     )
     return j.select("version_id", "object_key", "age_days", action.alias("action"))
+
+
+# DuckDB statement stating the plan at the default date, used as an independent check.
+RETENTION_PLAN_SQL = """
+WITH a AS (
+  SELECT version_id, object_key, split_part(object_key, '/', 1) AS prefix,
+         superseded_at IS NULL AS cur,
+         CAST(date_diff('day', CAST(COALESCE(superseded_at, created_at) AT TIME ZONE 'UTC' AS DATE),
+                        DATE '2027-01-31') AS INTEGER) AS age_days
+  FROM bucket_objects)
+SELECT version_id, object_key, age_days,
+  CASE
+    WHEN prefix = 'raw' AND cur THEN CASE WHEN age_days >= 365 THEN 'expire'
+      WHEN age_days >= 30 THEN 'infrequent' ELSE 'keep' END
+    WHEN prefix = 'raw' AND NOT cur THEN CASE WHEN age_days >= 180 THEN 'expire'
+      WHEN age_days >= 30 THEN 'infrequent' ELSE 'keep' END
+    WHEN prefix = 'silver' AND cur THEN CASE WHEN age_days >= 540 THEN 'expire'
+      WHEN age_days >= 60 THEN 'archive' ELSE 'keep' END
+    WHEN prefix = 'gold' AND cur THEN CASE WHEN age_days >= 730 THEN 'expire'
+      WHEN age_days >= 90 THEN 'archive' ELSE 'keep' END
+    ELSE 'keep' END AS action
+FROM a
+"""

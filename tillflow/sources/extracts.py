@@ -67,3 +67,17 @@ def scan_extracts(
     ]
     return df.select(*cleaned, base_name().alias("source_file"), *keep)
 
+
+
+def scan_batches(
+    spark: SparkSession,
+    batches: Sequence[str],
+    columns: Sequence[str],
+    multi_line: bool = True,
+) -> DataFrame:
+    """Read several batches of extracts, each with its own header, as one table."""
+    out = None
+    for path in batches:
+        part = scan_extracts(spark, path, columns, multi_line=multi_line)
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -22,7 +22,7 @@ from tillflow.sources.extracts import scan_extracts
 def current_versions(raw: DataFrame) -> DataFrame:
     """Rows of each source file's newest landed version (largest batch_id)."""
     newest = raw.groupBy("source_file").agg(F.max("batch_id").alias("batch_id"))
-    return raw.join(newest, ["source_file", "batch_id"], "left_semi")
+    return raw.join(newest, ["source_file", "batch_id"], "left_semi").select(*raw.columns)
 
 
 def as_of(raw: DataFrame, as_of_batch: int) -> DataFrame:
@@ -161,3 +161,24 @@ def latest_extract(landed_files: DataFrame, raw_by_dataset: Mapping[str, DataFra
         checked.cast("string").alias("source_file"),
         F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
     )
+
+
+# DuckDB statements stating the manifest and the as-of read, used as
+# independent checks.
+FILE_MANIFEST_SQL = """
+WITH counts AS (
+  SELECT 'sales' AS dataset, source_file, batch_id, count(*) AS n FROM raw_sales GROUP BY 2, 3
+  UNION ALL SELECT 'products', source_file, batch_id, count(*) FROM raw_products GROUP BY 2, 3
+  UNION ALL SELECT 'customers', source_file, batch_id, count(*) FROM raw_customers GROUP BY 2, 3
+  UNION ALL SELECT 'inventory', source_file, batch_id, count(*) FROM raw_inventory GROUP BY 2, 3),
+listing AS (
+  SELECT dataset, source_file, batch_id, min(landed_at) AS landed_at FROM landed_files GROUP BY 1, 2, 3)
+SELECT l.dataset, l.source_file, l.batch_id, 'raw/' || l.dataset || '/' || l.source_file AS object_key,
+       l.landed_at, CAST(COALESCE(c.n, 0) AS BIGINT) AS row_count
+FROM listing l LEFT JOIN counts c USING (dataset, source_file, batch_id)
+"""
+
+RAW_AS_OF_SQL = """
+SELECT * FROM raw_sales WHERE (source_file, batch_id) IN
+  (SELECT (source_file, max(batch_id)) FROM raw_sales WHERE batch_id <= 400 GROUP BY source_file)
+"""

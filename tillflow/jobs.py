@@ -23,6 +23,7 @@ from tillflow.operators import (
     gold,
     quality,
     retention,
+    segments,
     silver,
     sketches,
     warehouse,
@@ -553,3 +554,18 @@ def warehouse_jdbc_load(
         )
         out = part if out is None else out.unionByName(part)
     return publish(out, run_folder(spark, "jdbc_load"))
+
+
+# ---------------------------------------------------------------------------
+# Segments and forecasts
+
+
+def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Behavioural customer segments from spend, frequency, recency and baskets."""
+    return segments.customer_clusters(_silver_plan(spark, folder, "sales"))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily unit forecasts per branch and product for the next two weeks."""
+    inv = entities.inventory_latest(_silver_plan(spark, folder, "inventory"))
+    return segments.demand_forecast(_silver(spark, folder, "sales"), inv)

@@ -376,3 +376,143 @@ SELECT s.customer_id, count(DISTINCT sale_id) AS transactions, count(*) AS lines
 FROM silver_sales s LEFT JOIN latest l ON s.customer_id = l.customer_id
 GROUP BY s.customer_id
 """
+
+CATEGORY_DAILY_SALES_BODY_SQL = """
+, cats AS (
+  SELECT product_id, category FROM silver_products WHERE product_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product_id
+                             ORDER BY batch_id DESC, source_file DESC, category DESC NULLS LAST) = 1)
+SELECT CAST(s.sale_date AS DATE) AS sale_day, s.branch_id, c.category,
+       CAST(SUM(CAST(s.sales_amount AS DECIMAL(18,4))) AS DOUBLE) AS total_sales_amount,
+       CAST(SUM(s.quantity) AS BIGINT) AS total_units_sold, count(*) AS line_count
+FROM silver_sales s LEFT JOIN cats c ON s.product_id = c.product_id
+WHERE s.sale_date IS NOT NULL AND s.branch_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+_DAILY_CTE_SQL = """
+, daily_sales AS (
+  SELECT CAST(sale_date AS DATE) AS sale_day, branch_id,
+         CAST(SUM(CAST(sales_amount AS DECIMAL(18,4))) AS DOUBLE) AS total_sales_amount,
+         CAST(SUM(quantity) AS BIGINT) AS total_units_sold,
+         count(DISTINCT sale_id) AS transaction_count
+  FROM silver_sales WHERE sale_date IS NOT NULL AND branch_id IS NOT NULL GROUP BY 1, 2)
+"""
+
+BRANCH_MONTH_ROLLUP_BODY_SQL = _DAILY_CTE_SQL + """
+, d AS (SELECT *, CAST(date_trunc('month', sale_day) AS DATE) AS month FROM daily_sales)
+SELECT 'branch_month' AS level, month, branch_id,
+       CAST(SUM(CAST(total_sales_amount AS DECIMAL(18,4))) AS DOUBLE) AS total_sales_amount,
+       CAST(SUM(total_units_sold) AS BIGINT) AS total_units_sold,
+       count(DISTINCT sale_day) AS active_days, CAST(SUM(transaction_count) AS BIGINT) AS transaction_count
+FROM d GROUP BY month, branch_id
+UNION ALL
+SELECT 'month', month, NULL, CAST(SUM(CAST(total_sales_amount AS DECIMAL(18,4))) AS DOUBLE),
+       CAST(SUM(total_units_sold) AS BIGINT), count(DISTINCT sale_day), CAST(SUM(transaction_count) AS BIGINT)
+FROM d GROUP BY month
+UNION ALL
+SELECT 'all', NULL, NULL, CAST(SUM(CAST(total_sales_amount AS DECIMAL(18,4))) AS DOUBLE),
+       CAST(SUM(total_units_sold) AS BIGINT), count(DISTINCT sale_day), CAST(SUM(transaction_count) AS BIGINT)
+FROM d
+"""
+
+PAYMENT_MIX_BODY_SQL = """
+, r AS (SELECT branch_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, payment_method, sale_id,
+               CAST(sales_amount AS DECIMAL(18,4)) AS amount
+        FROM silver_sales WHERE sale_date IS NOT NULL AND branch_id IS NOT NULL),
+m AS (SELECT branch_id, month, payment_method, count(DISTINCT sale_id) AS transactions, SUM(amount) AS amount
+      FROM r GROUP BY 1, 2, 3),
+t AS (SELECT branch_id, month, count(DISTINCT sale_id) AS tx, SUM(amount) AS amount FROM r GROUP BY 1, 2)
+SELECT m.branch_id, m.month, m.payment_method, m.transactions, CAST(m.amount AS DOUBLE) AS amount,
+       m.transactions / t.tx AS transaction_share,
+       CASE WHEN t.amount <> 0 THEN CAST(m.amount AS DOUBLE) / CAST(t.amount AS DOUBLE) END AS amount_share
+FROM m JOIN t ON m.branch_id = t.branch_id AND m.month = t.month
+"""
+
+DAILY_DISTINCT_CUSTOMERS_BODY_SQL = """
+, r AS (SELECT branch_id, CAST(sale_date AS DATE) AS sale_day, customer_id FROM silver_sales
+        WHERE branch_id IS NOT NULL AND sale_date IS NOT NULL)
+SELECT branch_id, sale_day, count(DISTINCT customer_id) AS customers FROM r GROUP BY 1, 2
+UNION ALL
+SELECT branch_id, NULL, count(DISTINCT customer_id) FROM r GROUP BY 1
+"""
+
+ROLLING_7DAY_SALES_BODY_SQL = _DAILY_CTE_SQL + """
+, span AS (SELECT branch_id, min(sale_day) AS a, max(sale_day) AS b FROM daily_sales GROUP BY 1),
+days AS (SELECT branch_id, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM span)
+SELECT d.branch_id, d.day,
+       CAST(COALESCE(SUM(CAST(x.total_sales_amount AS DECIMAL(18,4))), 0) AS DOUBLE) AS amount_7d,
+       CAST(COALESCE(SUM(x.transaction_count), 0) AS BIGINT) AS transactions_7d,
+       CAST(count(x.sale_day) AS INTEGER) AS days_with_sales_7d
+FROM days d LEFT JOIN daily_sales x
+  ON x.branch_id = d.branch_id AND x.sale_day BETWEEN d.day - INTERVAL 6 DAY AND d.day
+GROUP BY 1, 2
+"""
+
+BRANCH_MONTH_RANK_BODY_SQL = _DAILY_CTE_SQL + """
+, m AS (SELECT CAST(date_trunc('month', sale_day) AS DATE) AS month, branch_id,
+               CAST(SUM(CAST(total_sales_amount AS DECIMAL(18,4))) AS DOUBLE) AS revenue
+        FROM daily_sales GROUP BY 1, 2)
+SELECT m.month, m.branch_id, m.revenue,
+       CAST(rank() OVER (PARTITION BY m.month ORDER BY m.revenue DESC) AS INTEGER) AS rank,
+       CAST(dense_rank() OVER (PARTITION BY m.month ORDER BY m.revenue DESC) AS INTEGER) AS dense_rank,
+       p.revenue AS prev_revenue,
+       CASE WHEN p.revenue IS NOT NULL AND p.revenue <> 0 THEN (m.revenue - p.revenue) / p.revenue END AS growth
+FROM m LEFT JOIN m p ON p.branch_id = m.branch_id AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+BRANCH_DAY_GAPS_BODY_SQL = _DAILY_CTE_SQL + """
+, d AS (SELECT branch_id, sale_day, lead(sale_day) OVER (PARTITION BY branch_id ORDER BY sale_day) AS nxt
+        FROM daily_sales)
+SELECT branch_id, CAST(sale_day + INTERVAL 1 DAY AS DATE) AS gap_start,
+       CAST(nxt - INTERVAL 1 DAY AS DATE) AS gap_end, CAST(date_diff('day', sale_day, nxt) - 1 AS INTEGER) AS gap_days
+FROM d WHERE date_diff('day', sale_day, nxt) > 1
+"""
+
+RFM_SEGMENTS_BODY_SQL = """
+, r AS (SELECT * FROM silver_sales WHERE sale_date IS NOT NULL),
+c AS (SELECT customer_id,
+             CAST(date_diff('day', max(CAST(sale_date AS DATE)), (SELECT max(CAST(sale_date AS DATE)) FROM r)) AS INTEGER)
+               AS recency_days,
+             count(DISTINCT sale_id) AS frequency,
+             CAST(SUM(CAST(sales_amount AS DECIMAL(18,4))) AS DOUBLE) AS monetary
+      FROM r GROUP BY 1),
+n AS (SELECT count(*) AS n FROM c)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(1 + floor(5 * (count(*) OVER (ORDER BY recency_days DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            - count(*) OVER (PARTITION BY recency_days)) / (SELECT n FROM n)) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (count(*) OVER (ORDER BY frequency RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            - count(*) OVER (PARTITION BY frequency)) / (SELECT n FROM n)) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (count(*) OVER (ORDER BY monetary RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            - count(*) OVER (PARTITION BY monetary)) / (SELECT n FROM n)) AS INTEGER) AS m_score
+FROM c
+"""
+
+_INVENTORY_LATEST_CTE_SQL = """
+, inv AS (
+  SELECT branch_id, product_id, on_hand_quantity, reorder_level,
+         CASE WHEN on_hand_quantity <= reorder_level THEN 'reorder_required' ELSE 'healthy' END AS health
+  FROM silver_inventory
+  QUALIFY row_number() OVER (PARTITION BY branch_id, product_id ORDER BY updated_at DESC NULLS LAST,
+    batch_id DESC, inventory_id DESC NULLS LAST, on_hand_quantity DESC, reorder_level DESC,
+    stock_status DESC NULLS LAST, source_file DESC) = 1),
+ref AS (SELECT max(CAST(sale_date AS DATE)) AS d FROM silver_sales),
+units AS (SELECT branch_id, product_id, SUM(quantity) AS u FROM silver_sales, ref
+          WHERE CAST(sale_date AS DATE) BETWEEN ref.d - INTERVAL 27 DAY AND ref.d GROUP BY 1, 2),
+cover AS (
+  SELECT i.branch_id, i.product_id, i.on_hand_quantity, i.reorder_level, i.health,
+         CAST(COALESCE(u.u, 0) AS BIGINT) AS units_28d, COALESCE(u.u, 0) / 28.0 AS avg_daily_units,
+         CASE WHEN COALESCE(u.u, 0) / 28.0 > 0 THEN i.on_hand_quantity / (COALESCE(u.u, 0) / 28.0) END AS cover_days
+  FROM inv i LEFT JOIN units u ON i.branch_id = u.branch_id AND i.product_id = u.product_id
+  WHERE i.branch_id IS NOT NULL AND i.product_id IS NOT NULL)
+"""
+
+STOCK_COVER_DAYS_BODY_SQL = _INVENTORY_LATEST_CTE_SQL + """
+SELECT branch_id, product_id, on_hand_quantity, units_28d, avg_daily_units, cover_days FROM cover
+"""
+
+REORDER_CANDIDATES_BODY_SQL = _INVENTORY_LATEST_CTE_SQL + """
+SELECT branch_id, product_id, on_hand_quantity, reorder_level, units_28d, cover_days,
+       CAST(rank() OVER (PARTITION BY branch_id ORDER BY units_28d DESC) AS INTEGER) AS demand_rank
+FROM cover WHERE health = 'reorder_required'
+"""

@@ -266,3 +266,92 @@ WHERE product_id IS NULL
    OR product_id NOT IN (SELECT product_id FROM silver_products WHERE product_id IS NOT NULL)
 GROUP BY branch_id, product_id
 """
+
+
+DUPLICATE_SALE_IDS_BODY_SQL = """
+SELECT sale_id, count(*) AS row_count,
+       count(DISTINCT (sale_date, branch_id, product_id, customer_id, quantity, unit_price, sales_amount,
+                       payment_method)) AS distinct_rows,
+       count(DISTINCT product_id) AS product_count, count(DISTINCT CAST(sale_date AS DATE)) AS day_count,
+       CAST(SUM(CAST(sales_amount AS DECIMAL(18,4))) AS DOUBLE) AS amount_total
+FROM silver_sales GROUP BY sale_id
+HAVING count(DISTINCT (sale_date, branch_id, product_id, customer_id, quantity, unit_price, sales_amount,
+                       payment_method)) >= 2
+"""
+
+ORPHAN_SALE_KEYS_BODY_SQL = """
+SELECT 'product' AS key_kind, product_id AS key_value, count(*) AS row_count,
+       CAST(SUM(CAST(sales_amount AS DECIMAL(18,4))) AS DOUBLE) AS amount_total
+FROM silver_sales WHERE product_id NOT IN (SELECT product_id FROM silver_products WHERE product_id IS NOT NULL)
+GROUP BY 2
+UNION ALL
+SELECT 'customer', customer_id, count(*), CAST(SUM(CAST(sales_amount AS DECIMAL(18,4))) AS DOUBLE)
+FROM silver_sales WHERE customer_id NOT IN (SELECT customer_id FROM silver_customers WHERE customer_id IS NOT NULL)
+GROUP BY 2
+"""
+
+PRICE_CONSISTENCY_BODY_SQL = """
+, r AS (SELECT branch_id, CAST(sale_date AS DATE) AS sale_day,
+               CAST(sales_amount AS DECIMAL(18,4))
+                 - round(CAST(quantity AS DECIMAL(20,0)) * CAST(unit_price AS DECIMAL(18,4)), 2) AS gap
+        FROM silver_sales WHERE unit_price IS NOT NULL)
+SELECT branch_id, sale_day, count(*) FILTER (WHERE abs(gap) > 0.01) AS inconsistent_rows, count(*) AS checked_rows,
+       CAST(SUM(gap) FILTER (WHERE abs(gap) > 0.01) AS DOUBLE) AS amount_gap
+FROM r GROUP BY 1, 2 HAVING count(*) FILTER (WHERE abs(gap) > 0.01) > 0
+"""
+
+CATALOG_PRICE_DRIFT_BODY_SQL = """
+, cat AS (SELECT product_id, branch_id, last_updated, max(unit_price) AS price FROM silver_products
+          WHERE product_id IS NOT NULL AND branch_id IS NOT NULL AND last_updated IS NOT NULL GROUP BY 1, 2, 3),
+s AS (SELECT branch_id, product_id, sale_date, unit_price FROM silver_sales
+      WHERE sale_date IS NOT NULL AND unit_price IS NOT NULL),
+j AS (SELECT s.branch_id, s.product_id, s.unit_price AS sale_price, cat.price AS catalog_price
+      FROM s ASOF JOIN cat ON s.product_id = cat.product_id AND s.branch_id = cat.branch_id
+                          AND s.sale_date >= cat.last_updated)
+SELECT branch_id, product_id, count(*) AS sales_rows,
+       count(*) FILTER (WHERE abs(sale_price - catalog_price) > 0.005) AS off_price_rows,
+       avg(CASE WHEN catalog_price <> 0 THEN sale_price / catalog_price END) AS mean_ratio
+FROM j WHERE catalog_price IS NOT NULL GROUP BY 1, 2
+"""
+
+CUSTOMER_EMAIL_CLASH_BODY_SQL = """
+SELECT email, count(DISTINCT customer_id) AS customer_count, list_sort(list(DISTINCT customer_id)) AS customer_ids
+FROM silver_customers WHERE email IS NOT NULL AND customer_id IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT customer_id) >= 2
+"""
+
+STOCK_LABEL_MISMATCH_BODY_SQL = """
+, snap AS (
+  SELECT i.branch_id, i.stock_status,
+         CASE WHEN i.on_hand_quantity <= i.reorder_level THEN 'reorder_required' ELSE 'healthy' END AS inventory_health
+  FROM silver_inventory i LEFT JOIN silver_products p ON i.product_id IS NOT DISTINCT FROM p.product_id)
+SELECT branch_id, stock_status, inventory_health, count(*) AS row_count FROM snap
+WHERE stock_status IS NOT NULL AND (
+  (inventory_health = 'reorder_required' AND stock_status NOT IN ('low_stock', 'out_of_stock'))
+  OR (inventory_health = 'healthy' AND stock_status IN ('low_stock', 'out_of_stock')))
+GROUP BY 1, 2, 3
+"""
+
+FILE_VERSION_CHANGES_SQL = """
+WITH v AS (SELECT source_file, batch_id,
+                  lag(batch_id) OVER (PARTITION BY source_file ORDER BY batch_id) AS prev
+           FROM (SELECT DISTINCT source_file, batch_id FROM raw_sales)),
+ch AS (SELECT * FROM v WHERE prev IS NOT NULL),
+c AS (SELECT source_file, batch_id, sale_id, sale_date, branch_id, product_id, customer_id, quantity, unit_price, sales_amount, payment_method, count(*) AS n FROM raw_sales GROUP BY ALL),
+u AS (SELECT c.source_file, c.batch_id, c.sale_id, c.sale_date, c.branch_id, c.product_id, c.customer_id, c.quantity, c.unit_price, c.sales_amount, c.payment_method, c.n AS n_new, 0 AS n_old
+      FROM c JOIN ch ON c.source_file = ch.source_file AND c.batch_id = ch.batch_id
+      UNION ALL
+      SELECT c.source_file, ch.batch_id, c.sale_id, c.sale_date, c.branch_id, c.product_id, c.customer_id, c.quantity, c.unit_price, c.sales_amount, c.payment_method, 0, c.n
+      FROM c JOIN ch ON c.source_file = ch.source_file AND c.batch_id = ch.prev),
+g AS (SELECT source_file, batch_id, sale_id, sale_date, branch_id, product_id, customer_id, quantity, unit_price, sales_amount, payment_method, SUM(n_new) AS n_new, SUM(n_old) AS n_old FROM u GROUP BY ALL),
+t AS (SELECT source_file, batch_id, SUM(least(n_new, n_old)) AS kept, SUM(n_new - least(n_new, n_old)) AS added,
+             SUM(n_old - least(n_new, n_old)) AS removed FROM g GROUP BY 1, 2),
+s AS (SELECT source_file, batch_id, count(*) AS changed FROM (
+        SELECT source_file, batch_id, sale_id FROM g WHERE sale_id IS NOT NULL GROUP BY 1, 2, 3
+        HAVING SUM(n_new) > 0 AND SUM(n_old) > 0 AND bool_or(n_new <> n_old)) GROUP BY 1, 2)
+SELECT ch.source_file, ch.batch_id, ch.prev AS previous_batch_id, CAST(COALESCE(t.kept, 0) AS BIGINT) AS kept_rows,
+       CAST(COALESCE(t.added, 0) AS BIGINT) AS added_rows, CAST(COALESCE(t.removed, 0) AS BIGINT) AS removed_rows,
+       CAST(COALESCE(s.changed, 0) AS BIGINT) AS changed_sale_ids
+FROM ch LEFT JOIN t ON t.source_file = ch.source_file AND t.batch_id = ch.batch_id
+        LEFT JOIN s ON s.source_file = ch.source_file AND s.batch_id = ch.batch_id
+"""

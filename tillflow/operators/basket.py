@@ -66,3 +66,25 @@ def association_rules(silver_sales: DataFrame, min_pair_count: int = 3) -> DataF
         confidence.alias("confidence"),
         lift.alias("lift"),
     )
+
+
+# DuckDB statements over Silver sales (see ``silver.SILVER_CTES_SQL``), used as
+# independent checks.
+PRODUCT_PAIR_COUNTS_BODY_SQL = """
+, b AS (SELECT DISTINCT sale_id, product_id FROM silver_sales)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS transactions
+FROM b x JOIN b y ON x.sale_id = y.sale_id AND x.product_id < y.product_id
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+ASSOCIATION_RULES_BODY_SQL = """
+, b AS (SELECT DISTINCT sale_id, product_id FROM silver_sales),
+n AS (SELECT count(DISTINCT sale_id) AS n FROM silver_sales),
+p AS (SELECT product_id, count(*) AS k FROM b GROUP BY 1),
+pairs AS (SELECT x.product_id AS a, y.product_id AS c, count(*) AS pc
+          FROM b x JOIN b y ON x.sale_id = y.sale_id AND x.product_id <> y.product_id
+          GROUP BY 1, 2 HAVING count(*) >= 3)
+SELECT a AS antecedent, c AS consequent, pc AS pair_count, pc / n.n AS support, pc / pa.k AS confidence,
+       (pc / pa.k) / (pc2.k / n.n) AS lift
+FROM pairs JOIN p pa ON pa.product_id = a JOIN p pc2 ON pc2.product_id = c, n
+"""

@@ -333,3 +333,41 @@ b AS (SELECT count(*) AS n FROM cur WHERE source_file IN (SELECT source_file FRO
 w AS (SELECT count(*) AS n FROM wh_sales)
 SELECT b.n AS bronze_count, w.n AS warehouse_count, w.n - b.n AS variance FROM b, w
 """
+
+SALES_NULL_PROFILE_BODY_SQL = """
+, bronze AS (
+  SELECT CASE WHEN product_id IN ({tokens}) THEN NULL ELSE product_id END AS product_id,
+         CASE WHEN customer_id IN ({tokens}) THEN NULL ELSE customer_id END AS customer_id,
+         CASE WHEN sales_amount IN ({tokens}) THEN NULL ELSE sales_amount END AS sales_amount
+  FROM raw_sales WHERE (source_file, batch_id) IN
+    (SELECT (source_file, max(batch_id)) FROM raw_sales GROUP BY source_file))
+SELECT 'bronze' AS layer, count(*) AS row_count, count(*) FILTER (WHERE product_id IS NULL) AS null_product_id,
+       count(*) FILTER (WHERE customer_id IS NULL) AS null_customer_id,
+       count(*) FILTER (WHERE sales_amount IS NULL) AS null_sales_amount
+FROM bronze
+UNION ALL
+SELECT 'silver', count(*), count(*) FILTER (WHERE product_id IS NULL), count(*) FILTER (WHERE customer_id IS NULL),
+       count(*) FILTER (WHERE sales_amount IS NULL)
+FROM silver_sales
+"""
+
+
+def sales_null_profile_body_sql() -> str:
+    from tillflow.functions import NULL_TOKENS
+
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    return SALES_NULL_PROFILE_BODY_SQL.replace("{tokens}", tokens)
+
+
+ROW_COUNTS_BODY_SQL = """
+SELECT 'silver_sales' AS table_name, count(*) AS row_count FROM silver_sales
+UNION ALL SELECT 'silver_products', count(*) FROM silver_products
+UNION ALL SELECT 'silver_customers', count(*) FROM silver_customers
+UNION ALL SELECT 'silver_inventory', count(*) FROM silver_inventory
+UNION ALL SELECT 'daily_sales', count(*) FROM (
+  SELECT DISTINCT CAST(sale_date AS DATE), branch_id FROM silver_sales
+  WHERE sale_date IS NOT NULL AND branch_id IS NOT NULL)
+UNION ALL SELECT 'inventory_snapshot', count(*)
+  FROM silver_inventory i LEFT JOIN silver_products p ON i.product_id IS NOT DISTINCT FROM p.product_id
+UNION ALL SELECT 'wh_sales', count(*) FROM wh_sales
+"""

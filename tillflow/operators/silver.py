@@ -173,7 +173,9 @@ def sql_current(table: str) -> str:
     )
 
 
-SILVER_SALES_SQL = f"""
+def silver_sales_sql(source: str) -> str:
+    """Silver sales cleaning over ``source`` (a table or subquery of raw rows)."""
+    return f"""
 SELECT * FROM (
   SELECT {sql_null('sale_id')} AS sale_id,
          {sql_instant(sql_null('sale_date'))} AS sale_date,
@@ -185,12 +187,18 @@ SELECT * FROM (
          CAST({sql_null('sales_amount')} AS DOUBLE) AS sales_amount,
          lower({sql_strip(sql_null('payment_method'))}) AS payment_method,
          source_file, batch_id
-  FROM {sql_current('raw_sales')}
+  FROM {source}
 ) s
 WHERE sale_id IS NOT NULL AND product_id IS NOT NULL AND customer_id IS NOT NULL
   AND sales_amount IS NOT NULL
 """
 
+
+SILVER_SALES_SQL = silver_sales_sql(sql_current("raw_sales"))
+
+# Every landed sales row, all file versions, cleaned as for Silver.
+ALL_SALES_LOADS_SQL = silver_sales_sql("raw_sales")
+
 SILVER_PRODUCTS_SQL = f"""
 SELECT {sql_null('product_id')} AS product_id,
        {sql_strip(sql_null('product_name'))} AS product_name,

@@ -99,3 +99,10 @@ def stratified_sample(
     ranked = weight_before(pool, keys, ["_u"])
     return ranked.where(F.col("_before") < F.col("_k")).select(*data_cols, "stratum_rows")
 
+
+
+# DuckDB statement for the heavy hitters: the job reports exact counts.
+HEAVY_HITTER_PRODUCTS_BODY_SQL = """
+SELECT product_id, count(*) AS approx_lines FROM silver_sales GROUP BY 1
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM silver_sales)
+"""

@@ -199,3 +199,58 @@ def render_rows(df: DataFrame, table: str) -> DataFrame:
             text = c.cast("string")
         parts += [F.lit(f.name), text]
     return df.select(F.lit(table).alias("table_name"), F.create_map(*parts).alias("row"))
+
+
+# DuckDB statements stating the conformed tables and the append-dedup result,
+# used as independent checks. Bodies read the Silver tables
+# (``silver.SILVER_CTES_SQL``); ``all_loads`` is every landed sales row cleaned.
+CONFORM_FLOAT_BODY_SQL = """
+SELECT sale_id, CAST(sale_date AS TIMESTAMP) AS sale_date, branch_id, product_id, customer_id,
+       CAST(quantity AS INTEGER) AS quantity, unit_price, sales_amount, payment_method, source_file
+FROM silver_sales
+"""
+
+CONFORM_DECIMAL_BODY_SQL = """
+SELECT sale_id, CAST(sale_date AS TIMESTAMP) AS sale_date, branch_id, product_id, customer_id,
+       CAST(quantity AS DECIMAL(10,0)) AS quantity, CAST(unit_price AS DECIMAL(12,2)) AS unit_price,
+       CAST(sales_amount AS DECIMAL(12,2)) AS sales_amount, payment_method, source_file
+FROM silver_sales
+"""
+
+SALES_APPEND_DEDUP_BODY_SQL = """
+, merged AS (
+  SELECT * FROM (
+    SELECT NULL::BIGINT AS load, sale_id, sale_date, branch_id, product_id, customer_id, quantity,
+           unit_price, sales_amount, payment_method, source_file FROM wh_sales
+    UNION ALL
+    SELECT batch_id, sale_id, CAST(sale_date AS TIMESTAMP), branch_id, product_id, customer_id,
+           CAST(quantity AS INTEGER), unit_price, sales_amount, payment_method, source_file FROM all_loads)
+  QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY load DESC NULLS LAST, source_file DESC NULLS LAST,
+    sale_date DESC NULLS LAST, branch_id DESC NULLS LAST, product_id DESC NULLS LAST,
+    customer_id DESC NULLS LAST, quantity DESC NULLS LAST, unit_price DESC NULLS LAST,
+    sales_amount DESC NULLS LAST, payment_method DESC NULLS LAST) = 1)
+"""
+
+SALES_APPEND_DEDUP_SELECT_SQL = """
+SELECT sale_id, sale_date, branch_id, product_id, customer_id, quantity, unit_price, sales_amount,
+       payment_method, source_file FROM merged
+"""
+
+DAILY_SALES_REFRESH_SELECT_SQL = """
+SELECT CAST(sale_date AS DATE) AS sale_day, branch_id,
+       CAST(SUM(CAST(sales_amount AS DECIMAL(18,4))) AS DOUBLE) AS total_sales_amount,
+       CAST(SUM(quantity) AS BIGINT) AS total_units_sold, count(DISTINCT sale_id) AS transaction_count
+FROM merged WHERE sale_date IS NOT NULL AND branch_id IS NOT NULL GROUP BY 1, 2
+"""
+
+JDBC_LOAD_SELECT_SQL = """
+SELECT 'products' AS table_name, count(*) AS row_count, SUM(unit_price) AS amount_total FROM silver_products
+UNION ALL SELECT 'customers', count(*), CAST(NULL AS DOUBLE) FROM silver_customers
+UNION ALL SELECT 'inventory', count(*), CAST(NULL AS DOUBLE) FROM silver_inventory
+UNION ALL SELECT 'sales', count(*), SUM(sales_amount) FROM merged
+"""
+
+
+def with_merged_sales(silver_ctes: str, all_loads: str) -> str:
+    """Prefix giving a statement the Silver tables and the append-dedup result ``merged``."""
+    return silver_ctes + f", all_loads AS ({all_loads})" + SALES_APPEND_DEDUP_BODY_SQL

@@ -99,3 +99,43 @@ def medallion_build(spark: SparkSession, raw: Mapping[str, DataFrame], root: str
         manifest = part if manifest is None else manifest.unionByName(part)
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{run}/manifest")
     return spark.read.parquet(f"{run}/manifest")
+
+
+# DuckDB statements stating the Bronze snapshot and the run's row counts, used
+# as independent checks. ``MEDALLION_BUILD_BODY_SQL`` reads the Silver tables
+# (``silver.SILVER_CTES_SQL``).
+def bronze_snapshot_sql() -> str:
+    parts = []
+    for d in DATASETS:
+        cols = DATA_COLUMNS[d]
+        keys = ", ".join(f"'{c}'" for c in cols)
+        vals = ", ".join(silver.sql_null(c) for c in cols)
+        parts.append(
+            f"SELECT '{d}' AS dataset, source_file, batch_id, MAP([{keys}], [{vals}]) AS fields "
+            f"FROM {silver.sql_current('raw_' + d)}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+MEDALLION_BUILD_BODY_SQL = """
+SELECT 'bronze' AS layer, 'sales' AS table_name, count(*) AS row_count FROM {current_sales}
+UNION ALL SELECT 'bronze', 'products', count(*) FROM {current_products}
+UNION ALL SELECT 'bronze', 'customers', count(*) FROM {current_customers}
+UNION ALL SELECT 'bronze', 'inventory', count(*) FROM {current_inventory}
+UNION ALL SELECT 'silver', 'sales', count(*) FROM silver_sales
+UNION ALL SELECT 'silver', 'products', count(*) FROM silver_products
+UNION ALL SELECT 'silver', 'customers', count(*) FROM silver_customers
+UNION ALL SELECT 'silver', 'inventory', count(*) FROM silver_inventory
+UNION ALL SELECT 'gold', 'daily_sales', count(*) FROM (
+  SELECT DISTINCT CAST(sale_date AS DATE), branch_id FROM silver_sales
+  WHERE sale_date IS NOT NULL AND branch_id IS NOT NULL)
+UNION ALL SELECT 'gold', 'inventory_snapshot', count(*)
+  FROM silver_inventory i LEFT JOIN silver_products p ON i.product_id IS NOT DISTINCT FROM p.product_id
+"""
+
+
+def medallion_build_body_sql() -> str:
+    out = MEDALLION_BUILD_BODY_SQL
+    for d in DATASETS:
+        out = out.replace("{current_" + d + "}", silver.sql_current("raw_" + d))
+    return out

@@ -78,3 +78,13 @@ def warehouse_sync(
     checks = validation_pack(sales, raw["sales"])
     validation_rows(checks).write.mode("errorifexists").parquet(validation_folder)
     return manifest
+
+
+# DuckDB statement stating the sync's table row counts over the Silver tables
+# (``silver.SILVER_CTES_SQL``) and the append-dedup result (``merged``).
+WAREHOUSE_SYNC_BODY_SQL = """
+SELECT 'products' AS table_name, 'overwrite' AS load_mode, count(*) AS row_count FROM silver_products
+UNION ALL SELECT 'customers', 'overwrite', count(*) FROM silver_customers
+UNION ALL SELECT 'inventory', 'overwrite', count(*) FROM silver_inventory
+UNION ALL SELECT 'sales', 'append_dedup', count(*) FROM merged
+"""

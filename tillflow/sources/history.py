@@ -182,3 +182,16 @@ RAW_AS_OF_SQL = """
 SELECT * FROM raw_sales WHERE (source_file, batch_id) IN
   (SELECT (source_file, max(batch_id)) FROM raw_sales WHERE batch_id <= 400 GROUP BY source_file)
 """
+
+LATEST_EXTRACT_SQL = """
+WITH ch AS (SELECT dataset, max(source_file) AS sf FROM landed_files GROUP BY 1),
+v AS (SELECT l.dataset, l.source_file, max(l.batch_id) AS b FROM landed_files l
+      JOIN ch ON l.dataset = ch.dataset AND l.source_file = ch.sf GROUP BY 1, 2),
+counts AS (
+  SELECT 'sales' AS dataset, source_file, batch_id, count(*) AS n FROM raw_sales GROUP BY 2, 3
+  UNION ALL SELECT 'products', source_file, batch_id, count(*) FROM raw_products GROUP BY 2, 3
+  UNION ALL SELECT 'customers', source_file, batch_id, count(*) FROM raw_customers GROUP BY 2, 3
+  UNION ALL SELECT 'inventory', source_file, batch_id, count(*) FROM raw_inventory GROUP BY 2, 3)
+SELECT v.dataset, v.source_file, CAST(COALESCE(c.n, 0) AS BIGINT) AS row_count
+FROM v LEFT JOIN counts c ON c.dataset = v.dataset AND c.source_file = v.source_file AND c.batch_id = v.b
+"""

@@ -4,7 +4,9 @@ A window ordered over a whole table (or over one very large group) sorts all
 of its rows in one task. The helpers here range-partition the rows on
 (group, order) instead, so a large group spans many partitions; each
 partition numbers its own rows, and a small per-partition count table turns
-those local numbers into global ones.
+those local numbers into global ones. The range-partitioned rows are written
+once to the checkpoint folder (``DataFrame.checkpoint``), which also cuts the
+lineage before the two passes that read them.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.settings import shared_root
+
 
 def weight_before(
     df: DataFrame,
@@ -34,8 +38,11 @@ def weight_before(
     w = F.col(weight) if weight else F.lit(1).cast("long")
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_root(spark)
     ranged = df.withColumn("_wt", w.cast("long")).repartitionByRange(n, *keys, *order_cols)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id())
+    # Materialise the partition numbers once: the range bounds come from a
+    # sample, and two evaluations of the plan could number rows differently.
+    ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     local_w = (
         Window.partitionBy("_pid", *keys)
         .orderBy(*order_cols)

@@ -78,3 +78,14 @@ def test_landing_retry_replaces_only_its_batch(spark, scratch):
     assert rows == [("x1", "1.00", 1), ("x2", "9.00", 2)]
     listing = history.read_listing(spark, hist).where(F.col("batch_id") == 1).collect()
     assert [r.source_file for r in listing] == ["f1.csv"]
+
+
+def test_latest_extract_is_chosen_by_name(spark, scratch):
+    _write(f"{scratch}/x/x_9.csv", HEADER + "\nn9,2024-05-01,n,k,u,1,1.00,1.00,card\n")
+    _write(f"{scratch}/x/x_10.csv", HEADER + "\nn10,2024-05-01,n,k,u,1,1.00,1.00,card\n")
+    _write(f"{scratch}/x/notes.txt", "not an extract\n")
+    rows = extracts.scan_latest_extract(spark, f"{scratch}/x", SALES).collect()
+    assert [(r.sale_id, r.source_file) for r in rows] == [("n9", "x_9.csv")]
+    os.makedirs(f"{scratch}/empty", exist_ok=True)
+    with pytest.raises(Exception):
+        extracts.latest_extract_path(spark, f"{scratch}/empty")

@@ -85,3 +85,10 @@ def test_failed_load_keeps_earlier_tables(spark, scratch):
             load.full_refresh("products", loads)
     assert wh.current_path("sales") == before
     assert wh.read("sales").count() == len(LOADS)
+
+
+def test_create_tables_gives_empty_typed_tables(spark, scratch):
+    wh = warehouse.Warehouse(spark, f"{scratch}/wh")
+    counts = {r.table_name: r.row_count for r in wh.create_tables("decimal").collect()}
+    assert counts == {"products": 0, "customers": 0, "sales": 0, "inventory": 0}
+    assert str(wh.read("sales").schema["unit_price"].dataType) == "DecimalType(12,2)"

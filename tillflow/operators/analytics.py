@@ -15,6 +15,7 @@ from tillflow.functions import exact_sum, utc_day, utc_month
 from tillflow.functions.cleaning import MONEY_SUM_TYPE
 from tillflow.operators.entities import pick_winner
 from tillflow.operators.ranking import count_smaller
+from tillflow.settings import shared_root
 
 
 def _dec(c: str | Column) -> Column:
@@ -255,8 +256,9 @@ def rfm_segments(silver_sales: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores from 1 to 5 per customer.
 
     A score counts the customers ranked strictly worse; ties share a score.
-    The counts come from range-partitioned histograms (see ``ranking``), so
-    no step sorts all customers in one task.
+    The three counts come from one range-partitioned histogram of
+    (metric, value) pairs (see ``ranking``), so no step sorts all customers
+    in one task.
     """
     rows = silver_sales.where(F.col("sale_date").isNotNull()).select(
         "customer_id", utc_day(F.col("sale_date")).alias("day"), "sale_id", "sales_amount"
@@ -267,16 +269,30 @@ def rfm_segments(silver_sales: DataFrame) -> DataFrame:
         F.count_distinct("sale_id").alias("frequency"),
         exact_sum(F.col("sales_amount")).alias("monetary"),
     )
+    # One row per customer, read by the count and the three rankings below.
+    shared_root(per.sparkSession)
+    per = per.checkpoint(eager=True)
     n = per.select(F.count(F.lit(1))).scalar()
-    neg = per.select((-F.col("recency_days")).alias("_neg_recency"))
-    r = count_smaller(neg, "_neg_recency").withColumnRenamed("smaller", "_a")
-    f = count_smaller(per, "frequency").withColumnRenamed("smaller", "_b")
-    m = count_smaller(per, "monetary").withColumnRenamed("smaller", "_c")
+    metrics = per.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("r").alias("metric"), (-F.col("recency_days")).cast("double").alias("value")),
+                F.struct(F.lit("f").alias("metric"), F.col("frequency").cast("double").alias("value")),
+                F.struct(F.lit("m").alias("metric"), F.col("monetary").alias("value")),
+            )
+        ).alias("_s")
+    ).select("_s.*")
+    smaller = count_smaller(metrics, "value", ["metric"])
+
+    def rank_of(metric: str, name: str) -> DataFrame:
+        return smaller.where(F.col("metric") == metric).select(
+            F.col("value").alias(f"{name}_v"), F.col("smaller").alias(name)
+        )
+
     j = (
-        per.withColumn("_neg_recency", -F.col("recency_days"))
-        .join(r, "_neg_recency")
-        .join(f, "frequency")
-        .join(m, "monetary")
+        per.join(rank_of("r", "_a"), (-F.col("recency_days")).cast("double") == F.col("_a_v"))
+        .join(rank_of("f", "_b"), F.col("frequency").cast("double") == F.col("_b_v"))
+        .join(rank_of("m", "_c"), F.col("monetary") == F.col("_c_v"))
     )
     return j.select(
         "customer_id",

@@ -121,6 +121,13 @@ class Warehouse:
         """Start a load; use as a context manager so it commits only on success."""
         return Load(self)
 
+    def create_tables(self, profile: str = "float", tables=None) -> DataFrame:
+        """Replace the warehouse tables by empty tables of a profile's schema."""
+        with self.load() as load:
+            for name in tables or PROFILES[profile]:
+                load.put(name, self.spark.createDataFrame([], PROFILES[profile][name]), "create")
+        return self.spark.read.parquet(f"{load.path}/manifest")
+
 
 class Load:
     """One atomic warehouse load (a generation)."""

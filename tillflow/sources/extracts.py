@@ -81,3 +81,28 @@ def scan_batches(
         part = scan_extracts(spark, path, columns, multi_line=multi_line)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def latest_extract_path(spark: SparkSession, folder: str) -> str:
+    """The ``*.csv`` file of ``folder`` whose name sorts last (not recursive).
+
+    Names, not times, decide: ``x_9.csv`` beats ``x_10.csv``. The listing is a
+    distributed file scan that reads no file contents; only the one greatest
+    path comes back. An empty folder is an error.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", "false")
+        .load(folder)
+        .select(F.element_at(F.split("path", "/"), -1).alias("name"), "path")
+    )
+    best = listing.agg(F.max_by("path", "name").alias("path")).first()
+    if best is None or best["path"] is None:
+        raise FileNotFoundError(f"no extract in {folder}")
+    return best["path"]
+
+
+def scan_latest_extract(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Read only the extract of ``folder`` whose file name sorts last."""
+    return scan_extracts(spark, latest_extract_path(spark, folder), columns)

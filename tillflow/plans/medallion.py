@@ -5,7 +5,8 @@ extract is parsed once and each stage starts from storage. The run's
 manifest (table row counts) is written last; a run without a manifest was not
 completed, and readers take the newest completed run. A value that fails to
 parse therefore leaves no published Silver or Gold table, and running again
-supersedes the earlier run's tables.
+supersedes the earlier run's tables. The independent writes of one layer run
+as concurrent jobs.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import gold, silver
+from tillflow.plans.concurrent import run_all
 from tillflow.schemas import DATA_COLUMNS, DATASETS
 from tillflow.sources.history import current_versions
 
@@ -42,15 +44,22 @@ def as_fields(bronze: DataFrame, dataset: str) -> DataFrame:
     )
 
 
+def _writer(df: DataFrame, path: str):
+    def write() -> str:
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    return write
+
+
 def write_bronze(raw: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write one Bronze table per dataset under ``folder``; return them as stored."""
+    """Write one Bronze table per dataset under ``folder``; return them as stored.
+
+    The four writes run as concurrent jobs.
+    """
     spark = next(iter(raw.values())).sparkSession
-    out = {}
-    for d in DATASETS:
-        path = f"{folder}/bronze/{d}"
-        bronze_table(raw[d], d).write.mode("errorifexists").parquet(path)
-        out[d] = spark.read.parquet(path)
-    return out
+    paths = run_all({d: _writer(bronze_table(raw[d], d), f"{folder}/bronze/{d}") for d in DATASETS})
+    return {d: spark.read.parquet(paths[d]) for d in DATASETS}
 
 
 def bronze_snapshot(raw: Mapping[str, DataFrame], folder: str) -> DataFrame:
@@ -77,20 +86,17 @@ def medallion_build(spark: SparkSession, raw: Mapping[str, DataFrame], root: str
     run = new_run(root)
     bronze = write_bronze(raw, run)
     written: list[tuple[str, str, str]] = [("bronze", d, f"{run}/bronze/{d}") for d in DATASETS]
-    silvers = {}
-    for d in DATASETS:
-        path = f"{run}/silver/{d}"
-        silver.CLEANERS[d](bronze[d]).write.mode("errorifexists").parquet(path)
-        silvers[d] = spark.read.parquet(path)
-        written.append(("silver", d, path))
+    silver_paths = run_all(
+        {d: _writer(silver.CLEANERS[d](bronze[d]), f"{run}/silver/{d}") for d in DATASETS}
+    )
+    silvers = {d: spark.read.parquet(silver_paths[d]) for d in DATASETS}
+    written += [("silver", d, silver_paths[d]) for d in DATASETS]
     golds = {
         "daily_sales": gold.daily_sales(silvers["sales"]),
         "inventory_snapshot": gold.inventory_snapshot(silvers["inventory"], silvers["products"]),
     }
-    for name, df in golds.items():
-        path = f"{run}/gold/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        written.append(("gold", name, path))
+    gold_paths = run_all({name: _writer(df, f"{run}/gold/{name}") for name, df in golds.items()})
+    written += [("gold", name, gold_paths[name]) for name in golds]
     manifest = None
     for layer, name, path in written:
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -124,3 +124,20 @@ def test_batch_quality_counts(spark, small, landing, scratch):
 def test_registered_stream_job_runs_on_a_table_file(spark, small):
     out = jobs.batch_quality_stream(spark, small)
     assert out.count() == read_raw(spark, small, "sales").select("batch_id").distinct().count()
+
+
+def test_incremental_sync_ignores_an_older_batch_landing_again(spark, small, landing, scratch):
+    _, parts = landing
+    src = f"{scratch}/src"
+    _stage(spark, parts, src, len(parts))
+    initial = read_table(spark, small, "wh_sales")
+    job = loads.IncrementalSalesSync(spark, f"{scratch}/state", initial=initial)
+    job.run(src, max_files_per_trigger=2)
+    before = compare.rows_of_spark(job.result())
+    import shutil
+
+    first = sorted(f for f in os.listdir(src) if f.startswith("0-"))[0]
+    shutil.copy(f"{src}/{first}", f"{src}/9-again-{first}")
+    os.utime(f"{src}/9-again-{first}", (1_800_000_000, 1_800_000_000))
+    job.run(src, max_files_per_trigger=2)
+    assert compare.rows_of_spark(job.result()) == before

@@ -51,25 +51,32 @@ def append_dedup(
     loads: DataFrame,
     key: str = SALES_KEY,
     load_order: str = "batch_id",
+    keep_load: bool = False,
 ) -> DataFrame:
     """Append loads to a table, keeping one row per key by a fixed precedence.
 
-    ``existing`` is older than every load. The winner for a key is the row of
-    the newest load, then the greater source_file, then the later sale_date,
-    then the remaining columns compared descending in column order (nulls
-    last). The pick is a ``max`` over a struct, an aggregation with a
-    map-side partial step, so a key repeated across many loads or lines is
-    reduced before the shuffle. Loading everything at once or batch by batch,
-    or replaying a load, gives the same table.
+    ``existing`` rows are older than every load unless they carry their own
+    ``load_order`` column (null meaning older than any load). The winner for a
+    key is the row of the newest load, then the greater source_file, then the
+    later sale_date, then the remaining columns compared descending in column
+    order (nulls last). The pick is a ``max`` over a struct, an aggregation
+    with a map-side partial step, so a key repeated across many loads or lines
+    is reduced before the shuffle. Loading everything at once or batch by
+    batch, in any order, or replaying a load, gives the same table.
+    ``keep_load`` keeps the winning row's ``load_order`` in the output.
     """
-    columns = existing.columns
-    old = existing.select(F.lit(None).cast("long").alias("_load"), *columns)
+    columns = [c for c in existing.columns if c != load_order]
+    own = F.col(load_order) if load_order in existing.columns else F.lit(None)
+    old = existing.select(own.cast("long").alias("_load"), *columns)
     new = loads.select(F.col(load_order).cast("long").alias("_load"), *columns)
     precedence = ["_load", *[c for c in SALES_PRECEDENCE if c in columns]]
     rest = [c for c in columns if c not in precedence and c != key]
     both = old.unionByName(new)
     winner = both.groupBy(key).agg(F.max(F.struct(*precedence, *rest)).alias("_w"))
-    return winner.select(*[F.col(key) if c == key else F.col(f"_w.{c}").alias(c) for c in columns])
+    out = [F.col(key) if c == key else F.col(f"_w.{c}").alias(c) for c in columns]
+    if keep_load:
+        out.append(F.col("_w._load").alias(load_order))
+    return winner.select(*out)
 
 
 class Warehouse:

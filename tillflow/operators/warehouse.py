@@ -165,7 +165,12 @@ class Load:
 
     def append_dedup(self, table: str, loads: DataFrame, key: str = SALES_KEY,
                      load_order: str = "batch_id") -> DataFrame:
-        """Merge loads into the table's current version (empty if none)."""
+        """Merge loads into the table's current version (empty if none).
+
+        The stored table keeps the warehouse columns only, so its rows count as
+        older than any load: apply loads in ascending order, as the scheduled
+        sync does (replaying the latest load changes nothing).
+        """
         conformed = loads.select(*conformed_columns(loads, table), F.col(load_order))
         if self.warehouse.exists(table):
             existing = self.warehouse.read(table)

@@ -273,3 +273,31 @@ UNION ALL SELECT 'sales', count(*), SUM(sales_amount) FROM merged
 def with_merged_sales(silver_ctes: str, all_loads: str) -> str:
     """Prefix giving a statement the Silver tables and the append-dedup result ``merged``."""
     return silver_ctes + f", all_loads AS ({all_loads})" + SALES_APPEND_DEDUP_BODY_SQL
+
+
+def _render_sql(table: str, columns) -> str:
+    parts = []
+    for f in columns:
+        c = f.name
+        if isinstance(f.dataType, T.TimestampNTZType):
+            v = f"replace(CAST(CAST({c} AS TIMESTAMP) AS VARCHAR), ' ', 'T')"
+        elif isinstance(f.dataType, T.IntegerType):
+            v = f"CAST(CAST({c} AS INTEGER) AS VARCHAR)"
+        elif isinstance(f.dataType, T.DoubleType):
+            v = f"CAST({c} AS VARCHAR)"
+        else:
+            v = c
+        parts.append((c, v))
+    keys = ", ".join(f"'{c}'" for c, _ in parts)
+    vals = ", ".join(v for _, v in parts)
+    return f"SELECT '{table}' AS table_name, MAP([{keys}], [{vals}]) AS row FROM silver_{table}"
+
+
+def full_refresh_body_sql() -> str:
+    """DuckDB statement of the full-refresh result over the Silver tables, as rendered text."""
+    return "\nUNION ALL\n".join(
+        _render_sql(t, FLOAT_PROFILE_FIELDS[t]) for t in ("products", "customers", "inventory")
+    )
+
+
+FLOAT_PROFILE_FIELDS = {name: schema.fields for name, schema in PROFILES["float"].items()}

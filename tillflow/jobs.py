@@ -394,10 +394,11 @@ def sales_append_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed sales load appended to warehouse sales, one row per sale_id."""
     prepare_session(spark)
     wh = warehouse.Warehouse(spark, run_folder(spark, "warehouse"))
-    with wh.load() as seed:
-        seed.put("sales", warehouse.conform(read_table(spark, folder, "wh_sales"), "sales"))
     with wh.load() as load:
-        result = load.append_dedup("sales", sync.sales_loads(read_raw(spark, folder, "sales")))
+        result = load.append_dedup(
+            "sales", sync.sales_loads(read_raw(spark, folder, "sales")),
+            initial=read_table(spark, folder, "wh_sales"),
+        )
     return result
 
 

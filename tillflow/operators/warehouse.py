@@ -164,16 +164,20 @@ class Load:
         return self.put(table, conform(batch, table, profile), "overwrite")
 
     def append_dedup(self, table: str, loads: DataFrame, key: str = SALES_KEY,
-                     load_order: str = "batch_id") -> DataFrame:
-        """Merge loads into the table's current version (empty if none).
-
-        The stored table keeps the warehouse columns only, so its rows count as
-        older than any load: apply loads in ascending order, as the scheduled
-        sync does (replaying the latest load changes nothing).
+                     load_order: str = "batch_id", initial: DataFrame | None = None) -> DataFrame:
+        """Merge loads into the table's current version.
+
+        When the warehouse has no version of the table yet, ``initial`` (an
+        earlier copy of the table, conformed here) is the starting point, or
+        an empty table. The stored table keeps the warehouse columns only, so
+        its rows count as older than any load: apply loads in ascending order,
+        as the scheduled sync does (replaying the latest load changes nothing).
         """
         conformed = loads.select(*conformed_columns(loads, table), F.col(load_order))
         if self.warehouse.exists(table):
             existing = self.warehouse.read(table)
+        elif initial is not None:
+            existing = conform(initial, table)
         else:
             schema = conformed.drop(load_order).schema
             existing = self.warehouse.spark.createDataFrame([], schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators import quality, silver
-from tillflow.operators.warehouse import Warehouse, append_dedup, conform, conformed_columns
+from tillflow.operators.warehouse import Warehouse
 
 FULL_REFRESH_TABLES = ("products", "customers", "inventory")
 
@@ -57,22 +57,9 @@ def warehouse_sync(
     table: table_name, load_mode and row_count.
     """
     with warehouse.load() as load:
-        if not warehouse.exists("sales") and existing_sales is not None:
-            load.put("sales_seed", conform(existing_sales, "sales"))
         for d in FULL_REFRESH_TABLES:
             load.full_refresh(d, silver.silver_from_raw(raw[d], d))
-        loads = sales_loads(raw["sales"])
-        if warehouse.exists("sales"):
-            load.append_dedup("sales", loads)
-        else:
-            seed = (
-                load.warehouse.spark.read.parquet(f"{load.path}/sales_seed")
-                if "sales_seed" in load.tables
-                else load.warehouse.spark.createDataFrame([], conform(loads, "sales").schema)
-            )
-            merged = append_dedup(seed, loads.select(*conformed_columns(loads, "sales"), "batch_id"))
-            load.put("sales", merged, "append_dedup")
-        load.tables.pop("sales_seed", None)
+        load.append_dedup("sales", sales_loads(raw["sales"]), initial=existing_sales)
     manifest = warehouse.spark.read.parquet(f"{load.path}/manifest")
     sales = warehouse.read("sales")
     checks = validation_pack(sales, raw["sales"])

@@ -136,8 +136,14 @@ TEXT = st.text(alphabet=st.sampled_from(list("aAbZ é-'4 \t 　 \x1ckß_.")),
 @given(st.lists(TEXT, min_size=1, max_size=20))
 def test_strip_and_title_equal_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    out = df.select(strip(F.col("v")).alias("s"), title_case(F.col("v")).alias("t")).collect()
+    out = df.select(
+        strip(F.col("v")).alias("s"),
+        title_case(F.col("v")).alias("t"),
+        strip(strip(F.col("v"))).alias("ss"),
+        title_case(title_case(F.col("v"))).alias("tt"),
+    ).collect()
     assert [r.s for r in out] == [v.strip() for v in values]
+    assert all(r.ss == r.s and r.tt == r.t for r in out)
     expected = [v.title() for v in values]
     got = [r.t for r in out]
     for v, g, e in zip(values, got, expected):

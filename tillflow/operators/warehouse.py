@@ -110,8 +110,13 @@ class Warehouse:
         return sorted(g for g in gens if self._committed(f"{g}/manifest"))
 
     def current_path(self, table: str) -> str | None:
-        for g in reversed(self.generations()):
-            if self._committed(f"{g}/{table}"):
+        """Newest committed generation holding ``table``; checks newest first."""
+        p, fs = self._fs(self.root)
+        if not fs.exists(p):
+            return None
+        names = sorted((st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()), reverse=True)
+        for g in names:
+            if self._committed(f"{g}/manifest") and self._committed(f"{g}/{table}"):
                 return f"{g}/{table}"
         return None
 

@@ -20,7 +20,7 @@ def job_names() -> list[str]:
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if not name.startswith("_") and fn.__module__ == jobs.__name__ and name != "silver_sales_frame"
+        if not name.startswith("_") and fn.__module__ == jobs.__name__ and name not in ("silver_frame", "silver_sales_frame")
     )
 
 

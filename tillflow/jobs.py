@@ -41,10 +41,15 @@ def _silver(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     return silver.silver_from_raw(read_raw(spark, folder, dataset), dataset)
 
 
-def silver_sales_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver sales as a plan, not written (input of the analytics jobs)."""
+def silver_frame(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    """A Silver table as a plan, not written (input of the analytics jobs)."""
     prepare_session(spark)
-    return _silver(spark, folder, "sales")
+    return _silver(spark, folder, dataset)
+
+
+def silver_sales_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver sales as a plan, not written."""
+    return silver_frame(spark, folder, "sales")
 
 
 def _published_silver(spark: SparkSession, folder: str, dataset: str) -> DataFrame:

@@ -374,6 +374,12 @@ def warehouse_daily_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.warehouse_daily_check(read_table(spark, folder, "wh_sales"))
 
 
+def gold_warehouse_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Days and branches where Gold daily sales and the warehouse sums disagree."""
+    daily = gold.daily_sales(_silver_plan(spark, folder, "sales"))
+    return quality.gold_warehouse_drift(daily, read_table(spark, folder, "wh_sales"))
+
+
 def validation_pack(spark: SparkSession, folder: str) -> DataFrame:
     """The four validation checks as one table of (check, result JSON)."""
     prepare_session(spark)

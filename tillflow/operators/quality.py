@@ -371,3 +371,63 @@ UNION ALL SELECT 'inventory_snapshot', count(*)
   FROM silver_inventory i LEFT JOIN silver_products p ON i.product_id IS NOT DISTINCT FROM p.product_id
 UNION ALL SELECT 'wh_sales', count(*) FROM wh_sales
 """
+
+
+def gold_warehouse_drift(daily_sales: DataFrame, wh_sales: DataFrame) -> DataFrame:
+    """Per day and branch, Gold daily sales against the warehouse's daily sums.
+
+    Both sides are aggregated first (Gold is already one row per key), then
+    full-outer-joined on (sale_day, branch_id); keys present on one side only
+    keep nulls on the other. Only non-null keys take part, as in Gold. Rows
+    where money or units differ, or where a side is missing, are returned
+    with the differences (warehouse minus Gold), so a stale sync or a late
+    file shows up by day and branch.
+    """
+    wh = (
+        wh_sales.where(F.col("sale_date").isNotNull() & F.col("branch_id").isNotNull())
+        .groupBy(F.to_date("sale_date").alias("sale_day"), "branch_id")
+        .agg(
+            F.sum(F.col("sales_amount").cast(MONEY_SUM_TYPE)).alias("_wh_amount"),
+            F.sum("quantity").cast("long").alias("warehouse_units"),
+        )
+    )
+    g = daily_sales.select(
+        "sale_day", "branch_id",
+        F.col("total_sales_amount").cast(MONEY_SUM_TYPE).alias("_gold_amount"),
+        F.col("total_units_sold").alias("gold_units"),
+    )
+    j = g.join(wh, ["sale_day", "branch_id"], "full")
+    amount_gap = F.col("_wh_amount") - F.col("_gold_amount")
+    unit_gap = F.col("warehouse_units") - F.col("gold_units")
+    differs = (
+        F.col("_wh_amount").isNull() | F.col("_gold_amount").isNull()
+        | (amount_gap != 0) | ~F.col("warehouse_units").eqNullSafe(F.col("gold_units"))
+    )
+    return j.where(differs).select(
+        "sale_day",
+        "branch_id",
+        F.col("_gold_amount").cast("double").alias("gold_amount"),
+        F.col("_wh_amount").cast("double").alias("warehouse_amount"),
+        amount_gap.cast("double").alias("amount_gap"),
+        "gold_units",
+        "warehouse_units",
+        unit_gap.alias("unit_gap"),
+    )
+
+
+GOLD_WAREHOUSE_DRIFT_BODY_SQL = """
+, g AS (
+  SELECT CAST(sale_date AS DATE) AS sale_day, branch_id, SUM(CAST(sales_amount AS DECIMAL(18,4))) AS ga,
+         CAST(SUM(quantity) AS BIGINT) AS gu
+  FROM silver_sales WHERE sale_date IS NOT NULL AND branch_id IS NOT NULL GROUP BY 1, 2),
+w AS (
+  SELECT CAST(sale_date AS DATE) AS sale_day, branch_id, SUM(CAST(sales_amount AS DECIMAL(18,4))) AS wa,
+         CAST(SUM(quantity) AS BIGINT) AS wu
+  FROM wh_sales WHERE sale_date IS NOT NULL AND branch_id IS NOT NULL GROUP BY 1, 2)
+SELECT COALESCE(g.sale_day, w.sale_day) AS sale_day, COALESCE(g.branch_id, w.branch_id) AS branch_id,
+       CAST(g.ga AS DOUBLE) AS gold_amount, CAST(w.wa AS DOUBLE) AS warehouse_amount,
+       CAST(w.wa - g.ga AS DOUBLE) AS amount_gap, g.gu AS gold_units, w.wu AS warehouse_units,
+       w.wu - g.gu AS unit_gap
+FROM g FULL JOIN w ON g.sale_day = w.sale_day AND g.branch_id = w.branch_id
+WHERE g.ga IS NULL OR w.wa IS NULL OR w.wa <> g.ga OR g.gu IS DISTINCT FROM w.wu
+"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.schemas import PROFILES
+from tillflow.sources.storage import child_folders, is_committed
 
 SALES_KEY = "sale_id"
 # Precedence after the load order when one key has several candidate rows.
@@ -92,31 +93,14 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _committed(self, path: str) -> bool:
-        p, fs = self._fs(f"{path}/_SUCCESS")
-        return bool(fs.exists(p))
-
     def generations(self) -> list[str]:
         """Committed generation folders, oldest first."""
-        p, fs = self._fs(self.root)
-        if not fs.exists(p):
-            return []
-        gens = [st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()]
-        return sorted(g for g in gens if self._committed(f"{g}/manifest"))
+        return [g for g in child_folders(self.spark, self.root) if is_committed(self.spark, f"{g}/manifest")]
 
     def current_path(self, table: str) -> str | None:
         """Newest committed generation holding ``table``; checks newest first."""
-        p, fs = self._fs(self.root)
-        if not fs.exists(p):
-            return None
-        names = sorted((st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()), reverse=True)
-        for g in names:
-            if self._committed(f"{g}/manifest") and self._committed(f"{g}/{table}"):
+        for g in reversed(child_folders(self.spark, self.root)):
+            if is_committed(self.spark, f"{g}/manifest") and is_committed(self.spark, f"{g}/{table}"):
                 return f"{g}/{table}"
         return None
 

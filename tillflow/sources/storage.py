@@ -20,10 +20,14 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_children(spark: SparkSession, root: str) -> list[str]:
-    """Sub-folders of ``root`` holding a committed write, sorted by name."""
+def child_folders(spark: SparkSession, root: str) -> list[str]:
+    """Sub-folders of ``root`` (empty when ``root`` does not exist), sorted by name."""
     p, fs = _fs(spark, root)
     if not fs.exists(p):
         return []
-    kids = [st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()]
-    return sorted(k for k in kids if is_committed(spark, k))
+    return sorted(st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory())
+
+
+def committed_children(spark: SparkSession, root: str) -> list[str]:
+    """Sub-folders of ``root`` holding a committed write, sorted by name."""
+    return [k for k in child_folders(spark, root) if is_committed(spark, k)]

@@ -13,19 +13,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.settings import shared_root
+
 
 def baskets(silver_sales: DataFrame) -> DataFrame:
-    """Distinct (sale_id, product_id) memberships."""
+    """Distinct (sale_id, product_id) memberships, written once to the checkpoint folder.
+
+    The pair count reads them three times (product support, basket size, the
+    pairing itself); materialising them once keeps the sales scan and cleaning
+    from running three times.
+    """
+    shared_root(silver_sales.sparkSession)
     return (
         silver_sales.select("sale_id", "product_id")
         .where(F.col("sale_id").isNotNull() & F.col("product_id").isNotNull())
         .distinct()
+        .checkpoint(eager=True)
     )
 
 
 def product_pair_counts(silver_sales: DataFrame, min_transactions: int = 2) -> DataFrame:
     """Unordered product pairs (a < b) sharing at least ``min_transactions`` baskets."""
-    b = baskets(silver_sales)
+    return pair_counts(baskets(silver_sales), min_transactions)
+
+
+def pair_counts(b: DataFrame, min_transactions: int = 2) -> DataFrame:
+    """Pair counts over (sale_id, product_id) memberships."""
     frequent = b.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(
         F.col("_n") >= min_transactions
     )
@@ -42,9 +55,10 @@ def product_pair_counts(silver_sales: DataFrame, min_transactions: int = 2) -> D
 def association_rules(silver_sales: DataFrame, min_pair_count: int = 3) -> DataFrame:
     """One-to-one rules A -> B with support, confidence and lift, both directions."""
     b = baskets(silver_sales)
-    n_baskets = silver_sales.select(F.count_distinct("sale_id")).scalar()
+    # Silver sales always have a sale_id and a product_id, so every sale has a basket.
+    n_baskets = b.select(F.count_distinct("sale_id")).scalar()
     per_product = b.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
-    pairs = product_pair_counts(silver_sales, min_pair_count)
+    pairs = pair_counts(b, min_pair_count)
     both = pairs.select(
         F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"), "transactions"
     ).unionByName(

@@ -92,3 +92,17 @@ def test_create_tables_gives_empty_typed_tables(spark, scratch):
     counts = {r.table_name: r.row_count for r in wh.create_tables("decimal").collect()}
     assert counts == {"products": 0, "customers": 0, "sales": 0, "inventory": 0}
     assert str(wh.read("sales").schema["unit_price"].dataType) == "DecimalType(12,2)"
+
+
+def test_jdbc_round_trip_keeps_rows_and_plain_names(spark):
+    from tillflow import jobs
+
+    loads = _rows(spark, LOADS)
+    table = warehouse.conform(loads, "sales")
+    url = "jdbc:derby:memory:tillflow_test;create=true"
+    warehouse.write_jdbc(table, url, "retail_data.sales")
+    back = warehouse.read_jdbc(spark, url, "retail_data.sales")
+    assert sorted(back.collect()) == sorted(table.collect())
+    names = warehouse.read_jdbc(spark, url, "SYS.SYSTABLES").where("TABLENAME = 'SALES'").count()
+    assert names == 1
+    assert jobs.LOCAL_JDBC_URL.startswith("jdbc:derby:memory:")

@@ -7,13 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import packing
+from tillflow.llm import mixing, packing
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes of every document."""
+    return mixing.document_shares(_documents(spark, folder))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document cut into power-of-two sequences, with a checksum of each one's ids."""
     packed = packing.pack(_documents(spark, folder), os.environ["TOKENIZER_DIR"])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import mixing, packing
+from tillflow.llm import mixing, packing, quality_rules, secret_scan
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,7 +19,24 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.document_shares(_documents(spark, folder))
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document, the rules that it fails and whether it is kept."""
+    entries = quality_rules.ledger(_documents(spark, folder))
+    base = quality_rules.fails("base")
+    return entries.withColumns({"base_failed": base, "kept": ~base & ~quality_rules.fails("prose-1")})
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document cut into power-of-two sequences, with a checksum of each one's ids."""
     packed = packing.pack(_documents(spark, folder), os.environ["TOKENIZER_DIR"])
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms and all spans as kind:start:end."""
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    known = F.filter("spans", lambda s: s["kind"] != "other")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = {f"n_{kind}": F.size(of_kind(kind)).cast("long") for kind in ("assign", "access", "hex")}
+    found = secret_scan.scan(_documents(spark, folder)).withColumns(counts)
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import mixing, packing, quality_rules, secret_scan
+from tillflow.llm import language, mixing, packing, quality_rules, secret_scan
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +40,12 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     counts = {f"n_{kind}": F.size(of_kind(kind)).cast("long") for kind in ("assign", "access", "hex")}
     found = secret_scan.scan(_documents(spark, folder)).withColumns(counts)
     return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    docs = _documents(spark, folder)
+    third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    model = language.fit(docs.where(third != 1))
+    labelled = language.predict(docs.select("doc_id", "text"), model)
+    return labelled.select("doc_id", F.coalesce(third == 1, F.lit(False)).alias("held_out"), "lang_pred", "score")

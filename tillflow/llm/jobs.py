@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import language, mixing, packing, quality_rules, secret_scan
+from tillflow.llm import language, mixing, packing, quality_rules, secret_scan, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +49,10 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit(docs.where(third != 1))
     labelled = language.predict(docs.select("doc_id", "text"), model)
     return labelled.select("doc_id", F.coalesce(third == 1, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every toxicity category for every document, and the verdict."""
+    docs = _documents(spark, folder)
+    model = toxicity.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return toxicity.predict(docs.select("doc_id", "text"), model).drop("text")

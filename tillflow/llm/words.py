@@ -64,6 +64,7 @@ class Words:
     ends: np.ndarray  # byte after each word
     bounds: np.ndarray  # words before each text, then all words
     hashes: np.ndarray
+    byte_sums: np.ndarray  # prefix sums that any run of bytes is hashed from
 
     @property
     def counts(self) -> np.ndarray:
@@ -82,6 +83,10 @@ class Words:
         fits = first + length <= np.repeat(self.bounds[1:], self.counts)
         return _run_hashes(_prefix_sums(self.hashes), first, last), fits
 
+    def beginnings(self, length: int) -> np.ndarray:
+        """Hash of the first ``length`` bytes of each word."""
+        return _run_hashes(self.byte_sums, self.starts, np.minimum(self.starts + length, self.ends))
+
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive pieces of ``batch`` with about ``limit`` bytes of text, one row at least."""
@@ -109,10 +114,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[at[0] : at[-1]], at - at[0]
 
 
-def read_words(texts: pa.Array) -> Words:
-    """Words of every text of an Arrow column; a null or blank text has none."""
+def read_words(texts: pa.Array, letters_only: bool = False) -> Words:
+    """Words of every text of an Arrow column; a null or blank text has none.
+
+    With ``letters_only`` words are runs of lower-case ASCII letters and other alphabets.
+    """
     data, at = text_bytes(texts)
-    inside = (data != 32) & ((data - np.uint8(9)) > 4)
+    inside = ((data - np.uint8(97)) < 26) | (data > 127) if letters_only else (data != 32) & ((data - np.uint8(9)) > 4)
     filled = np.flatnonzero(np.diff(at))
     first, last = at[:-1][filled], at[1:][filled] - 1
     opens, closes = inside.copy(), inside.copy()
@@ -121,8 +129,8 @@ def read_words(texts: pa.Array) -> Words:
     closes[:-1] &= ~inside[1:]
     closes[last] = inside[last]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    hashes = _run_hashes(_prefix_sums(data.astype(np.uint64) + np.uint64(1)), starts, ends)
-    return Words(starts, ends, np.searchsorted(starts, at), hashes)
+    sums = _prefix_sums(data.astype(np.uint64) + np.uint64(1))
+    return Words(starts, ends, np.searchsorted(starts, at), _run_hashes(sums, starts, ends), sums)
 
 
 def map_texts(

@@ -13,70 +13,69 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.settings import run_folder
+from tillflow.sources.sinks import publish
+
 BLOCK_TURNS = 256
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
 
 def _turns(conversations: DataFrame) -> DataFrame:
-    """Turns with the number of their block; a turn without a number comes after all others."""
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 62)))
+    """Turns with two hashes (x, y) and the number of their block."""
+    role, text = F.lower(F.trim(F.coalesce("role", F.lit("user")))), F.coalesce("text", F.lit(""))
+    x = F.xxhash64(role, text)
+    last = F.lit(1 << 62) + F.shiftrightunsigned(x, 3)
+    turn = F.coalesce(F.col("turn").cast("long"), last)
     return conversations.where("conv_id is not null").select(
-        F.col("conv_id").cast("long").alias("conv_id"),
-        F.floor(turn / BLOCK_TURNS).alias("block"),
-        turn.alias("turn"),
-        F.lower(F.trim(F.coalesce("role", F.lit("user")))).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        F.col("conv_id").cast("long").alias("conv_id"), F.floor(turn / BLOCK_TURNS).alias("block"),
+        F.struct(turn.alias("turn"), x.alias("x"), F.xxhash64(F.lit(1), text, role).alias("y")).alias("key"),
+        role.alias("role"), text.alias("text"),
     )
 
 
-def _xor_over(column: str, window) -> Column:
-    return F.coalesce(F.bit_xor(column).over(window), F.lit(0).cast("long"))
+def _beginnings(turns: DataFrame) -> DataFrame:
+    """One row for each block of turns: conv_id, block, before (turns of earlier blocks),
+    n_turns (of the conversation) and the rolling hashes (xs, ys) after each of its turns.
 
+    A turn's hash covers its place, role and text. The exclusive or of all hashes so far
+    stands for that beginning of the conversation, so blocks are hashed apart and joined.
+    """
+    conversation = Window.partitionBy("conv_id")
+    earlier = conversation.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast("long")
+    joined = lambda hashes: F.aggregate(hashes, zero, lambda a, h: a.bitwiseXOR(h))
 
-def beginnings(turns: DataFrame) -> DataFrame:
-    """One row for each turn: conv_id, block, place (from 1) and two rolling hashes (a, b)
-    of the conversation up to there.
+    def hashed(name: str) -> Column:
+        return F.transform("keys", lambda key, i: F.xxhash64(F.col("before") + i, key[name]))
 
-    A turn's hash covers its place, role and text; the exclusive or of all hashes so far
-    is the hash of that beginning. Sums over blocks give where each block starts.
-    """
-    in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "x", "y")
-    earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    unique = turns.select(
-        "conv_id", "block", "turn", F.xxhash64("role", "text").alias("x"), F.xxhash64(F.lit(1), "text", "role").alias("y")
-    ).distinct()
-    starts = (
-        unique.groupBy("conv_id", "block").agg(F.count("*").alias("size"))
-        .withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-        .select("conv_id", "block", "before")
-    )
-    placed = (
-        unique.withColumn("place", F.row_number().over(in_block))
-        .join(starts, ["conv_id", "block"])
-        .withColumn("place", F.col("place") + F.col("before"))
-        .withColumns({"x": F.xxhash64("place", "x"), "y": F.xxhash64("place", "y")})
-    )
-    carried = (
-        placed.groupBy("conv_id", "block").agg(F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y"))
-        .select("conv_id", "block", _xor_over("x", earlier).alias("xs"), _xor_over("y", earlier).alias("ys"))
-    )
-    so_far = Window.partitionBy("conv_id", "block").orderBy("place")
-    return placed.join(carried, ["conv_id", "block"]).select(
-        "conv_id", "block", "place",
-        F.bit_xor("x").over(so_far).bitwiseXOR(F.col("xs")).alias("a"),
-        F.bit_xor("y").over(so_far).bitwiseXOR(F.col("ys")).alias("b"),
+    def rolled(name: str) -> Column:
+        start = F.array(F.coalesce(F.bit_xor(joined(F.col(name))).over(earlier), zero))
+        steps = F.aggregate(name, start, lambda seen, h: F.concat(seen, F.array(F.element_at(seen, -1).bitwiseXOR(h))))
+        return F.slice(steps, 2, F.size(name))
+
+    return (
+        turns.groupBy("conv_id", "block")
+        .agg(F.array_sort(F.collect_set("key")).alias("keys"))
+        .withColumn("before", F.coalesce(F.sum(F.size("keys")).over(earlier), zero))
+        .withColumn("n_turns", F.sum(F.size("keys")).over(conversation))
+        .withColumns({"xs": hashed("x"), "ys": hashed("y")})
+        .select("conv_id", "block", "before", "n_turns", rolled("xs").alias("xs"), rolled("ys").alias("ys"))
     )
 
 
-def maximal(steps: DataFrame) -> DataFrame:
-    """conv_id and n_turns of conversations that no longer one begins with; of equal ones the smallest id."""
+def _maximal(blocks: DataFrame) -> DataFrame:
+    """conv_id of conversations that no longer one begins with; of equal ones the smallest id."""
     whole = (
-        steps.groupBy("conv_id").agg(F.max(F.struct("place", "a", "b")).alias("last"))
-        .groupBy("last.place", "last.a", "last.b").agg(F.min("conv_id").alias("conv_id"))
+        blocks.where(F.col("before") + F.size("xs") == F.col("n_turns"))
+        .groupBy(F.col("n_turns").alias("place"), F.element_at("xs", -1).alias("x"), F.element_at("ys", -1).alias("y"))
+        .agg(F.min("conv_id").alias("conv_id"))
     )
-    sizes = steps.groupBy("conv_id").agg(F.max("place").alias("n_turns"))
-    partial = steps.join(sizes, "conv_id").where("place < n_turns").select("place", "a", "b").distinct()
-    return whole.join(partial, ["place", "a", "b"], "left_anti").select("conv_id", F.col("place").alias("n_turns"))
+    partial = (
+        blocks.select("before", "n_turns", F.posexplode(F.arrays_zip("xs", "ys")))
+        .select((F.col("before") + F.col("pos") + 1).alias("place"), "n_turns", F.col("col.xs").alias("x"), F.col("col.ys").alias("y"))
+        .where("place < n_turns").drop("n_turns").distinct()
+    )
+    return whole.join(partial, ["place", "x", "y"], "left_anti").select("conv_id")
 
 
 def render(conversations: DataFrame) -> DataFrame:
@@ -88,20 +87,23 @@ def render(conversations: DataFrame) -> DataFrame:
 
     Rows without conv_id belong to no conversation and are left out. Exactly repeated
     rows count once; different rows of one turn number all stay, in the order of their
-    hashes. A null turn number comes last, a null role is ``user``, a null text empty.
-    No rows give no rows; other columns are ignored.
+    hashes. A turn without a number comes after all others, in a part of its own; a null
+    role is ``user``, a null text empty. No rows give no rows; other columns are ignored.
     """
     turns = _turns(conversations)
-    steps = beginnings(turns)
-    kept = maximal(steps)
-    safe = F.replace(F.replace(F.col("text"), F.lit(OPEN), F.lit("<| im_start|>")), F.lit(CLOSE), F.lit("<| im_end|>"))
-    line = F.concat(F.lit(OPEN), F.col("role"), F.lit("\n"), safe, F.lit(CLOSE + "\n"))
-    entry = F.struct("turn", F.xxhash64("role", "text").alias("x"), F.xxhash64(F.lit(1), "text", "role").alias("y"), line.alias("line"))
-    parts = steps.groupBy("conv_id", "block").agg(F.min("place").alias("first")).join(kept, "conv_id")
-    order = Window.partitionBy("conv_id").orderBy("block")
+    blocks = publish(_beginnings(turns), f"{run_folder(conversations.sparkSession, 'chat')}/beginnings")
+    in_order = Window.partitionBy("conv_id").orderBy("block")
+    parts = (
+        blocks.select("conv_id", "block", "n_turns")
+        .join(_maximal(blocks), "conv_id")
+        .withColumn("part", F.row_number().over(in_order) - 1)
+    )
+    safe = F.replace(F.replace("text", F.lit(OPEN), F.lit("<| im_start|>")), F.lit(CLOSE), F.lit("<| im_end|>"))
+    line = F.concat(F.lit(OPEN), "role", F.lit("\n"), safe, F.lit(CLOSE + "\n"))
     return (
-        turns.join(parts.withColumn("part", F.row_number().over(order) - 1), ["conv_id", "block"])
+        turns.select("conv_id", "block", F.struct("key", line.alias("line")).alias("entry"))
+        .join(parts, ["conv_id", "block"])
         .groupBy("conv_id", "block", "part", "n_turns")
-        .agg(F.array_sort(F.collect_set(entry)).alias("entries"))
+        .agg(F.array_sort(F.collect_set("entry")).alias("entries"))
         .select("conv_id", "part", "n_turns", F.array_join(F.transform("entries", lambda e: e["line"]), "").alias("text"))
     )

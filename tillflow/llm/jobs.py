@@ -7,13 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import language, mixing, packing, quality_rules, secret_scan, toxicity
+from tillflow.llm import chat, language, mixing, packing, quality_rules, secret_scan, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged conversation that is no earlier snapshot of another, as chat texts."""
+    return chat.render(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources by weight takes of every document."""
     return mixing.document_shares(_documents(spark, folder))

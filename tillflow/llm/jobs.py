@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import chat, language, mixing, packing, quality_rules, secret_scan, toxicity
+from tillflow.llm import chat, language, mixing, near_dups, packing, quality_rules, secret_scan, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +61,11 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     model = toxicity.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return toxicity.predict(docs.select("doc_id", "text"), model).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document and whether it stands for the group."""
+    docs = _documents(spark, folder)
+    groups = near_dups.group(docs)
+    repeats = F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
+    return groups.withColumn("copy", repeats).select("doc_id", "class_id", (F.col("kept") & (F.col("copy") == 1)).alias("kept"))

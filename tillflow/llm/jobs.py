@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import chat, language, mixing, near_dups, packing, quality_rules, secret_scan, toxicity
+from tillflow.llm import chat, language, mixing, near_dups, packing, quality_rules, repeats, secret_scan, toxicity
+from tillflow.llm.words import text_key
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +70,16 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_dups.group(docs)
     repeats = F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
     return groups.withColumn("copy", repeats).select("doc_id", "class_id", (F.col("kept") & (F.col("copy") == 1)).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document before and after repeated passages go, with a hash of those left."""
+    docs = _documents(spark, folder)
+    plain = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    n_words = F.when(plain == "", 0).otherwise(F.length(plain) - F.length(F.replace(plain, F.lit(" "), F.lit(""))) + 1)
+    own = docs.select("doc_id", text_key(docs).alias("node"), n_words.cast("long").alias("n_words"), F.sha2(plain, 256).alias("whole"))
+    cleaned = repeats.cleaned_texts(docs).select("node", "n_removed", F.sha2("kept", 256).alias("cleaned"))
+    return own.join(cleaned, "node", "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("cleaned", "whole").alias("kept_sha256"),
+    )

@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.graph import components
-from tillflow.llm.words import map_texts, mix, read_words, slices
+from tillflow.llm.words import map_texts, mix, read_words, slices, text_key
 from tillflow.settings import run_folder
 from tillflow.sources.sinks import publish
 
@@ -28,11 +28,6 @@ BLOCK = 256  # texts aligned with one copy of their bucket's leader
 _FACTORS = mix(np.arange(1, SKETCHES + 1)) | np.uint64(1)
 
 
-def text_key(docs: DataFrame) -> Column:
-    """A number that equal texts share; null is an empty text."""
-    return F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-
-
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Occurrence-labelled shingles of all texts in text order, and the bounds between
     texts. A text shorter than a shingle has one, of all its words; without words none."""

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import chat, language, mixing, near_dups, packing, quality_rules, repeats, secret_scan, toxicity
+from tillflow.llm import chat, language, mixing, near_dups, packing, quality_rules, repeats, secret_scan, toxicity, vector_dups
 from tillflow.llm.words import text_key
 
 
@@ -83,3 +83,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("cleaned", "whole").alias("kept_sha256"),
     )
+
+
+def vector_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near-duplicates every embedding has, and the group that they form."""
+    return vector_dups.link(spark.read.parquet(f"{folder}/embeddings.parquet"))

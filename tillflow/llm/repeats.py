@@ -11,7 +11,8 @@ at least that deep. The tree is never built whole:
    it. Subtrees with few anchors are built in memory, many of them per task, by naming
    prefixes of doubling length: equal names are one inner node.
 3. An anchor with too many places for one task is split by the longest prefix, the whole
-   window. Such a prefix is an inner node itself, so counting its places is enough.
+   window. Such a prefix is an inner node itself, so counting its places is enough. Short
+   runs of windows that are equal as a whole are counted as one.
 
 Equal texts are handled once: all their windows repeat.
 """
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.words import Words, map_texts, read_words, text_key
+from tillflow.llm.words import Words, map_texts, mix, read_words, text_key
 from tillflow.settings import run_folder
 from tillflow.sources.sinks import publish
 
@@ -104,14 +105,22 @@ def _split(suspects: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     def whole(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, owner, first, found = of_runs(batch)
         sizes = found.field("size").to_numpy()
-        step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        prefixes = words.sequences(window)[0][np.repeat(first, sizes) + step]
-        columns = [pa.array(prefixes.view(np.int64)), batch.column("node").take(pa.array(np.repeat(owner, sizes)))]
-        starts = pa.array(np.repeat(found.field("start").to_numpy(), sizes) + step, pa.int32())
-        return pa.RecordBatch.from_arrays([*columns, starts], ["prefix", "node", "start"])
+        run = np.repeat(np.arange(len(sizes)), sizes)
+        at = first[run] + np.arange(len(run)) - (np.cumsum(sizes) - sizes)[run]
+        prefixes = words.sequences(window)[0][at]
+        # Text decides where a run is cut, so that equal passages give equal pieces.
+        opens = np.flatnonzero((np.diff(run, prepend=-1) != 0) | (prefixes % np.uint64(8) == 0))
+        ends = np.append(opens[1:], len(run))[: len(opens)]
+        pieces = mix(mix(prefixes[opens] + (ends - opens).astype(np.uint64)) + prefixes[ends - 1])
+        offsets = pa.array(np.append(opens, len(run)), pa.int32())
+        columns = [
+            pa.array(pieces.view(np.int64)), batch.column("node").take(pa.array(owner[run[opens]])),
+            pa.array(at[opens] - words.bounds[owner[run[opens]]], pa.int32()), pa.ListArray.from_arrays(offsets, pa.array(prefixes.view(np.int64))),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["piece", "node", "start", "prefixes"])
 
     few = map_texts(suspects.select("node", "text", rare.alias("runs")).where("size(runs) > 0"), "text", branches, "anchor long, node long, start int, words binary")
-    many = map_texts(suspects.select("node", "text", frequent.alias("runs")).where("size(runs) > 0"), "text", whole, "prefix long, node long, start int")
+    many = map_texts(suspects.select("node", "text", frequent.alias("runs")).where("size(runs) > 0"), "text", whole, "piece long, node long, start int, prefixes array<long>")
     return few, many
 
 
@@ -128,7 +137,7 @@ def deep_nodes(words: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _tree(table: pa.Table, window: int) -> pa.Table:
-    """Repeated windows of all subtrees in ``table``, as node and start."""
+    """Runs of repeated windows of all subtrees in ``table``: node, start and size."""
     table = table.combine_chunks()
     parts = table.column("words").to_pylist()
     sizes = np.array([len(part) // 8 for part in parts])
@@ -138,9 +147,22 @@ def _tree(table: pa.Table, window: int) -> pa.Table:
     step = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
     held = names[np.repeat(np.cumsum(sizes) - sizes, windows) + step].astype(np.int64)
     repeated = np.bincount(held, minlength=1)[held] > 1
-    nodes = table.column("node").to_numpy()[owner[repeated]]
-    starts = (table.column("start").to_numpy()[owner] + step)[repeated]
-    return pa.table({"node": pa.array(nodes, pa.int64()), "start": pa.array(starts, pa.int32())})
+    inner = np.append(False, repeated[:-1] & (owner[1:] == owner[:-1]))[: len(repeated)]
+    opens = np.flatnonzero(repeated & ~inner)
+    closes = np.flatnonzero(repeated & ~np.append((repeated & inner)[1:], False)[: len(repeated)])
+    nodes, starts = table.column("node").to_numpy(), table.column("start").to_numpy()
+    columns = [pa.array(nodes[owner[opens]], pa.int64()), pa.array(starts[owner[opens]] + step[opens], pa.int32()), pa.array(closes - opens + 1, pa.int32())]
+    return pa.Table.from_arrays(columns, ["node", "start", "size"])
+
+
+def _frequent(many: DataFrame) -> DataFrame:
+    """Runs of repeated windows among those split by their whole prefix: node, start and size."""
+    pieces = many.groupBy("piece").agg(F.count("*").alias("places"), F.first(F.struct("node", "start", "prefixes")).alias("one"))
+    windows = pieces.select("places", "one.node", "one.start", F.posexplode("one.prefixes").alias("step", "prefix"))
+    nodes = windows.groupBy("prefix").agg(F.sum("places").alias("leaves")).where("leaves > 1").select("prefix")
+    single = windows.where("places = 1").join(nodes, "prefix").select("node", (F.col("start") + F.col("step")).alias("start"), F.lit(1).alias("size"))
+    equal = many.join(pieces.where("places > 1").select("piece"), "piece")
+    return equal.select("node", "start", F.size("prefixes").alias("size")).union(single)
 
 
 def cleaned_texts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -166,27 +188,25 @@ def cleaned_texts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     few, many = _split(suspects, window)
     total = suspects.agg(F.sum(F.size("runs"))).first()[0] or 0
     subtree = F.pmod(F.xxhash64("anchor"), F.lit(total // TREE_PREFIXES + 1)).alias("subtree")
-    built = few.select(subtree, "node", "start", "words").groupBy("subtree").applyInArrow(lambda table: _tree(table, window), "node long, start int")
-    nodes = many.groupBy("prefix").agg(F.count("*").alias("leaves")).where("leaves > 1")
-    windows = built.union(many.join(nodes, "prefix").select("node", "start"))
-    starts = windows.groupBy("node").agg(F.collect_list("start").alias("starts"))
+    built = few.select(subtree, "node", "start", "words").groupBy("subtree").applyInArrow(lambda table: _tree(table, window), "node long, start int, size int")
+    runs = built.union(_frequent(many)).groupBy("node").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
     once = owners.where("copies = 1").select("node")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, kept = [], []
-            for text, found in zip(batch.column("text").to_pylist(), batch.column("starts")):
+            for text, found in zip(batch.column("text").to_pylist(), batch.column("runs")):
                 words = text.encode().split()
                 edges = np.zeros(len(words) + 1, np.int64)
-                at = found.values.to_numpy()
-                np.add.at(edges, at, 1)
-                np.add.at(edges, at + window, -1)
+                start, size = (found.values.field(name).to_numpy() for name in ("start", "size"))
+                np.add.at(edges, start, 1)
+                np.add.at(edges, start + size + window - 1, -1)
                 stays = np.cumsum(edges)[:-1] == 0
                 removed.append(len(words) - int(stays.sum()))
                 kept.append(b" ".join(w for w, s in zip(words, stays.tolist()) if s).decode())
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["node", "n_removed", "kept"])
 
-    partly = suspects.select("node", "text").join(starts, "node").join(once, "node").mapInArrow(clean, "node long, n_removed long, kept string")
+    partly = suspects.select("node", "text").join(runs, "node").join(once, "node").mapInArrow(clean, "node long, n_removed long, kept string")
     wholly = texts.where(F.col("n_words") >= window).join(owners.where("copies > 1"), "node").select("node", F.col("n_words").alias("n_removed"), F.lit("").alias("kept"))
     return partly.union(wholly)
 

@@ -20,7 +20,7 @@ def _check(spark, vectors, frame, least=0.9):
 
 
 def test_links_equal_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(vector_dups, "LIST_SIZE", 60)
+    monkeypatch.setattr(vector_dups, "LIST_SIZE", 30)
     monkeypatch.setattr(vector_dups, "STORED_BLOCK", 50)
     monkeypatch.setattr(vector_dups, "QUERY_BLOCK", 70)
     rng = np.random.default_rng(3)

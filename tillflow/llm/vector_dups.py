@@ -1,11 +1,15 @@
 """Link near-duplicate embeddings through a product-quantised inverted index.
 
 Unit vectors lie in the list of their nearest coarse centroid, with their residual
-coded by one small codebook per group of dimensions. A query looks into every list that
-can hold a vector close enough: one whose border with the query's own list is no farther
-than the distance that the least cosine allows. There, table lookups give the distance
-to each coded vector, which its known coding error turns into a lower bound; what the
-bound can't rule out is compared exactly. So no link is lost.
+coded by one small codebook per group of dimensions. A query looks into every list whose
+border with its own list is near enough for a neighbour to lie behind it. There, table
+lookups give the distance to each coded vector, which its known coding error turns into a
+lower bound; what the bound can't rule out is compared exactly.
+
+Two neighbours may differ by the whole allowed distance, but hardly ever all of it points
+straight at one border. Its part in a given direction is about that distance divided by
+the root of the number of dimensions; ``SPREAD`` times that is looked at. Tests hold the
+links against all pairs.
 
 Codebooks are fitted on a bounded sample; every vector is indexed and asked for.
 """
@@ -25,7 +29,9 @@ from tillflow.settings import run_folder
 from tillflow.sources.sinks import publish
 
 PARTS, CODES = 8, 64  # groups of dimensions, and codes for each
-LIST_SIZE = 2000  # vectors of a list, on average
+LIST_SIZE = 250  # vectors of a list, on average, while the sample has enough for every list
+LEAST_SAMPLE = 40  # sampled vectors for each list
+SPREAD = 4
 STORED_BLOCK, QUERY_BLOCK = 2048, 50_000
 ROUNDING = 1e-6
 
@@ -69,7 +75,8 @@ class Index:
         codes = np.stack([_squares(part, book).argmin(1) for part, book in zip(rest, self.books)], 1)
         error = np.sqrt(sum(((part - book[code]) ** 2).sum(1) for part, book, code in zip(rest, self.books, codes.T)))
         apart = np.sqrt(_squares(self.lists, self.lists))[own]
-        near = squares - squares[np.arange(len(own)), own][:, None] <= 2 * apart * self.reach + ROUNDING
+        border = self.reach * min(1, SPREAD / np.sqrt(units.shape[1]))
+        near = squares - squares[np.arange(len(own)), own][:, None] <= 2 * apart * border + ROUNDING
         return own, codes.astype(np.uint8), error, near
 
     def candidates(self, queries: np.ndarray, of_list: int, codes: np.ndarray, errors: np.ndarray) -> np.ndarray:
@@ -175,7 +182,8 @@ def link(vectors: DataFrame, least: float = 0.9, sample: int = 20_000) -> DataFr
     if not count:
         return single
     chosen = [r[0] for r in distinct.select("vector").orderBy(F.xxhash64(F.lit(1), "node"), "node").limit(sample).collect()]
-    index = Index.fit(_units(chosen, width), -(-count // LIST_SIZE), least)
+    n_lists = min(-(-count // LIST_SIZE), max(1, len(chosen) // LEAST_SAMPLE))
+    index = Index.fit(_units(chosen, width), n_lists, least)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

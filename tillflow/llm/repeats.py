@@ -156,13 +156,21 @@ def _tree(table: pa.Table, window: int) -> pa.Table:
 
 
 def _frequent(many: DataFrame) -> DataFrame:
-    """Runs of repeated windows among those split by their whole prefix: node, start and size."""
-    pieces = many.groupBy("piece").agg(F.count("*").alias("places"), F.first(F.struct("node", "start", "prefixes")).alias("one"))
+    """Repeated windows among those split by their whole prefix: node and runs of start and size.
+
+    A text that says one thing over and over gives one row for all places of a piece.
+    """
+    own = many.groupBy("piece", "node").agg(
+        F.collect_list(F.struct("start", F.size("prefixes").alias("size"))).alias("runs"), F.first("prefixes").alias("prefixes")
+    )
+    first = F.first(F.struct("node", F.col("runs")[0]["start"].alias("start"), "prefixes"))
+    pieces = own.groupBy("piece").agg(F.sum(F.size("runs")).alias("places"), first.alias("one"))
     windows = pieces.select("places", "one.node", "one.start", F.posexplode("one.prefixes").alias("step", "prefix"))
     nodes = windows.groupBy("prefix").agg(F.sum("places").alias("leaves")).where("leaves > 1").select("prefix")
-    single = windows.where("places = 1").join(nodes, "prefix").select("node", (F.col("start") + F.col("step")).alias("start"), F.lit(1).alias("size"))
-    equal = many.join(pieces.where("places > 1").select("piece"), "piece")
-    return equal.select("node", "start", F.size("prefixes").alias("size")).union(single)
+    run = F.struct((F.col("start") + F.col("step")).alias("start"), F.lit(1).alias("size"))
+    single = windows.where("places = 1").join(nodes, "prefix").groupBy("node").agg(F.collect_list(run).alias("runs"))
+    equal = own.join(pieces.where("places > 1").select("piece"), "piece")
+    return equal.select("node", "runs").union(single)
 
 
 def cleaned_texts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -189,7 +197,8 @@ def cleaned_texts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     total = suspects.agg(F.sum(F.size("runs"))).first()[0] or 0
     subtree = F.pmod(F.xxhash64("anchor"), F.lit(total // TREE_PREFIXES + 1)).alias("subtree")
     built = few.select(subtree, "node", "start", "words").groupBy("subtree").applyInArrow(lambda table: _tree(table, window), "node long, start int, size int")
-    runs = built.union(_frequent(many)).groupBy("node").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
+    of_trees = built.groupBy("node").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
+    runs = of_trees.union(_frequent(many)).groupBy("node").agg(F.flatten(F.collect_list("runs")).alias("runs"))
     once = owners.where("copies = 1").select("node")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

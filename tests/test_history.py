@@ -89,3 +89,17 @@ def test_latest_extract_is_chosen_by_name(spark, scratch):
     os.makedirs(f"{scratch}/empty", exist_ok=True)
     with pytest.raises(Exception):
         extracts.latest_extract_path(spark, f"{scratch}/empty")
+
+
+def test_retry_without_rows_clears_its_batch_and_text_stays(spark, scratch):
+    # Made-up extracts; the second landing of batch 1 holds only a header.
+    header = ",".join(history.DATA_COLUMNS["sales"])
+    line = "S1,2025-01-01, Central ,P1,N/A,1,2.00,2.00,NULL"
+    arrivals = spark.sql("SELECT 1L AS batch_id, 'a.csv' AS source_file, TIMESTAMP '2025-01-02' AS landed_at")
+    _write(f"{scratch}/one/batch_id=1/a.csv", f"{header}\n{line}\n")
+    history.land_batches(spark, f"{scratch}/one", "sales", arrivals, f"{scratch}/history")
+    row = history.read_history(spark, f"{scratch}/history", "sales").first()
+    assert (row.customer_id, row.payment_method) == ("N/A", "NULL")
+    _write(f"{scratch}/two/batch_id=1/a.csv", f"{header}\n")
+    history.land_batches(spark, f"{scratch}/two", "sales", arrivals, f"{scratch}/history")
+    assert history.read_history(spark, f"{scratch}/history", "sales").count() == 0

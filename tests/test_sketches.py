@@ -74,9 +74,16 @@ def test_stratified_sample_sizes_subset_and_repeatability(spark, folder, silver_
     assert all(picked[k] <= population[k] for k in picked)
     assert all(r.stratum_rows == strata[r.branch_id] for r in rows)
     again = sketches.stratified_sample(jobs.silver_sales_frame(spark, folder), seed=3).collect()
-    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+    assert Counter(map(tuple, again)) == Counter(map(tuple, rows))
     other = sketches.stratified_sample(jobs.silver_sales_frame(spark, folder), seed=4).collect()
-    assert sorted(map(tuple, other)) != sorted(map(tuple, rows))
+    assert Counter(map(tuple, other)) != Counter(map(tuple, rows))
 
 
 
+
+
+def test_equal_rows_are_drawn_apart(spark):
+    # Made-up sales: every row twice. Pairs that only ever came together would share a key.
+    rows = spark.range(2000).selectExpr("'b' AS branch_id", "id div 2 AS line")
+    got = Counter(r.line for r in sketches.stratified_sample(rows, seed=5, fraction=0.1).collect())
+    assert sum(got.values()) == 200 and sum(n == 1 for n in got.values()) > 100

@@ -141,3 +141,47 @@ def test_incremental_sync_ignores_an_older_batch_landing_again(spark, small, lan
     os.utime(f"{src}/9-again-{first}", (1_800_000_000, 1_800_000_000))
     job.run(src, max_files_per_trigger=2)
     assert compare.rows_of_spark(job.result()) == before
+
+
+@pytest.mark.parametrize("stream", [loads.WindowedSalesStream, loads.BatchQualityStream])
+def test_a_stop_between_state_writes_is_made_up_for(spark, landing, scratch, stream):
+    import shutil
+
+    parts = [spark.read.parquet(p) for p in landing[1]]
+    whole = stream(spark, f"{scratch}/whole")
+    for epoch, part in enumerate(parts):
+        whole.handle(part, epoch)
+    want = compare.rows_of_spark(whole.result())
+    states = sorted(os.listdir(f"{scratch}/whole"))
+    for stopped in states:
+        # The last trigger stopped before it wrote this state and the published one.
+        last = {"hours", "counters", stopped}
+        skip = lambda folder, names: [n for n in names if n == f"e{len(parts) - 1:012d}" and os.path.basename(folder) in last]
+        shutil.copytree(f"{scratch}/whole", f"{scratch}/{stopped}", ignore=skip)
+        again = stream(spark, f"{scratch}/{stopped}")
+        again.handle(parts[-1], len(parts) - 1)
+        assert compare.rows_of_spark(again.result()) == want
+
+
+def test_a_batch_over_two_triggers_gives_one_row(spark, small, scratch):
+    raw = read_raw(spark, small, "sales")
+    once, split = loads.BatchQualityStream(spark, f"{scratch}/once"), loads.BatchQualityStream(spark, f"{scratch}/split")
+    once.handle(raw, 0)
+    for epoch in range(2):
+        split.handle(raw.where(F.pmod(F.xxhash64("sale_id"), F.lit(2)) == epoch), epoch)
+    assert compare.rows_of_spark(split.result()) == compare.rows_of_spark(once.result())
+
+
+def test_failing_validation_keeps_the_earlier_warehouse(spark, small, scratch, monkeypatch):
+    raw = {d: read_raw(spark, small, d) for d in ("sales", "products", "customers", "inventory")}
+    store = warehouse.Warehouse(spark, f"{scratch}/warehouse")
+    sync.warehouse_sync(raw, None, store, f"{scratch}/first")
+    before = {t: store.current_path(t) for t in raw}
+
+    def fail(*_):
+        raise ValueError("a check failed")
+
+    monkeypatch.setattr(sync, "validation_rows", fail)
+    with pytest.raises(ValueError):
+        sync.warehouse_sync(raw, None, store, f"{scratch}/second")
+    assert {t: store.current_path(t) for t in raw} == before

@@ -160,7 +160,7 @@ def price_consistency(silver_sales: DataFrame) -> DataFrame:
     """
     rows = silver_sales.where(F.col("unit_price").isNotNull())
     expected = F.round(
-        F.col("quantity").cast("decimal(20,0)") * F.col("unit_price").cast(MONEY_SUM_TYPE), 2
+        F.col("quantity").cast("decimal(12,0)") * F.col("unit_price").cast("decimal(24,8)"), 2
     )
     gap = F.col("sales_amount").cast(MONEY_SUM_TYPE) - expected
     bad = F.abs(gap) > F.lit(0.01).cast("decimal(4,2)")
@@ -293,7 +293,7 @@ GROUP BY 2
 PRICE_CONSISTENCY_BODY_SQL = """
 , r AS (SELECT branch_id, CAST(sale_date AS DATE) AS sale_day,
                CAST(sales_amount AS DECIMAL(18,4))
-                 - round(CAST(quantity AS DECIMAL(20,0)) * CAST(unit_price AS DECIMAL(18,4)), 2) AS gap
+                 - round(CAST(quantity AS DECIMAL(12,0)) * CAST(unit_price AS DECIMAL(24,8)), 2) AS gap
         FROM silver_sales WHERE unit_price IS NOT NULL)
 SELECT branch_id, sale_day, count(*) FILTER (WHERE abs(gap) > 0.01) AS inconsistent_rows, count(*) AS checked_rows,
        CAST(SUM(gap) FILTER (WHERE abs(gap) > 0.01) AS DOUBLE) AS amount_gap

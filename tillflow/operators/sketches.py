@@ -67,7 +67,7 @@ def stratified_sample(
 ) -> DataFrame:
     """Exactly min(m, max(minimum, ceil(fraction * m))) random rows per stratum.
 
-    Every row gets a seeded pseudo-random key. A first filter keeps each row
+    Every row gets a seeded pseudo-random key, equal rows one each by their copy number. A first filter keeps each row
     with a probability a little above the stratum's sampling rate, so only
     about the sample's size is shuffled; a stratum whose filter happened to
     keep too few rows falls back to all its rows. The rows with the smallest
@@ -77,11 +77,13 @@ def stratified_sample(
     """
     data_cols = silver_sales.columns
     keys = ["_snull", "_skey"]
-    keyed = silver_sales.select(
+    copies = silver_sales.groupBy(*data_cols).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).drop("_copies")
+    keyed = numbered.select(
         "*",
         F.col(stratum).isNull().alias("_snull"),
         F.coalesce(F.col(stratum), F.lit("")).alias("_skey"),
-        _uniform(seed, data_cols).alias("_u"),
+        _uniform(seed, [*data_cols, "_copy"]).alias("_u"),
     )
     m = F.col("stratum_rows")
     k = F.least(m, F.greatest(F.lit(minimum), F.ceil(F.lit(fraction) * m)))

@@ -51,20 +51,18 @@ def warehouse_sync(
     products, customers and inventory are replaced by their current Silver
     rows; sales are merged with append-dedup into the warehouse's current
     sales table, or into ``existing_sales`` when the warehouse has none yet.
-    The load commits only after all four tables are written; the four
-    validation checks then run on the committed sales table and their
-    results are written under ``validation_folder``. Returns one row per
+    The four validation checks run on the new sales table before the load
+    commits, and their results are written under ``validation_folder``: if a
+    table or a check fails, the earlier tables stay current. Returns one row per
     table: table_name, load_mode and row_count.
     """
     with warehouse.load() as load:
         for d in FULL_REFRESH_TABLES:
             load.full_refresh(d, silver.silver_from_raw(raw[d], d))
-        load.append_dedup("sales", sales_loads(raw["sales"]), initial=existing_sales)
-    manifest = warehouse.spark.read.parquet(f"{load.path}/manifest")
-    sales = warehouse.read("sales")
-    checks = validation_pack(sales, raw["sales"])
-    validation_rows(checks).write.mode("errorifexists").parquet(validation_folder)
-    return manifest
+        sales = load.append_dedup("sales", sales_loads(raw["sales"]), initial=existing_sales)
+        checks = validation_pack(sales, raw["sales"])
+        validation_rows(checks).write.mode("errorifexists").parquet(validation_folder)
+    return warehouse.spark.read.parquet(f"{load.path}/manifest")
 
 
 # DuckDB statement stating the sync's table row counts over the Silver tables

@@ -10,6 +10,7 @@ does not land in a single task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,18 +78,22 @@ def land_batches(
     Rows go to ``<history>/rows`` and the file listing, header-only files
     included, to ``<history>/files``; both are partitioned by batch_id and
     written with dynamic partition overwrite, so landing a batch again
-    replaces that batch only. All files of one call must share one header,
-    else the read fails and nothing is written.
+    replaces that batch only. Rows and files carry the id of their landing: rows
+    of a batch whose retry brought none stay in storage but are no longer read.
+    Values are kept as text, null tokens included; only empty fields are null.
+    All files of one call must share one header, else the read fails and nothing
+    is written.
     """
+    landing = F.lit(uuid.uuid4().hex).alias("landing")
     columns = DATA_COLUMNS[dataset]
-    rows = scan_extracts(spark, staged, columns, multi_line=multi_line, keep=("batch_id",))
+    rows = scan_extracts(spark, staged, columns, multi_line=multi_line, map_null_tokens=False, keep=("batch_id",))
     rows = rows.withColumn("batch_id", F.col("batch_id").cast("long"))
     arrivals = arrivals.select(
         F.col("batch_id").cast("long").alias("batch_id"), "source_file", "landed_at"
     )
     landed = rows.join(arrivals, ["batch_id", "source_file"], "left")
     (
-        landed.select(*columns, "source_file", "landed_at", "batch_id")
+        landed.select(*columns, "source_file", "landed_at", landing, "batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
@@ -112,6 +117,7 @@ def land_batches(
             F.concat(F.lit(f"raw/{dataset}/"), F.col("source_file")).alias("object_key"),
             "landed_at",
             "size_bytes",
+            landing,
             "batch_id",
         )
     )
@@ -125,7 +131,8 @@ def land_batches(
 
 def read_history(spark: SparkSession, history: str, dataset: str) -> DataFrame:
     """Landed rows of a raw history in the raw table's column order."""
-    rows = spark.read.parquet(f"{history}/rows")
+    current = read_listing(spark, history).select("batch_id", "landing").distinct()
+    rows = spark.read.parquet(f"{history}/rows").join(current, ["batch_id", "landing"], "left_semi")
     return rows.select(*DATA_COLUMNS[dataset], "source_file", "batch_id", "landed_at")
 
 

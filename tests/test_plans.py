@@ -61,3 +61,17 @@ def test_failed_build_publishes_nothing_and_rerun_is_stable(spark, small, scratc
 
 
 
+
+
+def test_report_reads_the_newest_complete_run(spark, small, scratch):
+    prepare_session(spark)
+    with pytest.raises(FileNotFoundError):
+        report.stored_report(spark, scratch)
+    raws = _raw_tables(spark, small, False)
+    medallion.medallion_build(spark, {d: raw.where("batch_id <= 400") for d, raw in raws.items()}, scratch)
+    early = report.stored_report(spark, scratch).collect()
+    with pytest.raises(Exception):
+        medallion.medallion_build(spark, _raw_tables(spark, small, True), scratch)
+    assert report.stored_report(spark, scratch).collect() == early
+    medallion.medallion_build(spark, raws, scratch)
+    assert report.stored_report(spark, scratch).collect() != early

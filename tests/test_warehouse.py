@@ -106,3 +106,18 @@ def test_jdbc_round_trip_keeps_rows_and_plain_names(spark):
     names = warehouse.read_jdbc(spark, url, "SYS.SYSTABLES").where("TABLENAME = 'SALES'").count()
     assert names == 1
     assert jobs.LOCAL_JDBC_URL.startswith("jdbc:derby:memory:")
+
+
+def test_later_loads_keep_decimal_types(spark, scratch):
+    loads = _rows(spark, LOADS)
+    wh = warehouse.Warehouse(spark, f"{scratch}/wh")
+    wh.create_tables("decimal")
+    for batch in (1, 2, 3, 3):
+        with wh.load() as load:
+            load.append_dedup("sales", loads.where(F.col("batch_id") == batch))
+    stored = wh.read("sales")
+    assert str(stored.schema["sales_amount"].dataType) == "DecimalType(12,2)"
+    assert {r.sale_id: str(r.sales_amount) for r in stored.collect()} == {"a": "6.00", "b": "2.00", "c": "1.00"}
+    with wh.load() as load:
+        load.full_refresh("sales", loads)
+    assert str(wh.read("sales").schema["quantity"].dataType) == "DecimalType(10,0)"

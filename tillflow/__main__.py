@@ -30,9 +30,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder holding the landed tables")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to print when no output is given")
+    parser.add_argument("--tables", help="folder where medallion_build puts its tables, for stored_report to read")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    if args.tables and "tables" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} takes no --tables")
     spark = SparkSession.builder.appName(f"tillflow-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.folder)
+    result = job(spark, args.folder, **({"tables": args.tables} if args.tables else {}))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

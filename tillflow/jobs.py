@@ -29,7 +29,7 @@ from tillflow.operators import (
     warehouse,
 )
 from tillflow.plans import medallion, report, sync
-from tillflow.schemas import DATASETS
+from tillflow.schemas import DATASETS, PROFILES
 from tillflow.settings import prepare_session, run_folder
 from tillflow.sources import history
 from tillflow.sources.sinks import publish
@@ -443,6 +443,30 @@ def warehouse_sync(spark: SparkSession, folder: str) -> DataFrame:
     return sync.warehouse_sync(raw, read_table(spark, folder, "wh_sales"), wh, f"{base}/validation")
 
 
+def decimal_warehouse_switch(spark: SparkSession, folder: str) -> DataFrame:
+    """Sync into a new warehouse with exact money, carrying over the sales stored so far."""
+    prepare_session(spark)
+    base = run_folder(spark, "decimal_switch")
+    raw = {d: read_raw(spark, folder, d) for d in DATASETS}
+    wh = warehouse.Warehouse(spark, f"{base}/warehouse", "decimal")
+    sync.warehouse_sync(raw, read_table(spark, folder, "wh_sales"), wh, f"{base}/validation")
+    return wh.read("sales")
+
+
+def warehouse_initial_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Create and fill the tables of both warehouse profiles; types, rows and nulls of every column."""
+    prepare_session(spark)
+    base, out = run_folder(spark, "initial_load"), None
+    raw = {d: read_raw(spark, folder, d) for d in DATASETS}
+    for profile in PROFILES:
+        wh = warehouse.Warehouse(spark, f"{base}/{profile}/retail_data", profile)
+        wh.create_tables()
+        sync.warehouse_sync(raw, None, wh)
+        part = warehouse.column_profile(wh).select(F.lit(profile).alias("profile"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # ---------------------------------------------------------------------------
 # Files, history and storage
 
@@ -480,11 +504,37 @@ def bronze_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return medallion.bronze_snapshot(raws, run_folder(spark, "bronze"))
 
 
-def medallion_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole transform run: ten tables written, their row counts returned."""
+def medallion_build(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Whole transform run: ten tables written, their row counts returned.
+
+    With ``tables``, a folder, the run replaces the tables that readers find there.
+    """
     prepare_session(spark)
     raws = {d: read_raw(spark, folder, d) for d in DATASETS}
-    return medallion.medallion_build(spark, raws, run_folder(spark, "medallion"))
+    return medallion.medallion_build(spark, raws, tables or run_folder(spark, "medallion"))
+
+
+def stored_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality metrics of the tables that the last complete transform run left in ``folder``."""
+    prepare_session(spark)
+    return report.stored_report(spark, folder)
+
+
+def published_tables_report(
+    spark: SparkSession, folder: str, tables: str | None = None, batches: tuple[int | None, ...] = (400, None)
+) -> DataFrame:
+    """Publish the tables as of several landing batches, one run after the other at one
+    place, and report from the stored tables after each run."""
+    prepare_session(spark)
+    root, out = tables or run_folder(spark, "tables"), None
+    for run, batch in enumerate(batches, 1):
+        raws = {d: read_raw(spark, folder, d) for d in DATASETS}
+        if batch is not None:
+            raws = {d: raw.where(F.col("batch_id") <= batch) for d, raw in raws.items()}
+        medallion.medallion_build(spark, raws, root)
+        part = report.stored_report(spark, root).select(F.lit(run).alias("run"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 # ---------------------------------------------------------------------------

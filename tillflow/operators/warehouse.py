@@ -86,12 +86,14 @@ class Warehouse:
     A load writes every table it changes into a new generation folder and
     commits by writing the generation's manifest last. Readers take each
     table from the newest committed generation that holds it, so a load that
-    fails part-way leaves all earlier tables current.
+    fails part-way leaves all earlier tables current. New tables take the
+    column types of ``profile``; later loads keep the types that a table has.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, profile: str = "float"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.profile = profile
 
     def generations(self) -> list[str]:
         """Committed generation folders, oldest first."""
@@ -113,18 +115,30 @@ class Warehouse:
             raise FileNotFoundError(f"warehouse table {table} has no committed version")
         return self.spark.read.parquet(path)
 
+    def profile_of(self, table: str) -> str:
+        """The profile whose types the stored ``table`` has, or a new one will have."""
+        if not self.exists(table):
+            return self.profile
+        stored = self.read(table).schema
+        return next((name for name in PROFILES if _types(PROFILES[name][table]) == _types(stored)), self.profile)
+
     def load(self) -> "Load":
         """Start a load; use as a context manager so it commits only on success."""
         return Load(self)
 
-    def create_tables(self, profile: str = "float", tables=None) -> DataFrame:
+    def create_tables(self, profile: str | None = None, tables=None) -> DataFrame:
         """Replace the warehouse tables by empty tables of a profile's schema."""
+        profile = profile or self.profile
         with self.load() as load:
             for name in tables or PROFILES[profile]:
                 load.put(name, self.spark.createDataFrame([], PROFILES[profile][name]), "create")
         return self.spark.read.parquet(f"{load.path}/manifest")
 
 
+def _types(schema: T.StructType) -> list[tuple[str, T.DataType]]:
+    return [(f.name, f.dataType) for f in schema.fields]
+
+
 class Load:
     """One atomic warehouse load (a generation)."""
 
@@ -148,9 +162,9 @@ class Load:
         self.tables[table] = mode
         return self.warehouse.spark.read.parquet(path)
 
-    def full_refresh(self, table: str, batch: DataFrame, profile: str = "float") -> DataFrame:
+    def full_refresh(self, table: str, batch: DataFrame) -> DataFrame:
         """Replace a table by the batch: rows missing from the batch disappear."""
-        return self.put(table, conform(batch, table, profile), "overwrite")
+        return self.put(table, conform(batch, table, self.warehouse.profile_of(table)), "overwrite")
 
     def append_dedup(self, table: str, loads: DataFrame, key: str = SALES_KEY,
                      load_order: str = "batch_id", initial: DataFrame | None = None) -> DataFrame:
@@ -162,11 +176,12 @@ class Load:
         its rows count as older than any load: apply loads in ascending order,
         as the scheduled sync does (replaying the latest load changes nothing).
         """
-        conformed = loads.select(*conformed_columns(loads, table), F.col(load_order))
+        profile = self.warehouse.profile_of(table)
+        conformed = loads.select(*conformed_columns(loads, table, profile), F.col(load_order))
         if self.warehouse.exists(table):
             existing = self.warehouse.read(table)
         elif initial is not None:
-            existing = conform(initial, table)
+            existing = conform(initial, table, profile)
         else:
             schema = conformed.drop(load_order).schema
             existing = self.warehouse.spark.createDataFrame([], schema)
@@ -189,6 +204,28 @@ class Load:
         return spark.read.parquet(f"{self.path}/manifest")
 
 
+def column_profile(warehouse: Warehouse) -> DataFrame:
+    """One row per column of the stored tables: table_name, column_name, position (from 1),
+    data_type as stored, row_count of the table and null_count of the column."""
+    out = None
+    for table in PROFILES[warehouse.profile]:
+        stored = warehouse.read(table)
+        counts = stored.agg(
+            F.count(F.lit(1)).alias("row_count"), *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in stored.columns]
+        )
+        columns = [
+            F.struct(
+                F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(i).alias("position"),
+                F.lit(f.dataType.simpleString()).alias("data_type"), F.col("row_count").alias("row_count"),
+                F.col(f"null_{f.name}").alias("null_count"),
+            )
+            for i, f in enumerate(stored.schema.fields, 1)
+        ]
+        part = counts.select(F.inline(F.array(*columns)))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
                batch_size: int = 10000) -> None:
     """Replace a destination table over JDBC (no table-name prefix)."""
@@ -248,6 +285,11 @@ SELECT sale_id, sale_date, branch_id, product_id, customer_id, quantity, unit_pr
        payment_method, source_file FROM merged
 """
 
+SALES_DECIMAL_SELECT_SQL = """
+SELECT sale_id, sale_date, branch_id, product_id, customer_id, CAST(quantity AS DECIMAL(10,0)) AS quantity,
+       unit_price, sales_amount, payment_method, source_file FROM merged
+"""
+
 DAILY_SALES_REFRESH_SELECT_SQL = """
 SELECT CAST(sale_date AS DATE) AS sale_day, branch_id,
        CAST(SUM(CAST(sales_amount AS DECIMAL(18,4))) AS DOUBLE) AS total_sales_amount,
@@ -268,6 +310,30 @@ def with_merged_sales(silver_ctes: str, all_loads: str) -> str:
     return silver_ctes + f", all_loads AS ({all_loads})" + SALES_APPEND_DEDUP_BODY_SQL
 
 
+def decimal_sales_sql(silver_ctes: str, all_loads: str) -> str:
+    """Statement of the append-dedup result when every row first gets two-decimal money."""
+    money = "* REPLACE (CAST(unit_price AS DECIMAL(12,2)) AS unit_price, CAST(sales_amount AS DECIMAL(12,2)) AS sales_amount)"
+    return (
+        f"{silver_ctes}, wh_sales AS (SELECT {money} FROM main.wh_sales), all_loads AS (SELECT {money} FROM ({all_loads}))"
+        + SALES_APPEND_DEDUP_BODY_SQL + SALES_DECIMAL_SELECT_SQL
+    )
+
+
+def initial_load_sql(silver_ctes: str, all_loads: str) -> str:
+    """Statement of the columns, types, rows and nulls of both profiles after a first load."""
+    parts = []
+    for profile, tables in PROFILES.items():
+        for table, schema in tables.items():
+            source = "(SELECT * FROM merged)" if table == "sales" else f"silver_{table}"
+            parts += [
+                f"SELECT '{profile}' AS profile, '{table}' AS table_name, '{f.name}' AS column_name, {i} AS position, "
+                f"'{f.dataType.simpleString()}' AS data_type, count(*) AS row_count, count(*) - count({f.name}) AS null_count FROM {source}"
+                for i, f in enumerate(schema.fields, 1)
+            ]
+    nothing = ", wh_sales AS (SELECT * FROM main.wh_sales WHERE false)"
+    return with_merged_sales(silver_ctes + nothing, all_loads) + "\nUNION ALL\n".join(parts)
+
+
 def _render_sql(table: str, columns) -> str:
     parts = []
     for f in columns:

@@ -22,6 +22,7 @@ from tillflow.operators import gold, silver
 from tillflow.plans.concurrent import run_all
 from tillflow.schemas import DATA_COLUMNS, DATASETS
 from tillflow.sources.history import current_versions
+from tillflow.sources.storage import child_folders, is_committed
 
 GOLD_TABLES = ("daily_sales", "inventory_snapshot")
 
@@ -107,6 +108,20 @@ def medallion_build(spark: SparkSession, raw: Mapping[str, DataFrame], root: str
     return spark.read.parquet(f"{run}/manifest")
 
 
+def newest_run(spark: SparkSession, root: str) -> str:
+    """Folder of the newest complete run under ``root``; unfinished runs are passed over."""
+    for run in reversed(child_folders(spark, root)):
+        if is_committed(spark, f"{run}/manifest"):
+            return run
+    raise FileNotFoundError(f"no complete run under {root}")
+
+
+def read_run(spark: SparkSession, run: str) -> dict[str, DataFrame]:
+    """The Silver tables of a run by dataset, and its Gold tables by name."""
+    silvers = {d: spark.read.parquet(f"{run}/silver/{d}") for d in DATASETS}
+    return silvers | {name: spark.read.parquet(f"{run}/gold/{name}") for name in GOLD_TABLES}
+
+
 # DuckDB statements stating the Bronze snapshot and the run's row counts, used
 # as independent checks. ``MEDALLION_BUILD_BODY_SQL`` reads the Silver tables
 # (``silver.SILVER_CTES_SQL``).

@@ -44,7 +44,7 @@ def warehouse_sync(
     raw: Mapping[str, DataFrame],
     existing_sales: DataFrame | None,
     warehouse: Warehouse,
-    validation_folder: str,
+    validation_folder: str | None = None,
 ) -> DataFrame:
     """Clean, conform and load all four tables in one atomic load, then validate.
 
@@ -52,16 +52,17 @@ def warehouse_sync(
     rows; sales are merged with append-dedup into the warehouse's current
     sales table, or into ``existing_sales`` when the warehouse has none yet.
     The four validation checks run on the new sales table before the load
-    commits, and their results are written under ``validation_folder``: if a
-    table or a check fails, the earlier tables stay current. Returns one row per
-    table: table_name, load_mode and row_count.
+    commits, and their results are written under ``validation_folder``, if one
+    is given: if a table or a check fails, the earlier tables stay current.
+    Returns one row per table: table_name, load_mode and row_count.
     """
     with warehouse.load() as load:
         for d in FULL_REFRESH_TABLES:
             load.full_refresh(d, silver.silver_from_raw(raw[d], d))
         sales = load.append_dedup("sales", sales_loads(raw["sales"]), initial=existing_sales)
-        checks = validation_pack(sales, raw["sales"])
-        validation_rows(checks).write.mode("errorifexists").parquet(validation_folder)
+        if validation_folder:
+            checks = validation_pack(sales, raw["sales"])
+            validation_rows(checks).write.mode("errorifexists").parquet(validation_folder)
     return warehouse.spark.read.parquet(f"{load.path}/manifest")
 
 

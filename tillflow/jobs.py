@@ -26,6 +26,7 @@ from tillflow.operators import (
     segments,
     silver,
     sketches,
+    transfers,
     warehouse,
 )
 from tillflow.plans import medallion, report, sync
@@ -207,6 +208,11 @@ def reorder_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.reorder_candidates(cover, inv)
 
 
+def branch_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which branch sends how many units of which product where, to cover reorder needs."""
+    return transfers.branch_transfer_plan(entities.inventory_latest(_silver_plan(spark, folder, "inventory")))
+
+
 def product_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Product pairs bought together in at least two transactions."""
     return basket.product_pair_counts(_silver_plan(spark, folder, "sales"))
@@ -271,6 +277,12 @@ def low_stock_count(spark: SparkSession, folder: str) -> DataFrame:
     return quality.low_stock_count(_silver_plan(spark, folder, "inventory"))
 
 
+def inventory_aggregate_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and units per branch in Silver inventory and in the Gold snapshot."""
+    inventory, products = _silver_plan(spark, folder, "inventory"), _silver(spark, folder, "products")
+    return quality.inventory_aggregate_check(inventory, products, gold.inventory_snapshot(inventory, products))
+
+
 def gold_total(spark: SparkSession, folder: str) -> DataFrame:
     """Gold daily sales grand total against the Silver total."""
     sales = _silver_plan(spark, folder, "sales")

@@ -286,6 +286,18 @@ UNION ALL
 SELECT 'all', NULL, count(*), min(sales_amount), max(sales_amount) FROM silver_sales
 """
 
+INVENTORY_AGGREGATE_CHECK_BODY_SQL = """
+, rows_made AS (
+  SELECT branch_id, on_hand_quantity AS units,
+         (SELECT count(*) FROM silver_products p WHERE p.product_id IS NOT DISTINCT FROM i.product_id) AS times
+  FROM silver_inventory i)
+SELECT branch_id, count(*) AS silver_rows, CAST(sum(greatest(times, 1)) AS BIGINT) AS gold_rows,
+       CAST(sum(units) AS BIGINT) AS silver_units, CAST(sum(units * greatest(times, 1)) AS BIGINT) AS gold_units,
+       CAST(sum(units * (greatest(times, 1) - 1)) AS BIGINT) AS extra_units,
+       count(*) FILTER (WHERE times > 1) AS repeated_rows
+FROM rows_made GROUP BY branch_id
+"""
+
 LOW_STOCK_COUNT_BODY_SQL = """
 SELECT 'branch' AS scope, branch_id, count(*) AS row_count,
        CAST(count(*) FILTER (WHERE stock_status = 'low_stock') AS BIGINT) AS low_stock_records
@@ -373,6 +385,28 @@ UNION ALL SELECT 'wh_sales', count(*) FROM wh_sales
 """
 
 
+def inventory_aggregate_check(
+    silver_inventory: DataFrame, silver_products: DataFrame, snapshot: DataFrame
+) -> DataFrame:
+    """Rows and units per branch in Silver inventory and in the Gold snapshot made from it.
+
+    A product listed several times repeats its inventory rows in the snapshot; such rows
+    are counted as ``repeated_rows``. Branches that agree are listed too.
+    """
+    listed = silver_products.groupBy(F.col("product_id").alias("listed_id")).agg(F.count("*").alias("times"))
+    matched = silver_inventory.join(listed, F.col("product_id").eqNullSafe(F.col("listed_id")), "left")
+    units = F.coalesce(F.sum("on_hand_quantity").cast("long"), F.lit(0))
+    source = matched.groupBy("branch_id").agg(
+        F.count("*").alias("silver_rows"), units.alias("silver_units"), F.count_if(F.col("times") > 1).alias("repeated_rows")
+    )
+    made = snapshot.groupBy(F.col("branch_id").alias("gold_branch")).agg(F.count("*").alias("gold_rows"), units.alias("gold_units"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return source.join(made, F.col("branch_id").eqNullSafe(F.col("gold_branch")), "left").select(
+        "branch_id", "silver_rows", zero("gold_rows"), "silver_units", zero("gold_units"),
+        (F.coalesce("gold_units", F.lit(0)) - F.col("silver_units")).alias("extra_units"), "repeated_rows",
+    )
+
+
 def gold_warehouse_drift(daily_sales: DataFrame, wh_sales: DataFrame) -> DataFrame:
     """Per day and branch, Gold daily sales against the warehouse's daily sums.
 

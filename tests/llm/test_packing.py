@@ -40,5 +40,10 @@ def test_pieces_join_to_the_document(spark):
         assert {r.doc_tokens for r in mine} == {len(ids)} and {r.offset for r in mine} == {0}
 
 
+def test_very_long_white_space():
+    for text in (" " * 1_200_000 + "a", "x" + "\n" * 1_000_001 + "y"):
+        assert packing.encode_text(text, FOLDER).tolist() == _TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
 def test_no_documents(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), FOLDER).count() == 0

@@ -17,10 +17,11 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tillflow.llm.words import map_texts
 
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+RANKS_FILE, FULL_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 # Public split pattern and end marker of this vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MARKER, MARKER_ID = "<|endoftext|>", 50256
@@ -36,14 +37,28 @@ def load_tokenizer(folder: str) -> tiktoken.Encoding:
     )
 
 
+@lru_cache(maxsize=2)
+def load_full_tokenizer(folder: str) -> Tokenizer:
+    """The same vocabulary in the library that takes any text, at a fifth of the speed."""
+    return Tokenizer.from_file(f"{folder}/{FULL_FILE}")
+
+
+def encode_text(text: str, folder: str) -> np.ndarray:
+    """Ids of ``text``. The fast library refuses runs of white space of some hundred
+    thousand characters; such a text goes through the other one."""
+    try:
+        return load_tokenizer(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(load_full_tokenizer(folder).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def tokenize(docs: DataFrame, tokenizer_folder: str, end_id: int = 0) -> DataFrame:
     """One row per document: doc_id, its ids and ``end_id`` as little-endian 32-bit binary."""
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoder = load_tokenizer(tokenizer_folder)
         end = np.array([end_id], "<u4").tobytes()
         ids = [
-            encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+            encode_text(text or "", tokenizer_folder).astype("<u4").tobytes() + end
             for text in batch.column("text").to_pylist()
         ]
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])

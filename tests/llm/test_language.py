@@ -35,6 +35,12 @@ def test_kernel_equals_shared_ngrams():
             assert abs(float(features[i] @ features[j]) - want) < 1e-5
 
 
+def test_copies_of_a_text_teach_once(spark):
+    docs = _docs(spark, 60, 4)
+    once, often = language.fit(docs), language.fit(docs.union(docs).union(docs))
+    assert (once.weights == often.weights).all()
+
+
 def test_odd_rows(spark):
     docs = _docs(spark, 100, 3)
     model = language.fit(docs)

@@ -29,6 +29,13 @@ def test_held_out_accuracy_of_the_chain(spark):
     assert sum(a == (" idiot " in f" {r.text} ") for a, r in zip(insults, got)) >= 0.97 * 400
 
 
+def test_repeated_rows_teach_once(spark):
+    docs = _docs(spark, 200, 3)
+    labels = docs.select("doc_id", "toxic")
+    once, often = toxicity.fit(docs, labels), toxicity.fit(docs.union(docs), labels.union(labels))
+    assert all((once.links[name].bins == often.links[name].bins).all() for name in once.links)
+
+
 def test_odd_rows(spark):
     docs = _docs(spark, 200, 1)
     model = toxicity.fit(docs, docs.select("doc_id", "toxic"))

@@ -79,15 +79,15 @@ def train(features: np.ndarray, labels: list[str], landmarks: int = 300, ridge:
 
 
 def fit(docs: DataFrame, per_language: int = 800, seed: int = 11) -> Model | None:
-    """Learn from ``docs`` (doc_id, text, lang) with about ``per_language`` documents of each
-    language, chosen by a hash of text; the driver receives their n-gram bits only.
+    """Learn from ``docs`` (doc_id, text, lang) with about ``per_language`` distinct texts of
+    each language, chosen by a hash of text; the driver receives their n-gram bits only.
     Rows without a text or language teach nothing; without any there is no model."""
     known = docs.where("text is not null and lang is not null").select("text", F.col("lang").cast("string"))
-    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    counts = {r.lang: r.texts for r in known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()}
     if not counts:
         return None
     share = F.element_at(F.create_map(*[F.lit(x) for n, c in counts.items() for x in (n, per_language / c)]), F.col("lang"))
-    chosen = known.where(F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / float(1 << 53) < share)
+    chosen = known.where(F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / float(1 << 53) < share).distinct()
 
     def features(batch: pa.RecordBatch) -> pa.RecordBatch:
         bits = np.packbits(presence(batch.column("text")).reshape(batch.num_rows, -1), axis=1)

@@ -128,12 +128,16 @@ def train(rows: list[np.ndarray], labels: dict[str, np.ndarray], most: int = 150
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = 2000, seed: int = 5) -> Chain | None:
     """Learn from at most ``sample`` toxic and ``sample`` other documents of ``labels``
-    (doc_id, toxic), chosen by a hash of doc_id. The driver receives their feature bins.
+    (doc_id, toxic), chosen by a hash of doc_id. The driver receives their feature bins. An id
+    that several labels hold is toxic if one says so; of several texts the first in order counts.
     Without documents of both labels there is no model."""
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("doc_id is not null and toxic in (0, 1)")
+    known = (
+        labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
+    )
     order = F.xxhash64(F.lit(seed), "doc_id")
     picked = [known.where(F.col("label") == side).orderBy(order, "doc_id").limit(sample) for side in (0, 1)]
     chosen = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+    chosen = chosen.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     seeded = {name: words for name, words in CATEGORIES.items() if words}
 
     def features(batch: pa.RecordBatch) -> pa.RecordBatch:

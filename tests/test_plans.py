@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tillflow import jobs
 from tillflow.operators import gold, quality, silver
 from tillflow.plans import medallion, report
 from tillflow.schemas import DATASETS
@@ -60,9 +61,6 @@ def test_failed_build_publishes_nothing_and_rerun_is_stable(spark, small, scratc
     assert len(glob.glob(f"{scratch}/run-*/manifest/_SUCCESS")) == 2
 
 
-
-
-
 def test_report_reads_the_newest_complete_run(spark, small, scratch):
     prepare_session(spark)
     with pytest.raises(FileNotFoundError):
@@ -75,3 +73,12 @@ def test_report_reads_the_newest_complete_run(spark, small, scratch):
     assert report.stored_report(spark, scratch).collect() == early
     medallion.medallion_build(spark, raws, scratch)
     assert report.stored_report(spark, scratch).collect() != early
+
+
+def test_jobs_read_the_stored_silver_tables(spark, small, scratch):
+    medallion.medallion_build(spark, _raw_tables(spark, small, False), scratch)
+    for job in (jobs.daily_sales, jobs.inventory_latest, jobs.customer_sales_summary):
+        from_tables, from_raw = job(spark, scratch), job(spark, small)
+        assert sorted(map(str, from_tables.collect())) == sorted(map(str, from_raw.collect()))
+    plan = jobs.customer_sales_summary(spark, scratch)
+    assert all("/run-" in file for file in plan.inputFiles())

@@ -54,6 +54,16 @@ def test_pair_counts_under_a_hot_basket(sales, rows):
     assert got == want
 
 
+def test_a_wide_basket_is_paired_in_several_groups(spark):
+    wide = spark.range(600).selectExpr("'S-ALL' AS sale_id", "concat('P', id) AS product_id")
+    narrow = spark.createDataFrame([("S1", "P1"), ("S1", "P2"), ("S2", "P1")], "sale_id string, product_id string")
+    pairs = basket.basket_pairs(wide.union(narrow), part_products=50).groupBy("sale_id", "part").count().collect()
+    assert sum(r["count"] for r in pairs if r.sale_id == "S-ALL") == 600 * 599 // 2
+    assert sum(r.sale_id == "S-ALL" for r in pairs) == 12
+    assert max(r["count"] for r in pairs) < 100 * 600
+    assert [r["count"] for r in pairs if r.sale_id != "S-ALL"] == [1]
+
+
 def test_dedup_winner_for_hot_keys(spark, sales, rows):
     conformed = sales.select(*warehouse.conformed_columns(sales, "sales"), "batch_id")
     empty = spark.createDataFrame([], conformed.drop("batch_id").schema)

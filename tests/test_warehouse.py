@@ -108,6 +108,17 @@ def test_jdbc_round_trip_keeps_rows_and_plain_names(spark):
     assert jobs.LOCAL_JDBC_URL.startswith("jdbc:derby:memory:")
 
 
+def test_the_database_sums_exact_money(spark):
+    table = warehouse.conform(_rows(spark, LOADS), "sales", "decimal")
+    url = "jdbc:derby:memory:tillflow_totals;create=true"
+    warehouse.write_jdbc(table, url, "retail_data.sales")
+    stored = warehouse.read_jdbc(spark, url, "retail_data.sales")
+    assert str(stored.schema["sales_amount"].dataType) == "DecimalType(12,2)"
+    want = table.agg(F.count("*"), F.sum("sales_amount").cast("double")).first()
+    assert warehouse.jdbc_totals(spark, url, "retail_data.sales", "sales_amount").collect() == [want]
+    assert warehouse.jdbc_totals(spark, url, "retail_data.sales").first() == (want[0], None)
+
+
 def test_later_loads_keep_decimal_types(spark, scratch):
     loads = _rows(spark, LOADS)
     wh = warehouse.Warehouse(spark, f"{scratch}/wh")

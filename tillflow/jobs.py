@@ -3,7 +3,9 @@
 Each job takes a SparkSession and the folder holding the landed tables
 (``raw_sales``, ``raw_products``, ``raw_customers``, ``raw_inventory``,
 ``landed_files``, ``bucket_objects``, ``wh_sales``; see
-``tillflow.sources.tables``) and returns a DataFrame. Jobs whose purpose is to
+``tillflow.sources.tables``) and returns a DataFrame. Jobs that work on Silver
+tables alone also take the folder where ``medallion_build`` put its tables, and
+then read those instead of cleaning the landed rows again. Jobs whose purpose is to
 write a table write it under the session's shared checkpoint folder and
 return the table as stored.
 """
@@ -39,6 +41,10 @@ from tillflow.streaming import loads
 
 
 def _silver(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    """Silver ``dataset``: as stored by the newest build if ``folder`` holds one, else cleaned from the landed rows."""
+    run = medallion.find_run(spark, folder)
+    if run is not None:
+        return medallion.read_run(spark, run)[dataset]
     return silver.silver_from_raw(read_raw(spark, folder, dataset), dataset)
 
 
@@ -413,10 +419,10 @@ def conform_decimal(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.conform(_silver_plan(spark, folder, "sales"), "sales", "decimal")
 
 
-def sales_append_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def sales_append_dedup(spark: SparkSession, folder: str, profile: str = "float") -> DataFrame:
     """Every landed sales load appended to warehouse sales, one row per sale_id."""
     prepare_session(spark)
-    wh = warehouse.Warehouse(spark, run_folder(spark, "warehouse"))
+    wh = warehouse.Warehouse(spark, run_folder(spark, "warehouse"), profile)
     with wh.load() as load:
         result = load.append_dedup(
             "sales", sync.sales_loads(read_raw(spark, folder, "sales")),
@@ -604,28 +610,26 @@ def warehouse_jdbc_load(
     url: str = LOCAL_JDBC_URL,
     schema: str = "retail_data",
     properties: dict | None = None,
+    profile: str = "float",
 ) -> DataFrame:
-    """Send the four float-profile warehouse tables over JDBC and read them back.
+    """Send the four warehouse tables over JDBC, with the column types of ``profile``.
 
     products, customers and inventory are full-refreshed from Silver; sales is
     the append-dedup result over the existing warehouse sales. Tables keep
     their plain names inside ``schema``. Returns per table the row count and
-    money total (sales_amount for sales, unit_price for products) read back
-    from the destination.
+    money total (sales_amount for sales, unit_price for products) that the
+    destination itself computes.
     """
     prepare_session(spark)
-    tables = {d: warehouse.conform(_silver(spark, folder, d), d) for d in sync.FULL_REFRESH_TABLES}
-    tables["sales"] = sales_append_dedup(spark, folder)
+    tables = {d: warehouse.conform(_silver(spark, folder, d), d, profile) for d in sync.FULL_REFRESH_TABLES}
+    tables["sales"] = sales_append_dedup(spark, folder, profile)
     money = {"sales": "sales_amount", "products": "unit_price"}
     out = None
     for name, df in tables.items():
         target = f"{schema}.{name}"
         warehouse.write_jdbc(df, url, target, properties)
-        back = warehouse.read_jdbc(spark, url, target, properties)
-        total = F.sum(F.col(money[name]).cast("double")) if name in money else F.lit(None).cast("double")
-        part = back.agg(F.count(F.lit(1)).alias("row_count"), total.alias("amount_total")).select(
-            F.lit(name).alias("table_name"), "row_count", "amount_total"
-        )
+        totals = warehouse.jdbc_totals(spark, url, target, money.get(name), properties)
+        part = totals.select(F.lit(name).alias("table_name"), "*")
         out = part if out is None else out.unionByName(part)
     return publish(out, run_folder(spark, "jdbc_load"))
 

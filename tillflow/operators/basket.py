@@ -5,7 +5,9 @@ per basket after two prunings that cannot change any reported count: products
 in fewer baskets than the support threshold are dropped, then baskets left
 with fewer than two products. A basket's pairs are bounded by its distinct
 products (at most the catalogue), not by its number of lines, and the pair
-counts are combined map-side before the shuffle.
+counts are combined map-side before the shuffle. A wide basket is paired part by
+part: each part of its products meets all of them in a group of its own, so no
+task holds all pairs of one basket.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tillflow.settings import shared_root
 
+PART_PRODUCTS = 256  # products of a basket that are paired in one group
+
 
 def baskets(silver_sales: DataFrame) -> DataFrame:
     """Distinct (sale_id, product_id) memberships, written once to the checkpoint folder.
@@ -43,15 +47,22 @@ def pair_counts(b: DataFrame, min_transactions: int = 2) -> DataFrame:
         F.col("_n") >= min_transactions
     )
     kept = b.join(frequent.select("product_id"), "product_id", "left_semi")
-    sizes = kept.groupBy("sale_id").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2)
-    kept = kept.join(sizes.select("sale_id"), "sale_id", "left_semi")
-    left = kept.select("sale_id", F.col("product_id").alias("product_a"))
-    right = kept.select("sale_id", F.col("product_id").alias("product_b"))
-    pairs = left.join(right, "sale_id").where(F.col("product_a") < F.col("product_b"))
+    pairs = basket_pairs(kept)
     counts = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("transactions"))
     return counts.where(F.col("transactions") >= min_transactions)
 
 
+def basket_pairs(b: DataFrame, part_products: int = PART_PRODUCTS) -> DataFrame:
+    """Every pair of products of each basket (sale_id, part, product_a < product_b)."""
+    sizes = b.groupBy("sale_id").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2)
+    parts = F.ceil(F.col("_size") / part_products)
+    sized = b.join(sizes.select("sale_id", parts.alias("_parts")), "sale_id")
+    left = sized.select("sale_id", F.pmod(F.xxhash64("product_id"), "_parts").alias("part"), F.col("product_id").alias("product_a"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))
+    right = sized.select("sale_id", every.alias("part"), F.col("product_id").alias("product_b"))
+    return left.join(right, ["sale_id", "part"]).where(F.col("product_a") < F.col("product_b"))
+
+
 def association_rules(silver_sales: DataFrame, min_pair_count: int = 3) -> DataFrame:
     """One-to-one rules A -> B with support, confidence and lift, both directions."""
     b = baskets(silver_sales)

@@ -44,8 +44,8 @@ def heavy_hitter_products(silver_sales: DataFrame, share: float = 0.001) -> Data
     the same single pass a frequency sketch would make, and it gives exact
     counts; the reported ``approx_lines`` is therefore the true count.
     """
-    total = silver_sales.select(F.count(F.lit(1))).scalar()
     counts = silver_sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
+    total = counts.select(F.sum("approx_lines")).scalar()
     return counts.where(F.col("approx_lines") >= F.lit(share) * total)
 
 

@@ -237,6 +237,20 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
     return spark.read.jdbc(url, table, properties=properties or {})
 
 
+def jdbc_totals(spark: SparkSession, url: str, table: str, amount: str | None = None, properties: dict | None = None) -> DataFrame:
+    """row_count of a destination table and amount_total of its column ``amount``.
+
+    The database computes both, so one row comes back however large the table is.
+    """
+    dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    total = f", SUM({dialect.quoteIdentifier(amount)}) AS amount_total" if amount else ""
+    found = read_jdbc(spark, url, f"(SELECT COUNT(*) AS row_count{total} FROM {table}) totals", properties)
+    return found.select(
+        F.col("row_count").cast("long").alias("row_count"),
+        (F.col("amount_total") if amount else F.lit(None)).cast("double").alias("amount_total"),
+    )
+
+
 def render_rows(df: DataFrame, table: str) -> DataFrame:
     """Each row as a map from column name to text (instants ISO with 'T')."""
     parts = []

@@ -108,12 +108,18 @@ def medallion_build(spark: SparkSession, raw: Mapping[str, DataFrame], root: str
     return spark.read.parquet(f"{run}/manifest")
 
 
+def find_run(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete run under ``root``, if any; unfinished runs are passed over."""
+    runs = [f for f in child_folders(spark, root) if f.rsplit("/", 1)[-1].startswith("run-")]
+    return next((run for run in reversed(runs) if is_committed(spark, f"{run}/manifest")), None)
+
+
 def newest_run(spark: SparkSession, root: str) -> str:
-    """Folder of the newest complete run under ``root``; unfinished runs are passed over."""
-    for run in reversed(child_folders(spark, root)):
-        if is_committed(spark, f"{run}/manifest"):
-            return run
-    raise FileNotFoundError(f"no complete run under {root}")
+    """Folder of the newest complete run under ``root``."""
+    run = find_run(spark, root)
+    if run is None:
+        raise FileNotFoundError(f"no complete run under {root}")
+    return run
 
 
 def read_run(spark: SparkSession, run: str) -> dict[str, DataFrame]:

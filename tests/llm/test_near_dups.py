@@ -42,6 +42,18 @@ def test_similarity_is_the_ordered_overlap():
     assert len(text[3]) == len(text[4]) == 1 and text[3][0] != text[4][0] and not len(text[5])
 
 
+def _groups(texts):
+    """First text of each text's group, from all pairs."""
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    parent = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                a, b = sorted((parent[i], parent[j]))
+                parent = [a if p == b else p for p in parent]
+    return parent
+
+
 def test_groups_match_brute_force(spark):
     # Invented texts: originals, copies with few and with many changed words, and exact copies.
     rng = random.Random(2)
@@ -50,13 +62,7 @@ def test_groups_match_brute_force(spark):
         base = rng.choices(WORDS, k=rng.randint(80, 300))
         texts += [base, _changed(base, len(base) // 150, rng), _changed(base, len(base) // 8, rng), base]
     docs = spark.createDataFrame([(i, " ".join(t), 1) for i, t in enumerate(texts)], "doc_id long, text string, node int")
-    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
-    parent = list(range(len(texts)))
-    for i in range(len(texts)):
-        for j in range(i):
-            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
-                a, b = sorted((parent[i], parent[j]))
-                parent = [a if p == b else p for p in parent]
+    parent = _groups(texts)
     rows = near_dups.group(docs).collect()
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(parent))
     assert {r.doc_id for r in rows if r.kept} == set(parent)
@@ -64,6 +70,19 @@ def test_groups_match_brute_force(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(parent))
 
 
+def test_large_family_matches_brute_force(spark, monkeypatch):
+    # Invented texts: many edited copies of one base, some too far from the most connected one.
+    monkeypatch.setattr(near_dups, "BLOCK", 20)
+    rng = random.Random(3)
+    base = rng.choices(WORDS, k=60)
+    texts = []
+    for _ in range(100):
+        far = _changed(base, rng.randint(1, 3), rng)
+        texts += [far, _changed(far, 1, rng)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_dups.group(docs).collect()} == dict(enumerate(_groups(texts)))
+
+
 def test_odd_rows(spark):
     long = " ".join(WORDS)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "hi"), (4, "hi"), (4, "ho"), (None, long), (None, long), (9, long + " end"), (None, "hi")]

@@ -3,14 +3,17 @@
 Shingles of five words are labelled with their occurrence number, so that each is
 unique in its text. A sketch takes the few shingles with the smallest hashes and keeps
 them in text order: two texts share it if they share those shingles in one order.
-Texts that share a sketch are candidates. Each is aligned with the bucket's most
-connected text only, never all with all, and linked texts form groups.
+Texts that share a sketch are candidates. Each is first aligned with the bucket's most
+connected text, its leader, which joins most of a family at linear cost. Texts that this
+leaves outside the leader's group are then compared with all others of their buckets, in
+blocks. Linked texts form groups.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,8 @@ from tillflow.sources.sinks import publish
 
 SHINGLE = 5
 SKETCHES, PICKED = 32, 5
-BLOCK = 256  # texts aligned with one copy of their bucket's leader
+BLOCK = 256  # texts aligned with one copy of their bucket's leader, or compared with as many others
+BLOCK_SHINGLES = 500_000  # shingles of a block of texts that others are compared with
 _FACTORS = mix(np.arange(1, SKETCHES + 1)) | np.uint64(1)
 
 
@@ -88,27 +92,35 @@ def similarity(one: np.ndarray, other: np.ndarray, least: float) -> float:
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """node and sketches of every distinct text with words."""
+    """node, length (shingles) and sketches of every distinct text with words."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         labels, bounds = shingles(batch.column("text"))
         found = [sketch(labels[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
         offsets = np.cumsum([0] + [len(f) for f in found]).astype(np.int32)
         values = pa.array(np.concatenate(found) if found else np.zeros(0, np.int64))
-        return pa.RecordBatch.from_arrays([batch.column("node"), pa.ListArray.from_arrays(offsets, values)], ["node", "sketches"])
+        columns = [batch.column("node"), pa.array(np.diff(bounds), pa.int64()), pa.ListArray.from_arrays(offsets, values)]
+        return pa.RecordBatch.from_arrays(columns, ["node", "length", "sketches"])
 
     keyed = docs.select(text_key(docs).alias("node"), "text")
-    return map_texts(keyed, "text", run, "node long, sketches array<long>").dropDuplicates(["node"])
+    return map_texts(keyed, "text", run, "node long, length long, sketches array<long>").dropDuplicates(["node"])
 
 
-def _candidates(sketches: DataFrame, folder: str) -> DataFrame:
-    """Pairs leader, node: every text in a bucket of several with the one that shares most buckets."""
-    entries = sketches.select("node", F.explode("sketches").alias("bucket"))
+def _buckets(sketches: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Texts of every bucket of several (bucket, node, length), and its leader, which shares most buckets."""
+    entries = sketches.select("node", "length", F.explode("sketches").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     entries = publish(entries.join(shared, "bucket"), f"{folder}/entries")
     ties = entries.groupBy("node").agg(F.sum("size").alias("ties"))
     leaders = entries.join(ties, "node").groupBy("bucket").agg(F.max(F.struct("ties", "node"))["node"].alias("leader"))
-    return entries.join(leaders, "bucket").where("node <> leader").select("leader", "node").distinct()
+    return entries.drop("size"), publish(leaders, f"{folder}/leaders")
+
+
+def _with_texts(wanted: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame:
+    """``wanted`` with the text of each node, read from one of its documents."""
+    texts = docs.select("doc_id", text_key(docs).alias("key"), "text")
+    owned = wanted.join(owners.select("node", F.col("doc_id").alias("owner")), "node")
+    return owned.join(texts, (F.col("node") == F.col("key")) & F.col("owner").eqNullSafe(F.col("doc_id"))).select(*wanted.columns, "text")
 
 
 def _links(docs: DataFrame, owners: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
@@ -116,10 +128,8 @@ def _links(docs: DataFrame, owners: DataFrame, pairs: DataFrame, least: float) -
     members = pairs.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     asked = pairs.join(members, "leader").select("leader", F.pmod(F.xxhash64("node"), "blocks").alias("block"), "node")
     leading = members.select("leader", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("leader").alias("node"))
-    wanted = asked.union(leading).join(owners.select("node", F.col("doc_id").alias("owner")), "node")
-    texts = docs.select("doc_id", text_key(docs).alias("key"), "text")
     rows = (
-        wanted.join(texts, (F.col("node") == F.col("key")) & F.col("owner").eqNullSafe(F.col("doc_id")))
+        _with_texts(asked.union(leading), docs, owners)
         .select("leader", "block", (F.col("node") != F.col("leader")).alias("member"), "node", "text")
         .repartition("leader", "block")
         .sortWithinPartitions("leader", "block", "member")
@@ -142,6 +152,95 @@ def _links(docs: DataFrame, owners: DataFrame, pairs: DataFrame, least: float) -
     return rows.mapInArrow(align, "a long, b long")
 
 
+@dataclass
+class _Text:
+    node: int
+    component: int
+    apart: bool  # from the group of the bucket's leader
+    sketches: frozenset[int]
+    labels: np.ndarray
+
+
+class _Block:
+    """Texts of one bucket, by their shingles."""
+
+    def __init__(self, texts: list[_Text]) -> None:
+        self.texts = texts
+        self.lengths = np.array([len(t.labels) for t in texts])
+        labels = np.concatenate([t.labels for t in texts])
+        order = np.argsort(labels)
+        self.labels, self.owner = labels[order], np.repeat(np.arange(len(texts)), self.lengths)[order]
+
+    def links(self, text: _Text, bucket: int, least: float) -> Iterator[int]:
+        """One similar text of each other group. A pair is only tried in the first bucket that it shares."""
+        first, last = (np.searchsorted(self.labels, text.labels, side) for side in ("left", "right"))
+        counts = last - first
+        places = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        shared = np.bincount(self.owner[places], minlength=len(self.texts))
+        joined = {text.component}
+        for i in np.flatnonzero(shared / (self.lengths + len(text.labels) - shared) >= least):
+            other = self.texts[i]
+            if other.component in joined or (other.apart and other.node < text.node) or min(text.sketches & other.sketches) != bucket:
+                continue
+            if similarity(text.labels, other.labels, least) >= least:
+                joined.add(other.component)
+                yield other.node
+
+
+def _open_buckets(entries: DataFrame, leaders: DataFrame, linked: DataFrame, folder: str) -> DataFrame:
+    """Texts of the buckets that hold several groups, without their leaders: bucket, node,
+    component, apart (from the leader's group), and the number of blocks to compare.
+
+    Of buckets with the same texts only the first stays.
+    """
+    heads = leaders.join(linked.select(F.col("node").alias("leader"), F.col("component").alias("head")), "leader", "left")
+    component = F.coalesce("component", "node")
+    members = publish(
+        entries.join(linked, "node", "left").join(heads, "bucket").where("node <> leader")
+        .select("bucket", "node", "length", component.alias("component"), (component != F.coalesce("head", "leader")).alias("apart")),
+        f"{folder}/members",
+    )
+    several = members.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.bit_xor(F.xxhash64("node")).alias("texts"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("same_texts"),
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("length") / BLOCK_SHINGLES)).alias("stored_blocks"),
+        F.ceil(F.count_if("apart") / BLOCK).alias("query_blocks"),
+    ).where("low < high")
+    first = several.groupBy("texts", "same_texts").agg(F.min(F.struct("bucket", "stored_blocks", "query_blocks")).alias("first"))
+    return members.join(first.select("first.*"), "bucket")
+
+
+def _late_links(docs: DataFrame, owners: DataFrame, sketches: DataFrame, members: DataFrame, least: float) -> DataFrame:
+    """Links of the texts apart from their leader's group with all others of their buckets: a, b."""
+    hashed = F.xxhash64("node")
+    every = lambda column: F.explode(F.sequence(F.lit(0).cast("long"), F.col(column) - 1))
+    kept = ("node", "component", "apart")
+    stored = members.select("bucket", F.pmod(hashed, "stored_blocks").alias("stored_block"), every("query_blocks").alias("query_block"), F.lit(0).alias("query"), *kept)
+    queries = members.where("apart").select("bucket", every("stored_blocks").alias("stored_block"), F.pmod(hashed, "query_blocks").alias("query_block"), F.lit(1).alias("query"), *kept)
+    group = ("bucket", "stored_block", "query_block")
+    rows = _with_texts(stored.union(queries).join(sketches.select("node", "sketches"), "node"), docs, owners)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, texts, block = None, [], None
+        for batch in batches:
+            for piece in slices(batch, "text"):
+                labels, bounds = shingles(piece.column("text"))
+                columns = [piece.column(c).to_pylist() for c in (*group, "query", *kept, "sketches")]
+                found = []
+                for i, (*key, query, node, component, apart, own) in enumerate(zip(*columns)):
+                    text = _Text(node, component, apart, frozenset(own), labels[bounds[i] : bounds[i + 1]].copy())
+                    if key != current:
+                        current, texts, block = key, [], None
+                    if not query:
+                        texts.append(text)
+                    elif texts:
+                        block = block or _Block(texts)
+                        found += [(node, other) for other in block.links(text, key[0], least)]
+                yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return rows.repartition(*group).sortWithinPartitions(*group, "query").mapInArrow(compare, "a long, b long")
+
+
 def group(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One row for each distinct (doc_id, text) of ``docs``: doc_id, node (of its text),
     class_id (smallest doc_id of its group), kept (the one that stands for the group)
@@ -158,8 +257,13 @@ def group(docs: DataFrame, least: float = 0.8) -> DataFrame:
     )
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id"))["doc_id"]
     owners = rows.groupBy("node").agg(first.alias("doc_id"))
-    pairs = publish(_candidates(publish(_sketches(docs), f"{folder}/sketches"), folder), f"{folder}/pairs")
-    linked = components(publish(_links(docs, owners, pairs, least), f"{folder}/links"))
+    sketches = publish(_sketches(docs), f"{folder}/sketches")
+    entries, leaders = _buckets(sketches, folder)
+    pairs = publish(entries.join(leaders, "bucket").where("node <> leader").select("leader", "node").distinct(), f"{folder}/pairs")
+    linked = publish(components(publish(_links(docs, owners, pairs, least), f"{folder}/links")), f"{folder}/linked")
+    members = publish(_open_buckets(entries, leaders, linked, folder), f"{folder}/open")
+    late = publish(_late_links(docs, owners, sketches, members, least), f"{folder}/late")
+    linked = components(late.union(linked.select("node", "component")))
     classes = owners.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     keepers = classes.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "node")).alias("keeper")

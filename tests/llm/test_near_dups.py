@@ -83,6 +83,14 @@ def test_large_family_matches_brute_force(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in near_dups.group(docs).collect()} == dict(enumerate(_groups(texts)))
 
 
+def test_short_texts_match_those_with_a_word_less(spark):
+    # Invented texts of 9 and 10 words, each also without its first and its last word.
+    rng = random.Random(5)
+    texts = [t for n in [9, 10] * 40 for w in [rng.sample(WORDS, n)] for t in (w, w[1:], w[:-1])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_dups.group(docs).collect()} == {i: i - i % 3 for i in range(len(texts))}
+
+
 def test_odd_rows(spark):
     long = " ".join(WORDS)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "hi"), (4, "hi"), (4, "ho"), (None, long), (None, long), (9, long + " end"), (None, "hi")]

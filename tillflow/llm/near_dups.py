@@ -55,18 +55,31 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(grams[at] + occurrence), np.searchsorted(owner, np.arange(len(texts) + 1))
 
 
+def _combine(picked: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """One number for each row of shingles in their order."""
+    total = start
+    for column in picked.T:
+        total = mix(total + column)
+    return total
+
+
 def sketch(labels: np.ndarray) -> np.ndarray:
-    """The Order MinHash sketches of one text's labelled shingles."""
+    """The Order MinHash sketches of one text's labelled shingles.
+
+    Texts of few shingles also have a sketch of all shingles but one, for each of them: a
+    text without its first or last word is similar, but may pick no shingles in common.
+    """
     if not len(labels):
         return np.zeros(0, np.int64)
     if len(labels) <= PICKED:
         chosen = np.broadcast_to(np.arange(len(labels)), (SKETCHES, len(labels)))
     else:
         chosen = np.sort(np.argpartition(labels * _FACTORS[:, None], PICKED - 1, axis=1)[:, :PICKED], axis=1)
-    total = np.arange(SKETCHES, dtype=np.uint64)
-    for column in labels[chosen].T:
-        total = mix(total + column)
-    return total.view(np.int64)
+    found = _combine(labels[chosen], np.arange(SKETCHES, dtype=np.uint64))
+    if PICKED <= len(labels) <= PICKED + 1:
+        shorter = np.array([np.delete(labels, i) for i in range(len(labels))])
+        found = np.unique(np.append(found, _combine(shorter, np.zeros(len(labels), np.uint64))))
+    return found.view(np.int64)
 
 
 def similarity(one: np.ndarray, other: np.ndarray, least: float) -> float:

@@ -38,6 +38,19 @@ def test_network_finds_held_out_secrets_and_leaves_plain_tokens(spark):
     assert flagged[labels].mean() >= 0.98 and flagged[~labels].mean() <= 0.02
 
 
+def test_secrets_without_digits_and_late_in_a_path(spark):
+    rng = random.Random(4)
+    key = lambda: "".join(rng.choice("QWXZKJVqwxzkjv") for _ in range(24))
+    plain = ["internationally", "well-documented", "//chat.invented.example/services/general/meetings", "responsibilities", "and/or/otherwise"]
+    rows = [(i, f'some {plain[i % 5]} words token = "{key()}" end' if i % 2 else f"some {plain[i % 5]} and calm talk") for i in range(600)]
+    network = secret_scan.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    path = "//chat.invented.example/services/general/meetings/"
+    texts = [f"see {key()} there", f"see {path}{key()} there", f"see {path}{key()}/{path} there", f"see {path} there", "see internationally there"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in secret_scan.scan(docs, network).collect()}
+    assert found == {i: [text.split()[1]] if i < 3 else [] for i, text in enumerate(texts)}
+
+
 def test_odd_rows_and_redaction(spark):
     rows = [(1, None, 5), (2, "", 5), (None, f"my {KEY}, ok", None), (4, f"my {KEY}, ok", 6), (4, f"my {KEY}, ok", 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int")

@@ -31,6 +31,14 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     _check(spark, vectors, frame)
 
 
+def test_wide_vectors_of_few_directions_keep_all_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_dups, "LIST_SIZE", 60)
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(1200, 6)) @ rng.normal(size=(6, 384))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    _check(spark, vectors, frame)
+
+
 def test_odd_vectors(spark):
     rows = [
         (1, None), (2, []), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [1.0, float("nan")]), (6, [1.0, float("inf")]),

@@ -1,8 +1,9 @@
 """Find credentials in texts: known forms by pattern, others by a character network.
 
 Patterns find assignments to names such as ``token``, cloud access keys and long hex
-strings. Every other long token with a digit is a candidate that a small
-convolutional network judges by its characters and the text around it. The network
+strings. Every other long token is a candidate that a small convolutional network
+judges by its characters and the text around it, in overlapping windows: the highest
+score counts, so a secret is found anywhere in a long path or joined token. The network
 learns from the labelled findings of the corpus: pattern matches against tokens that
 match none. Its logits are calibrated on held-out findings, and the threshold is the
 highest that still finds the wished share of them.
@@ -28,9 +29,11 @@ ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "other")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
+SHORTEST = 12
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_.=-]{{{SHORTEST},}}")
 
 BEFORE, INSIDE, AFTER = 16, 40, 8
+STEP = INSIDE // 2  # between windows of a long candidate
 WIDTH = BEFORE + INSIDE + AFTER
 SYMBOLS = " \n\"'=:+/_.-@()[]{}<>,;!?#$%&*|"
 SPAN = "struct<kind:string,start:long,end:long>"
@@ -65,8 +68,14 @@ def find_known(text: str) -> list[tuple[int, int, str]]:
 
 
 def find_candidates(text: str) -> list[tuple[int, int]]:
-    """Spans of long tokens that hold a digit."""
-    return [m.span() for m in CANDIDATE.finditer(text) if any(c.isdigit() for c in m[0])]
+    """Spans of long tokens."""
+    return [m.span() for m in CANDIDATE.finditer(text)]
+
+
+def windows(start: int, end: int) -> list[tuple[int, int]]:
+    """Overlapping parts of a span that the network can see whole; the last ends with the span."""
+    last = max(start, end - INSIDE)
+    return [(at, min(end, at + INSIDE)) for at in (*range(start, last, STEP), last)]
 
 
 def encode(text: str, start: int, end: int) -> np.ndarray:
@@ -155,16 +164,20 @@ class Network:
 
 
 def labelled_findings(docs: DataFrame) -> DataFrame:
-    """Encoded findings of ``docs`` with label 1 for known forms and 0 for other candidates."""
+    """Encoded windows of the candidates in ``docs``: label 1 for those that show a known
+    form, 0 for those without any part of one. Windows with a small part are left out."""
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         codes, labels = [], []
         for text in batch.column("text").to_pylist():
             known = find_known(text or "")
             for start, end in find_candidates(text or ""):
-                hit = any(s < end and start < e for s, e, _ in known)
-                codes.append(encode(text, start, end).astype(np.uint8).tobytes())
-                labels.append(int(hit))
+                near = [(s, e) for s, e, _ in known if s < end and start < e]
+                for first, last in windows(start, end):
+                    shown = max((min(e, last) - max(s, first) for s, e in near), default=0)
+                    if shown <= 0 or shown >= SHORTEST:
+                        codes.append(encode(text, first, last).astype(np.uint8).tobytes())
+                        labels.append(int(shown > 0))
         return pa.RecordBatch.from_arrays([pa.array(codes, pa.binary()), pa.array(labels, pa.int32())], ["codes", "label"])
 
     return map_texts(docs.select("text"), "text", find, "codes binary, label int")
@@ -174,8 +187,9 @@ def fit(docs: DataFrame, sample: int = 3000, recall: float = 0.99, seed: int = 3
     """Train the network on at most ``sample`` findings of either label, chosen by a hash of the finding.
 
     Every second training row loses the text around its token, so that the token's own
-    characters must suffice. A quarter of the sample calibrates. Without findings of
-    both labels the threshold stays at 1 and no span is added.
+    characters must suffice. A quarter of the sample calibrates, all without that text: the
+    network is only asked about tokens that no name such as ``token`` announces. Without
+    findings of both labels the threshold stays at 1 and no span is added.
     """
     found = publish(labelled_findings(docs).distinct(), run_folder(docs.sparkSession, "findings"))
     order = F.xxhash64(F.lit(seed), "codes")
@@ -186,10 +200,12 @@ def fit(docs: DataFrame, sample: int = 3000, recall: float = 0.99, seed: int = 3
     codes = np.array([np.frombuffer(r.codes, np.uint8) for r in rows], np.int64)
     labels = np.array([r.label for r in rows], float)
     held = np.arange(len(rows)) % 4 == 0
-    bare = codes[~held].copy()
-    bare[::2, :BEFORE] = bare[::2, BEFORE + INSIDE :] = 0
-    network.train(bare, labels[~held], epochs=1 + 100_000 // len(rows), seed=seed)
-    network.calibrate(codes[held], labels[held], recall)
+    bare = codes.copy()
+    bare[:, :BEFORE] = bare[:, BEFORE + INSIDE :] = 0
+    mixed = codes[~held].copy()
+    mixed[::2] = bare[~held][::2]
+    network.train(mixed, labels[~held], epochs=1 + 100_000 // len(rows), seed=seed)
+    network.calibrate(bare[held], labels[held], recall)
     return network
 
 
@@ -203,7 +219,9 @@ def _scan_texts(texts: list[str], network: Network) -> list[list[tuple[int, int,
         if not any(s < end and start < e for s, e, _ in spans[i])
     ]
     if asked:
-        scores = network.score(np.array([encode(texts[i], start, end) for i, start, end in asked]))
+        parts = [windows(start, end) for _, start, end in asked]
+        every = network.score(np.array([encode(texts[i], *part) for (i, _, _), mine in zip(asked, parts) for part in mine]))
+        scores = np.maximum.reduceat(every, np.cumsum([0] + [len(mine) for mine in parts[:-1]]))
         for (i, start, end), score in zip(asked, scores):
             if score >= network.threshold and network.threshold < 1:
                 spans[i].append((start, end, "other"))

@@ -6,10 +6,9 @@ border with its own list is near enough for a neighbour to lie behind it. There,
 lookups give the distance to each coded vector, which its known coding error turns into a
 lower bound; what the bound can't rule out is compared exactly.
 
-Two neighbours may differ by the whole allowed distance, but hardly ever all of it points
-straight at one border. Its part in a given direction is about that distance divided by
-the root of the number of dimensions; ``SPREAD`` times that is looked at. Tests hold the
-links against all pairs.
+Two neighbours may differ by the whole allowed distance in any direction, also straight
+across a border: embeddings often vary in few directions only. So every list whose border
+is within that distance is looked into, and no link is lost.
 
 Codebooks are fitted on a bounded sample; every vector is indexed and asked for.
 """
@@ -31,7 +30,6 @@ from tillflow.sources.sinks import publish
 PARTS, CODES = 8, 64  # groups of dimensions, and codes for each
 LIST_SIZE = 250  # vectors of a list, on average, while the sample has enough for every list
 LEAST_SAMPLE = 40  # sampled vectors for each list
-SPREAD = 4
 STORED_BLOCK, QUERY_BLOCK = 2048, 50_000
 ROUNDING = 1e-6
 
@@ -75,8 +73,7 @@ class Index:
         codes = np.stack([_squares(part, book).argmin(1) for part, book in zip(rest, self.books)], 1)
         error = np.sqrt(sum(((part - book[code]) ** 2).sum(1) for part, book, code in zip(rest, self.books, codes.T)))
         apart = np.sqrt(_squares(self.lists, self.lists))[own]
-        border = self.reach * min(1, SPREAD / np.sqrt(units.shape[1]))
-        near = squares - squares[np.arange(len(own)), own][:, None] <= 2 * apart * border + ROUNDING
+        near = squares - squares[np.arange(len(own)), own][:, None] <= 2 * apart * self.reach + ROUNDING
         return own, codes.astype(np.uint8), error, near
 
     def candidates(self, queries: np.ndarray, of_list: int, codes: np.ndarray, errors: np.ndarray) -> np.ndarray:

@@ -8,7 +8,9 @@ lower bound; what the bound can't rule out is compared exactly.
 
 Two neighbours may differ by the whole allowed distance in any direction, also straight
 across a border: embeddings often vary in few directions only. So every list whose border
-is within that distance is looked into, and no link is lost.
+is within that distance is looked into, and no link is lost. Where vectors spread evenly
+these are most lists, so several lists lie on one shelf, and a query is sent once to each
+shelf instead of once to each list.
 
 Codebooks are fitted on a bounded sample; every vector is indexed and asked for.
 """
@@ -30,7 +32,8 @@ from tillflow.sources.sinks import publish
 PARTS, CODES = 8, 64  # groups of dimensions, and codes for each
 LIST_SIZE = 250  # vectors of a list, on average, while the sample has enough for every list
 LEAST_SAMPLE = 40  # sampled vectors for each list
-STORED_BLOCK, QUERY_BLOCK = 2048, 50_000
+STORED_BLOCK, QUERY_BLOCK = 8192, 8192  # most vectors of a shelf, and queries that meet it in one task, on average
+LEAST_BLOCKS = 8  # shelves, and blocks of queries, that also few vectors are dealt to
 ROUNDING = 1e-6
 
 
@@ -79,10 +82,27 @@ class Index:
     def candidates(self, queries: np.ndarray, of_list: int, codes: np.ndarray, errors: np.ndarray) -> np.ndarray:
         """Which coded vectors of a list each query can't rule out."""
         parts = np.split(queries - self.lists[of_list], PARTS, axis=1)
-        total = np.zeros((len(queries), len(codes)), np.float32)
+        total = np.zeros((len(codes), len(queries)), np.float32)
         for part, book, code in zip(parts, self.books, codes.T):
-            total += _squares(part, book).astype(np.float32)[:, code]
-        return total <= ((self.reach + errors) ** 2 + 1e-4).astype(np.float32)
+            total += _squares(book, part).astype(np.float32)[code]
+        return (total <= ((self.reach + errors) ** 2 + 1e-4).astype(np.float32)[:, None]).T
+
+
+def shelves(sizes: np.ndarray, most: int) -> np.ndarray:
+    """Which shelves (columns) hold each list (rows), for lists of these sizes. Small lists
+    share a shelf of at most ``most`` vectors; a larger list has several of its own."""
+    held: list[tuple[int, int]] = []
+    shelf, room = -1, 0
+    for size in sizes.tolist():
+        if size > room:
+            parts = -(-size // most)
+            held.append((shelf + 1, shelf + parts + 1))
+            shelf, room = shelf + parts, most - size if parts == 1 else 0
+        else:
+            held.append((max(shelf, 0), max(shelf, 0) + 1))
+            room -= size
+    numbers = np.arange(max(shelf, 0) + 1)
+    return np.array([(first <= numbers) & (numbers < end) for first, end in held])
 
 
 def _units(rows: list[bytes], width: int) -> np.ndarray:
@@ -90,6 +110,12 @@ def _units(rows: list[bytes], width: int) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1)[:, None]
 
 
+def _unpacked(near: pa.Array, n_lists: int) -> np.ndarray:
+    """Which lists (columns) each row's neighbours can be in, from one bit for each list."""
+    bits = np.frombuffer(b"".join(near.to_pylist()), np.uint8).reshape(len(near), -1)
+    return np.unpackbits(bits, axis=1, count=n_lists).astype(bool)
+
+
 def _distinct(vectors: DataFrame) -> tuple[DataFrame, int]:
     """Usable vectors once each (node, vector as binary doubles, copies), and their width."""
     usable = vectors.where("node is not null").groupBy("node").agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
@@ -123,34 +149,36 @@ def _compare(index: Index, width: int, least: float):
         yield from zip(others.tolist(), twos.tolist())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, stored = None, None
+        group, stored = None, {}
         for batch in batches:
-            keys = np.stack([batch.column(c).to_numpy() for c in ("list", "stored_block", "query_block", "query")], 1)
+            keys = np.stack([batch.column(c).to_numpy() for c in ("shelf", "query_block", "query", "list")], 1)
             cuts = np.flatnonzero(np.any(np.diff(keys, axis=0) != 0, axis=1)) + 1
-            out: list[tuple[int, int, int | None]] = []
+            out: list[tuple[int, int, int]] = []
             for start, end in zip([0, *cuts], [*cuts, len(keys)]):
                 part = batch.slice(start, end - start)
                 nodes, units = part.column("node").to_numpy(), _units(part.column("vector").to_pylist(), width)
-                if keys[start][3] == 0:
+                *key, query, of_list = keys[start].tolist()
+                if group != key:
+                    group, stored = key, {}
+                if not query:
                     codes = np.frombuffer(b"".join(part.column("codes").to_pylist()), np.uint8).reshape(-1, PARTS)
                     found = [nodes, units, part.column("copies").to_numpy(), codes, part.column("error").to_numpy()]
-                    same = group == tuple(keys[start][:3]) and stored is not None
-                    stored = [np.concatenate(x) for x in zip(stored, found)] if same else found
-                    group = tuple(keys[start][:3])
+                    stored[of_list] = [np.concatenate(x) for x in zip(stored[of_list], found)] if of_list in stored else found
                     continue
-                if group != tuple(keys[start][:3]):
-                    continue  # a list without vectors
-                for at in range(0, len(nodes), 256):
-                    asked, own = units[at : at + 256], nodes[at : at + 256]
-                    maybe = index.candidates(asked, int(keys[start][0]), stored[3], stored[4]) & (own[:, None] != stored[0])
-                    rows, columns = np.nonzero(maybe)
-                    linked = np.zeros(maybe.shape, bool)
-                    for k in range(0, len(rows), 50_000):
-                        r, c = rows[k : k + 50_000], columns[k : k + 50_000]
-                        linked[r, c] = np.einsum("ij,ij->i", asked[r], stored[1][c]) >= least
-                    counts = linked @ stored[2]
-                    out += [(int(n), int(n), int(c)) for n, c in zip(own, counts) if c]
-                    out += [(a, b, 0) for a, b in joined(own, stored[0], linked) if a != b]
+                near = _unpacked(part.column("near"), len(index.lists))
+                for of_list, (others, vectors, copies, codes, errors) in stored.items():
+                    asking = np.flatnonzero(near[:, of_list])
+                    for at in range(0, len(asking), 512):
+                        asked, own = units[asking[at : at + 512]], nodes[asking[at : at + 512]]
+                        maybe = index.candidates(asked, of_list, codes, errors) & (own[:, None] != others)
+                        rows, columns = np.nonzero(maybe)
+                        linked = np.zeros(maybe.shape, bool)
+                        for k in range(0, len(rows), 50_000):
+                            r, c = rows[k : k + 50_000], columns[k : k + 50_000]
+                            linked[r, c] = np.einsum("ij,ij->i", asked[r], vectors[c]) >= least
+                        if linked.any():
+                            out += [(int(n), int(n), int(c)) for n, c in zip(own, linked @ copies) if c]
+                            out += [(a, b, 0) for a, b in joined(own, others, linked) if a != b]
             yield pa.RecordBatch.from_arrays([pa.array([o[k] for o in out], pa.int64()) for k in range(3)], ["a", "b", "links"])
 
     return run
@@ -187,30 +215,39 @@ def link(vectors: DataFrame, least: float = 0.9, sample: int = 20_000) -> DataFr
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 own, codes, error, near = index.encode(_units(part.column("vector").to_pylist(), width))
-                probes = pa.array([np.flatnonzero(n) for n in near], pa.list_(pa.int32()))
-                columns = [*part.columns, pa.array(own, pa.int32()), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(error), probes]
-                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "list", "codes", "error", "probes"])
+                bits = pa.array([n.tobytes() for n in np.packbits(near, axis=1)], pa.binary())
+                columns = [*part.columns, pa.array(own, pa.int32()), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(error), bits]
+                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "list", "codes", "error", "near"])
 
-    schema = "node long, vector binary, copies long, list int, codes binary, error double, probes array<int>"
+    schema = "node long, vector binary, copies long, list int, codes binary, error double, near binary"
     placed = publish(distinct.mapInArrow(place, schema), f"{folder}/index")
-    asked = placed.select("node", "vector", F.explode("probes").alias("list"))
-    blocks = lambda size: F.ceil(F.count("*") / size)
-    every = lambda column: F.explode(F.sequence(F.lit(0).cast("long"), F.col(column) - 1))
-    sizes = placed.groupBy("list").agg(blocks(STORED_BLOCK).alias("stored_blocks")).join(
-        asked.groupBy("list").agg(blocks(QUERY_BLOCK).alias("query_blocks")), "list"
-    )
-    hashed = F.xxhash64("node")
-    own = placed.join(sizes, "list").select(
-        "list", F.pmod(hashed, "stored_blocks").alias("stored_block"), every("query_blocks").alias("query_block"),
-        F.lit(0).alias("query"), "node", "vector", "copies", "codes", "error",
+    sizes = np.zeros(len(index.lists), np.int64)
+    for of_list, size in placed.groupBy("list").count().collect():
+        sizes[of_list] = size
+    holds = shelves(sizes, min(STORED_BLOCK, -(-count // LEAST_BLOCKS)))
+    first, parts_of = holds.argmax(1), holds.sum(1)
+
+    def shelve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            of_list = batch.column("list").to_numpy()
+            shelf = first[of_list] + batch.column("node").to_numpy() % parts_of[of_list]
+            reached = _unpacked(batch.column("near"), len(holds)).astype(np.float32) @ holds.astype(np.float32) > 0
+            columns = [pa.array(shelf, pa.int32()), pa.array([np.flatnonzero(r) for r in reached], pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "shelf", "reached"])
+
+    shelved = placed.mapInArrow(shelve, f"{schema}, shelf int, reached array<int>")
+    query_blocks = max(LEAST_BLOCKS, -(-count // QUERY_BLOCK))
+    own = shelved.select(
+        "shelf", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"), F.lit(0).alias("query"), "list",
+        "node", "vector", "copies", "codes", "error", F.lit(None).cast("binary").alias("near"),
     )
-    queries = asked.join(sizes, "list").select(
-        "list", every("stored_blocks").alias("stored_block"), F.pmod(hashed, "query_blocks").alias("query_block"),
-        F.lit(1).alias("query"), "node", "vector", F.lit(0).cast("long").alias("copies"), F.lit(None).cast("binary").alias("codes"), F.lit(0.0).alias("error"),
+    queries = shelved.select(
+        F.explode("reached").alias("shelf"), F.pmod(F.xxhash64("node"), F.lit(query_blocks)).cast("int").alias("query_block"), F.lit(1).alias("query"), F.lit(-1).alias("list"),
+        "node", "vector", F.lit(0).cast("long").alias("copies"), F.lit(None).cast("binary").alias("codes"), F.lit(0.0).alias("error"), "near",
     )
-    group = ("list", "stored_block", "query_block")
+    group = ("shelf", "query_block")
     compared = publish(
-        own.union(queries).repartition(*group).sortWithinPartitions(*group, "query").mapInArrow(_compare(index, width, least), "a long, b long, links long"),
+        own.union(queries).repartition(*group).sortWithinPartitions(*group, "query", "list").mapInArrow(_compare(index, width, least), "a long, b long, links long"),
         f"{folder}/compared",
     )
     links = compared.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

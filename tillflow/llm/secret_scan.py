@@ -5,8 +5,8 @@ strings. Every other long token is a candidate that a small convolutional networ
 judges by its characters and the text around it, in overlapping windows: the highest
 score counts, so a secret is found anywhere in a long path or joined token. The network
 learns from the labelled findings of the corpus: pattern matches against tokens that
-match none. Its logits are calibrated on held-out findings, and the threshold is the
-highest that still finds the wished share of them.
+match none. Its logits are calibrated on held-out findings, and the threshold still finds
+the wished share of them.
 """
 
 from __future__ import annotations
@@ -153,14 +153,18 @@ class Network:
                 self.out_bias -= 0.05 * error.sum()
 
     def calibrate(self, rows: np.ndarray, labels: np.ndarray, recall: float) -> None:
-        """Fit slope and shift of the logits, then the highest threshold with ``recall``."""
+        """Fit slope and shift of the logits, then the threshold: halfway from the highest one
+        with ``recall`` down to the next plain token."""
         logits = self._forward(rows)[4]
         for _ in range(300):
             error = 1 / (1 + np.exp(-np.clip(self.slope * logits + self.shift, -30, 30))) - labels
             self.slope = max(1e-3, self.slope - 0.1 * float((error * logits).mean()))
             self.shift -= 0.1 * float(error.mean())
-        secrets = np.sort(self.score(rows[labels > 0]))
-        self.threshold = float(secrets[int((1 - recall) * len(secrets))]) if len(secrets) else 1.0
+        secrets = np.sort(logits[labels > 0])
+        if len(secrets):
+            edge = secrets[int((1 - recall) * len(secrets))]
+            middle = (edge + max(logits[(labels == 0) & (logits < edge)], default=edge)) / 2
+            self.threshold = float(1 / (1 + np.exp(-np.clip(self.slope * middle + self.shift, -30, 30))))
 
 
 def labelled_findings(docs: DataFrame) -> DataFrame:
@@ -183,13 +187,24 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
     return map_texts(docs.select("text"), "text", find, "codes binary, label int")
 
 
+def _among_plain(secrets: np.ndarray, plain: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Encoded secrets in the text around some plain token each; half of them joined to its first characters."""
+    rows = plain[rng.integers(len(plain), size=len(secrets))]
+    for row, secret in zip(rows[:, BEFORE : BEFORE + INSIDE], secrets[:, BEFORE : BEFORE + INSIDE]):
+        lead = row[row > 0][: rng.integers(INSIDE - SHORTEST + 1) * rng.integers(2)]
+        joined = np.append(lead, secret[secret > 0])[:INSIDE]
+        row[:] = np.pad(joined, (0, INSIDE - len(joined)))
+    return rows
+
+
 def fit(docs: DataFrame, sample: int = 3000, recall: float = 0.99, seed: int = 3) -> Network:
     """Train the network on at most ``sample`` findings of either label, chosen by a hash of the finding.
 
-    Every second training row loses the text around its token, so that the token's own
-    characters must suffice. A quarter of the sample calibrates, all without that text: the
-    network is only asked about tokens that no name such as ``token`` announces. Without
-    findings of both labels the threshold stays at 1 and no span is added.
+    Known forms often follow a name such as ``token``, but the network is only asked about
+    tokens that none announces. So every second secret it learns from is put in the place of
+    some plain token or joined to it, and its own characters must suffice. A quarter of the sample
+    calibrates, with all secrets placed like this. Without findings of both labels the
+    threshold stays at 1 and no span is added.
     """
     found = publish(labelled_findings(docs).distinct(), run_folder(docs.sparkSession, "findings"))
     order = F.xxhash64(F.lit(seed), "codes")
@@ -200,12 +215,12 @@ def fit(docs: DataFrame, sample: int = 3000, recall: float = 0.99, seed: int = 3
     codes = np.array([np.frombuffer(r.codes, np.uint8) for r in rows], np.int64)
     labels = np.array([r.label for r in rows], float)
     held = np.arange(len(rows)) % 4 == 0
-    bare = codes.copy()
-    bare[:, :BEFORE] = bare[:, BEFORE + INSIDE :] = 0
+    moved = codes.copy()
+    moved[labels > 0] = _among_plain(codes[labels > 0], codes[labels == 0], np.random.default_rng(seed))
     mixed = codes[~held].copy()
-    mixed[::2] = bare[~held][::2]
+    mixed[::2] = moved[~held][::2]
     network.train(mixed, labels[~held], epochs=1 + 100_000 // len(rows), seed=seed)
-    network.calibrate(bare[held], labels[held], recall)
+    network.calibrate(moved[held], labels[held], recall)
     return network
 
 

@@ -3,6 +3,7 @@ import os
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillflow.llm import packing
@@ -40,6 +41,20 @@ def test_pieces_join_to_the_document(spark):
         assert {r.doc_tokens for r in mine} == {len(ids)} and {r.offset for r in mine} == {0}
 
 
+def test_sequences_of_one_length_lie_together(spark):
+    # Invented texts of many lengths; most sequences have the longest.
+    docs = spark.createDataFrame([(i, "one two " * (i % 150)) for i in range(600)], "doc_id long, text string")
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        got = packing.pack(docs, FOLDER, longest=64).select("length", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert [r.length for r in got] == sorted(r.length for r in got)
+    assert len({r.part for r in got if r.length == 64}) > 1
+
+
 def test_very_long_white_space():
     for text in (" " * 1_200_000 + "a", "x" + "\n" * 1_000_001 + "y"):
         assert packing.encode_text(text, FOLDER).tolist() == _TOKENIZER.encode(text, add_special_tokens=False).ids

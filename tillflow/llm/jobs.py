@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import chat, language, mixing, near_dups, packing, quality_rules, repeats, secret_scan, toxicity, vector_dups
+from tillflow.llm import (
+    chat,
+    filter_audit,
+    language,
+    mixing,
+    near_dups,
+    packing,
+    prefix_bpe,
+    quality_rules,
+    repeats,
+    secret_scan,
+    toxicity,
+    vector_dups,
+    whitening,
+)
 from tillflow.llm.words import text_key
 
 
@@ -88,3 +102,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def vector_links(spark: SparkSession, folder: str) -> DataFrame:
     """How many near-duplicates every embedding has, and the group that they form."""
     return vector_dups.link(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes at every step of every order, for each language."""
+    return filter_audit.audit(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight main components, each scaled to unit variance."""
+    return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, with hashes of its ids and of the text decoded from them."""
+    tokenizer = f"{os.environ['TOKENIZER_DIR']}/{packing.FULL_FILE}"
+    decoded = prefix_bpe.decode(prefix_bpe.encode(_documents(spark, folder), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )

@@ -66,6 +66,14 @@ def test_unparseable_value_fails_even_in_a_dropped_row(spark):
         silver.clean_sales(df).collect()
 
 
+@pytest.mark.parametrize("text", ["12:30", "T12:30:00", " 9:05Z"])
+def test_time_without_a_day_fails(spark, text):
+    prepare_session(spark)
+    rows = spark.createDataFrame([(text,)], "t string").select(to_instant(F.col("t")))
+    with pytest.raises(Exception, match="no day in"):
+        rows.collect()
+
+
 def test_products_title_case_and_strip(spark):
     prepare_session(spark)
     rows = [

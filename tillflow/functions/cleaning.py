@@ -34,6 +34,9 @@ NULL_TOKENS = (
     "null",
 )
 
+# The start of a time of day that no date precedes.
+TIME_ALONE = r"^\s*T?\d{1,2}:"
+
 # Characters Python's str.strip() removes: ASCII tab to carriage return, the
 # four information separators, space, next line, no-break space, ogham space,
 # the en quad to hair space block, line and paragraph separators, narrow
@@ -72,9 +75,11 @@ def to_instant(c: Column) -> Column:
     """ISO-8601 text to a UTC instant; zone-less text is read as UTC.
 
     Relies on the session time zone being UTC (see ``prepare_session``). Text
-    that is not a timestamp fails the job instead of turning into null.
+    that is not a timestamp fails the job instead of turning into null. So does
+    a time without a day, which a plain cast would place on the day of the run.
     """
-    return c.cast("timestamp")
+    dayless = F.concat(F.lit("no day in "), c)
+    return F.when(c.rlike(TIME_ALONE), dayless).otherwise(c).cast("timestamp")
 
 
 def to_whole(c: Column) -> Column:

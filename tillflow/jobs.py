@@ -23,8 +23,10 @@ from tillflow.operators import (
     basket,
     entities,
     gold,
+    identities,
     quality,
     retention,
+    revisions,
     segments,
     silver,
     sketches,
@@ -124,6 +126,11 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return entities.customer_history(_silver_plan(spark, folder, "customers"))
 
 
+def customer_identity_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind every customer identifier and what that person bought."""
+    return identities.merged_identities(_silver_plan(spark, folder, "customers"), _silver(spark, folder, "sales"))
+
+
 def inventory_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Latest stock position per branch and product with reorder health."""
     return entities.inventory_latest(_silver_plan(spark, folder, "inventory"))
@@ -249,6 +256,12 @@ def stratified_audit_sample(spark: SparkSession, folder: str, seed: int = 7) ->
     return sketches.stratified_sample(_silver_plan(spark, folder, "sales"), seed)
 
 
+def daily_sales_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """What every landing batch changed in daily sales, branch by branch and day by day."""
+    prepare_session(spark)
+    return revisions.daily_sales_revisions(read_raw(spark, folder, "sales"))
+
+
 # ---------------------------------------------------------------------------
 # Quality and audits
 

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tillflow.functions import strip, title_case
+from tillflow.functions import strip, title_case, to_instant
 from tillflow.operators import gold, silver
 from tillflow.settings import prepare_session
 

@@ -51,7 +51,9 @@ def test_sequences_of_one_length_lie_together(spark):
         got = packing.pack(docs, FOLDER, longest=64).select("length", F.spark_partition_id().alias("part")).collect()
     finally:
         spark.conf.set(name, before)
-    assert [r.length for r in got] == sorted(r.length for r in got)
+    for part in {r.part for r in got}:
+        mine = [r.length for r in got if r.part == part]
+        assert mine == sorted(mine)
     assert len({r.part for r in got if r.length == 64}) > 1
 
 

@@ -3,8 +3,8 @@
 Every document is split by the binary digits of its token count: as many longest
 pieces as fit, then one piece for each set bit of the rest. A piece is a training
 sequence of its own, so no sequence crosses documents and none needs padding.
-Sequences of one length lie together, so that they batch without padding; a frequent
-length fills many partitions.
+Within a partition, sequences of one length lie together, so that they batch without
+padding; a frequent length is dealt over all partitions.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillflow.llm.words import map_texts
-from tillflow.settings import run_folder
-from tillflow.sources.sinks import publish
 
 RANKS_FILE, FULL_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 # Public split pattern and end marker of this vocabulary.
@@ -75,7 +73,7 @@ def pack(docs: DataFrame, tokenizer_folder: str, longest: int = 1024, end_id: in
     power of two up to ``longest``), ids (little-endian 32-bit binary), doc_tokens,
     sequence_id (unique) and offset (always 0). A null or empty text is the end id
     alone; repeated documents are cut each for itself; no rows give no rows. Other
-    columns of ``docs`` are ignored. Rows come by length, and by a hash within a length.
+    columns of ``docs`` are ignored. Every partition holds its rows by length, and by a hash within a length.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
@@ -113,6 +111,6 @@ def pack(docs: DataFrame, tokenizer_folder: str, longest: int = 1024, end_id: in
             F.lit(0).cast("long").alias("offset"),
         )
     )
-    stored = publish(sequences, run_folder(docs.sparkSession, "sequences"))
-    order = ("length", F.xxhash64("sequence_id"))
-    return stored.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.xxhash64("sequence_id")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sequences.repartition("length", F.pmod(place, F.lit(parts))).sortWithinPartitions("length", place)

@@ -44,8 +44,15 @@ def test_copies_of_a_text_teach_once(spark):
 def test_odd_rows(spark):
     docs = _docs(spark, 100, 3)
     model = language.fit(docs)
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "123 .. 😀"), (None, "ka lo mi"), (4, "ka lo mi"), (4, "ka lo mi")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "123 .. 😀 ² ½ ①"), (None, "ka lo mi"), (4, "ka lo mi"), (4, "ka lo mi")], "doc_id long, text string")
     got = sorted((str(r.doc_id), r.lang_pred) for r in language.predict(odd, model).collect())
     assert got == [("1", "und"), ("2", "und"), ("3", "und"), ("4", "aa"), ("4", "aa"), ("None", "aa")]
     assert language.fit(docs.where("false")) is None
     assert {r.lang_pred for r in language.predict(odd, None).collect()} == {"und"}
+
+
+def test_many_short_and_one_long_text(spark):
+    model = language.fit(_docs(spark, 100, 3))
+    texts = [(i, "ka lo mi") for i in range(5000)] + [(-1, "scht ung ein " * 200_000)]
+    got = language.predict(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), model)
+    assert {(r.lang_pred, r["count"]) for r in got.groupBy("lang_pred").count().collect()} == {("aa", 5000), ("bb", 1)}

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1_000_000
+SLICE_BYTES, SLICE_ROWS = 1_000_000, 10_000
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -89,15 +89,15 @@ class Words:
         return _run_hashes(self.byte_sums, self.starts, np.minimum(self.starts + length, self.ends))
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive pieces of ``batch`` with about ``limit`` bytes of text, one row at least."""
+def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """Consecutive pieces of ``batch`` with about ``limit`` bytes of text and ``rows`` rows at most, one at least."""
     if not batch.num_rows:
         return
     sizes = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))
     start = 0
     while start < batch.num_rows:
         before = sizes[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(sizes, before + limit, "right")))
+        stop = min(start + rows, max(start + 1, int(np.searchsorted(sizes, before + limit, "right"))))
         yield batch.slice(start, stop - start)
         start = stop
 
@@ -140,13 +140,16 @@ def text_key(docs: DataFrame) -> Column:
 
 
 def map_texts(
-    frame: DataFrame, column: str, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    frame: DataFrame, column: str, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, rows: int = SLICE_ROWS
 ) -> DataFrame:
-    """Apply ``function`` to pieces of every Arrow batch that hold a bounded amount of ``column``."""
+    """Apply ``function`` to pieces of every Arrow batch that hold a bounded amount of ``column`` and at most ``rows`` rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, column):
+            for piece in slices(batch, column, rows=rows):
                 yield function(piece)
+        # Workers outlive their tasks; what this one no longer needs goes back to the machine.
+        _powers.clear()
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)

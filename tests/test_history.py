@@ -103,3 +103,45 @@ def test_retry_without_rows_clears_its_batch_and_text_stays(spark, scratch):
     _write(f"{scratch}/two/batch_id=1/a.csv", f"{header}\n")
     history.land_batches(spark, f"{scratch}/two", "sales", arrivals, f"{scratch}/history")
     assert history.read_history(spark, f"{scratch}/history", "sales").count() == 0
+
+
+def test_stopped_landing_leaves_the_earlier_one_readable(spark, scratch):
+    prepare_session(spark)
+    # Made-up extracts; the second landing of the batch stops before its listing is written.
+    arrivals = spark.sql("SELECT 1L AS batch_id, 'a.csv' AS source_file, TIMESTAMP '2025-01-02' AS landed_at")
+    hist = f"{scratch}/history"
+    _write(f"{scratch}/one/batch_id=1/a.csv", HEADER + "\nx1,2024-05-01,n,k,u,1,1.00,1.00,card\n")
+    history.land_batches(spark, f"{scratch}/one", "sales", arrivals, hist)
+    _write(f"{scratch}/two/batch_id=1/a.csv", HEADER + "\nx1,2024-05-01,n,k,u,1,1.00,7.00,card\n")
+    broken = arrivals.withColumn("landed_at", F.when(F.rand() >= 0, F.raise_error(F.lit("stopped"))).otherwise(F.col("landed_at")))
+    with pytest.raises(Exception, match="stopped"):
+        history.land_batches(spark, f"{scratch}/two", "sales", broken, hist)
+    original = history._write_by_batch
+    try:
+        history._write_by_batch = lambda table, path: original(table, path) if "/rows/" in path else None
+        history.land_batches(spark, f"{scratch}/two", "sales", arrivals, hist)
+    finally:
+        history._write_by_batch = original
+    assert [r.sales_amount for r in history.read_history(spark, hist, "sales").collect()] == ["1.00"]
+    history.land_batches(spark, f"{scratch}/two", "sales", arrivals, hist)
+    assert [r.sales_amount for r in history.read_history(spark, hist, "sales").collect()] == ["7.00"]
+
+
+def test_only_files_with_quoted_line_breaks_stay_whole(spark, scratch):
+    prepare_session(spark)
+    # Made-up lines: one file has a break inside quotes, the other is long and plain.
+    lines = [f'x{i},2024-05-01,n,"k,{i}",u,1,1.00,1.00,card' for i in range(4000)]
+    _write(f"{scratch}/e/plain.csv", "\n".join([HEADER, *lines]) + "\n")
+    _write(f"{scratch}/e/broken.csv", HEADER + '\ny1,2024-05-01,n,k,u,1,1.00,1.00,"ca\nrd"\ny2,2024-05-01,n,k,u,1,1.00,1.00,card\n')
+    assert [p.rsplit("/", 1)[1] for p in extracts.files_with_line_breaks(spark, f"{scratch}/e")] == ["broken.csv"]
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "40000")
+    try:
+        found = extracts.scan_extracts(spark, f"{scratch}/e", SALES)
+        rows = found.select("*", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted(r.sale_id for r in rows) == sorted([f"x{i}" for i in range(4000)] + ["y1", "y2"])
+    assert {r.payment_method for r in rows if r.sale_id == "y1"} == {"ca\nrd"}
+    assert len({r.part for r in rows if r.source_file == "plain.csv"}) > 2

@@ -16,6 +16,10 @@ from pyspark.sql import SparkSession
 from tillflow import jobs
 
 
+# Printed rows come by day and branch where the result has them.
+READING_ORDER = ("sale_day", "branch_id")
+
+
 def job_names() -> list[str]:
     return sorted(
         name
@@ -40,7 +44,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
-        result.show(args.rows, truncate=False)
+        order = [c for c in READING_ORDER if c in result.columns]
+        (result.orderBy(*order) if order else result).show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

@@ -34,11 +34,22 @@ def base_name(path_col: str = "_metadata.file_name"):
     return F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
 
 
+def files_with_line_breaks(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    """Paths of the extracts in which some line has an odd number of quotes.
+
+    Only there can a quoted field go on in the next line. All other files may be cut at any
+    line, so that many tasks read one file. The lines themselves are read by many tasks here.
+    """
+    lines = spark.read.text(list(paths) if not isinstance(paths, str) else paths)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return [r[0] for r in lines.where(quotes % 2 == 1).select("_metadata.file_path").distinct().collect()]
+
+
 def scan_extracts(
     spark: SparkSession,
     paths: str | Sequence[str],
     columns: Sequence[str],
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     map_null_tokens: bool = True,
     keep: Sequence[str] = (),
 ) -> DataFrame:
@@ -49,9 +60,18 @@ def scan_extracts(
     order of ``columns``; a column missing from the header fails at once.
     ``keep`` names extra columns to carry along, such as partition columns
     discovered from ``key=value`` folders.
-    Quoted line breaks need ``multi_line`` (one task per file); a batch known
-    to have none can switch it off so that large files are split.
+    Files with quoted line breaks are read by one task each, all others in
+    pieces by many. ``multi_line`` says for all files which it is; without it a first
+    pass over the lines finds out file by file.
     """
+    if multi_line is None:
+        whole = files_with_line_breaks(spark, paths)
+        split = scan_extracts(spark, paths, columns, False, map_null_tokens, keep)
+        if not whole:
+            return split
+        unsplit = scan_extracts(spark, paths, columns, True, map_null_tokens, keep)
+        is_whole = F.col("_metadata.file_path").isin(whole)
+        return split.where(~is_whole).unionByName(unsplit.where(is_whole))
     reader = (
         spark.read.options(**CSV_OPTIONS)
         .option("enforceSchema", "false")
@@ -73,7 +93,7 @@ def scan_batches(
     spark: SparkSession,
     batches: Sequence[str],
     columns: Sequence[str],
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read several batches of extracts, each with its own header, as one table."""
     out = None

@@ -10,6 +10,7 @@ does not land in a single task.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Mapping
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillflow.schemas import DATA_COLUMNS
 from tillflow.sources.extracts import scan_extracts
+from tillflow.sources.storage import committed_children
 
 
 def current_versions(raw: DataFrame) -> DataFrame:
@@ -68,46 +70,37 @@ def land_batches(
     dataset: str,
     arrivals: DataFrame,
     history: str,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> None:
     """Land staged extract files into the raw history, partitioned by batch.
 
     ``staged`` holds one folder per landing batch, ``batch_id=<n>``, with the
     batch's extract files in it; every file is landed, not only the last by
     name. ``arrivals`` lists the files (batch_id, source_file, landed_at).
-    Rows go to ``<history>/rows`` and the file listing, header-only files
-    included, to ``<history>/files``; both are partitioned by batch_id and
-    written with dynamic partition overwrite, so landing a batch again
-    replaces that batch only. Rows and files carry the id of their landing: rows
-    of a batch whose retry brought none stay in storage but are no longer read.
+    Every landing has folders of its own under ``<history>/rows`` and ``<history>/files``,
+    the listing of its files, header-only ones included. The listing is written last and
+    makes the landing valid as a whole; of a batch that landed several times, the
+    newest valid landing counts. A landing that stops at any point therefore leaves
+    the earlier one readable, and landing a batch again replaces that batch only.
     Values are kept as text, null tokens included; only empty fields are null.
     All files of one call must share one header, else the read fails and nothing
-    is written.
+    becomes valid.
     """
-    landing = F.lit(uuid.uuid4().hex).alias("landing")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    landing = f"{stamp}-{uuid.uuid4().hex[:8]}"
     columns = DATA_COLUMNS[dataset]
     rows = scan_extracts(spark, staged, columns, multi_line=multi_line, map_null_tokens=False, keep=("batch_id",))
     rows = rows.withColumn("batch_id", F.col("batch_id").cast("long"))
-    arrivals = arrivals.select(
-        F.col("batch_id").cast("long").alias("batch_id"), "source_file", "landed_at"
-    )
+    arrivals = arrivals.select(F.col("batch_id").cast("long").alias("batch_id"), "source_file", "landed_at")
     landed = rows.join(arrivals, ["batch_id", "source_file"], "left")
-    (
-        landed.select(*columns, "source_file", "landed_at", landing, "batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(f"{history}/rows")
-    )
+    _write_by_batch(landed.select(*columns, "source_file", "landed_at", "batch_id"), f"{history}/rows/landing={landing}")
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "false")
         .load(staged)
         .select(
             F.col("batch_id").cast("long").alias("batch_id"),
-            F.url_decode(F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"\+", "%2B")).alias(
-                "source_file"
-            ),
+            F.url_decode(F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"\+", "%2B")).alias("source_file"),
             F.col("length").alias("size_bytes"),
         )
         .join(arrivals, ["batch_id", "source_file"], "left")
@@ -117,28 +110,36 @@ def land_batches(
             F.concat(F.lit(f"raw/{dataset}/"), F.col("source_file")).alias("object_key"),
             "landed_at",
             "size_bytes",
-            landing,
             "batch_id",
         )
     )
-    (
-        listing.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(f"{history}/files")
-    )
+    _write_by_batch(listing, f"{history}/files/landing={landing}")
+
+
+def _write_by_batch(table: DataFrame, path: str) -> None:
+    table.write.mode("errorifexists").partitionBy("batch_id").parquet(path)
+
+
+PARTITIONS = "landing string, batch_id long"
 
 
 def read_history(spark: SparkSession, history: str, dataset: str) -> DataFrame:
     """Landed rows of a raw history in the raw table's column order."""
     current = read_listing(spark, history).select("batch_id", "landing").distinct()
-    rows = spark.read.parquet(f"{history}/rows").join(current, ["batch_id", "landing"], "left_semi")
+    # Landings of header-only files leave no Parquet file to take the schema from.
+    text = ", ".join(f"{c} string" for c in (*DATA_COLUMNS[dataset], "source_file"))
+    stored = spark.read.schema(f"{text}, landed_at timestamp, {PARTITIONS}").parquet(f"{history}/rows")
+    rows = stored.join(current, ["batch_id", "landing"], "left_semi")
     return rows.select(*DATA_COLUMNS[dataset], "source_file", "batch_id", "landed_at")
 
 
 def read_listing(spark: SparkSession, history: str) -> DataFrame:
-    """The recorded file listing of a raw history, one row per landed file."""
-    return spark.read.parquet(f"{history}/files")
+    """The recorded file listing of a raw history, one row per file of each batch's newest valid landing."""
+    valid = [folder.rsplit("=", 1)[1] for folder in committed_children(spark, f"{history}/files")]
+    listed = f"dataset string, source_file string, object_key string, landed_at timestamp, size_bytes long, {PARTITIONS}"
+    files = spark.read.schema(listed).parquet(f"{history}/files").where(F.col("landing").isin(valid))
+    newest = files.groupBy("batch_id").agg(F.max("landing").alias("landing"))
+    return files.join(newest, ["batch_id", "landing"], "left_semi")
 
 
 def latest_extract(landed_files: DataFrame, raw_by_dataset: Mapping[str, DataFrame]) -> DataFrame:

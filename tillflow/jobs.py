@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import (
+    activity,
     analytics,
     audit,
     basket,
     entities,
     gold,
     identities,
+    keyed_table,
     quality,
     retention,
     revisions,
@@ -193,6 +195,11 @@ def daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.daily_distinct_customers(_silver_plan(spark, folder, "sales"))
 
 
+def active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Different customers of the last 7, 28 and 91 days, for every day, per branch and in all."""
+    return activity.active_customers(activity.activity_days(_silver_plan(spark, folder, "sales")))
+
+
 def returns_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Refunds and returns per branch and month."""
     return analytics.returns_summary(_silver_plan(spark, folder, "sales"))
@@ -444,6 +451,21 @@ def sales_append_dedup(spark: SparkSession, folder: str, profile: str = "float")
     return result
 
 
+def warehouse_load_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landed batch into warehouse sales, the newest on its own, and return the log.
+
+    Only stored files whose rows a load changes are written anew.
+    """
+    prepare_session(spark)
+    raw = read_raw(spark, folder, "sales")
+    table = keyed_table.KeyedSales(spark, run_folder(spark, "keyed_sales"))
+    table.create(read_table(spark, folder, "wh_sales"))
+    newest = raw.select(F.max("batch_id")).first()[0]
+    for part in (raw.where(F.col("batch_id") < newest), raw.where(F.col("batch_id") == newest)):
+        table.load(sync.sales_loads(part), part.select("batch_id"))
+    return table.log()
+
+
 def daily_sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Gold daily totals recomputed over the deduplicated warehouse sales."""
     merged = sales_append_dedup(spark, folder)

@@ -29,7 +29,9 @@ FINE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 COARSE = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 NEVER = 1 << 60
 CACHED_PAIRS = 500_000
-CACHED_PIECES, CACHED_LENGTH, CHUNK = 150_000, 64, 1_000_000
+# Stands for the token before the first one; any token fits it.
+START = 0xFFFFF
+CACHED_PIECES, CACHED_LENGTH, CHUNK = 250_000, 64, 1_000_000
 
 
 def byte_letters() -> list[str]:
@@ -71,7 +73,8 @@ class Fitting(dict):
     def __missing__(self, pair: int) -> bool:
         if len(self) >= CACHED_PAIRS:
             self.clear()
-        found = self[pair] = self.fits(pair >> 20, pair & 0xFFFFF)
+        left = pair >> 20
+        found = self[pair] = left == START or self.fits(left, pair & 0xFFFFF)
         return found
 
 
@@ -97,7 +100,11 @@ class PrefixEncoder:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             held = json.load(file)
-        vocabulary, added = held["model"]["vocab"], held["added_tokens"]
+        letters = {letter: chr(byte) for byte, letter in enumerate(byte_letters())}
+        plain = str.maketrans(letters)
+        # Tokens are held with one character for each byte, the one of the same number.
+        vocabulary = {token.translate(plain): number for token, number in held["model"]["vocab"].items()}
+        added = held["added_tokens"]
         self.vocabulary = vocabulary
         self.size = [0] * (max(vocabulary.values()) + 1)
         self.code = [number.to_bytes(4, "little") for number in range(len(self.size))]
@@ -109,14 +116,11 @@ class PrefixEncoder:
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(held["model"]["merges"]):
-            left, right = merge if isinstance(merge, list) else merge.split(" ")
+            left, right = (part.translate(plain) for part in (merge if isinstance(merge, list) else merge.split(" ")))
             pair = vocabulary[left], vocabulary[right]
             self.rank[pair] = rank
             self.parts[vocabulary[left + right]] = (*pair, rank)
-        letters = byte_letters()
-        self.to_letters = {byte: letter for byte, letter in enumerate(letters)}
-        to_byte = {letter: byte for byte, letter in enumerate(letters)}
-        self.bytes_of = {number: bytes(to_byte[c] for c in token) for token, number in vocabulary.items()}
+        self.bytes_of = {number: token.encode("latin-1") for token, number in vocabulary.items()}
         self.bytes_of |= {token["id"]: token["content"].encode() for token in added}
         self.added = {token["content"]: token["id"].to_bytes(4, "little") for token in added}
         longest_first = sorted(self.added, key=len, reverse=True)
@@ -125,7 +129,7 @@ class PrefixEncoder:
         self.strange = Characters(self.splitter)
         self.fitting = Fitting(self.fits)
         self.words = Pieces(self.piece_ids)
-        self.pieces = Pieces(lambda piece: b"".join(map(self.words.__getitem__, FINE.findall(piece))))
+        self.pieces = Pieces(self.coarse_ids)
 
     def edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """Tokens that lay at one end of ``token`` while it grew, each with the rank of the merge that took it."""
@@ -151,23 +155,29 @@ class PrefixEncoder:
 
     def piece_ids(self, piece: str) -> bytes:
         """Ids of one piece of the split, as little-endian 32-bit numbers."""
-        letters = piece.encode().decode("latin-1").translate(self.to_letters)
+        letters = piece.encode().decode("latin-1")
         whole = self.vocabulary.get(letters)
         if whole is not None:
             return self.code[whole]
         size, fitting = self.size, self.fitting
-        last = [-1] * (len(letters) + 1)
+        # The last token of the prefix that ends with each letter; the entry after them, which
+        # -1 also reaches, stands for the empty prefix.
+        last = [None] * len(letters) + [START]
         for end, token in self.automaton.iter(letters):
-            if last[end + 1] < 0:
-                start = end + 1 - size[token]
-                if not start or fitting[last[start] << 20 | token]:
-                    last[end + 1] = token
-        found, at = [], len(letters)
-        while at:
+            if last[end] is None and fitting[last[end - size[token]] << 20 | token]:
+                last[end] = token
+        found, at = [], len(letters) - 1
+        while at >= 0:
             found.append(self.code[last[at]])
             at -= size[last[at]]
         return b"".join(reversed(found))
 
+    def coarse_ids(self, piece: str) -> bytes:
+        """Ids of one piece between white space."""
+        if piece.isalpha() or piece[1:].isalpha() and piece[0] == " ":
+            return self.words[piece]
+        return b"".join(map(self.words.__getitem__, FINE.findall(piece)))
+
     def text_ids(self, text: str) -> bytes:
         """Ids of a text without added tokens."""
         if any(map(self.strange.__getitem__, set(text))):

@@ -75,7 +75,7 @@ def failures(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     judged = map_texts(source, "text", _text_failures, f"doc_id {kind}, part string, digest binary, failed int")
     # Only the first document of each text comes back, so a frequent text is no frequent join key.
-    firsts = judged.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
+    firsts = source.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
     copy = F.when(F.col("doc_id").isNotNull() & F.col("first").isNull(), _bit(COPY)).otherwise(0)
     return judged.join(firsts, ["doc_id", "digest"], "left").select("doc_id", "part", F.col("failed").bitwiseOR(copy).alias("failed"))
 

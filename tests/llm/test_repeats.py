@@ -3,9 +3,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillflow.llm import jobs, repeats
+from tillflow.llm.words import read_words
 
 
 def _by_hand(texts, window):
@@ -45,12 +47,30 @@ def test_removed_words_equal_brute_force(spark, tmp_path, monkeypatch, limit):
     assert len(got) == len(texts)
 
 
-def test_deep_nodes_name_word_sequences():
-    words = np.random.default_rng(1).integers(0, 3, 400).astype(np.uint64)
-    for depth in (1, 2, 5, 8, 11):
-        names = repeats.deep_nodes(words, depth)[: len(words) - depth + 1].tolist()
-        runs = [tuple(words[i : i + depth]) for i in range(len(names))]
-        assert len(set(zip(names, runs))) == len(set(names)) == len(set(runs))
+def test_suffix_tree_gives_the_longest_repeats():
+    rng = np.random.default_rng(1)
+    for sizes in ([400], [1, 30, 2, 70, 30], [5] * 9):
+        words = rng.integers(0, 3, sum(sizes)).astype(np.uint64)
+        if len(sizes) == 5:
+            words[-30:] = words[1:31]
+        ends = np.cumsum(sizes)
+        suffixes = [tuple(words[i:end]) for start, end in zip(ends - sizes, ends) for i in range(start, end)]
+        longest = [
+            max(next((n for n, (a, b) in enumerate(zip(s, other)) if a != b), min(len(s), len(other))) for j, other in enumerate(suffixes) if j != i)
+            for i, s in enumerate(suffixes)
+        ]
+        for shortest in (2, 4, 8):
+            wanted = [(i, n) for i, n in enumerate(longest) if n >= shortest and (i == 0 or n >= longest[i - 1])]
+            assert list(zip(*map(np.ndarray.tolist, repeats.maximal_repeats(words, np.array(sizes), shortest)))) == wanted
+
+
+def test_anchors_of_huge_texts_equal_those_of_others(monkeypatch):
+    words = read_words(pa.array(_texts(5)))
+    usual = repeats._anchors(words, 35)
+    # Few bits for places stand for a text of very many words.
+    monkeypatch.setattr(repeats, "PLACE_BITS", np.uint64(13))
+    assert len(words.hashes) > 1 << 13
+    assert all((a == b).all() for a, b in zip(usual, repeats._anchors(words, 35)))
 
 
 def test_rows_and_columns_stay(spark):

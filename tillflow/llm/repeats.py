@@ -8,8 +8,9 @@ at least that deep. The tree is never built whole:
    windows have equal anchors, so windows whose anchor occurs once are leaves, and only
    anchors, one for some dozen words, are counted over the whole corpus.
 2. The prefix of a window up to its anchor, of varying length, says which subtree holds
-   it. Subtrees with few anchors are built in memory, many of them per task, by naming
-   prefixes of doubling length: equal names are one inner node.
+   it. Subtrees whose prefixes end in the same anchor share their text and stay together.
+   Those with few anchors are built in memory, many of them per task; their deep inner
+   nodes are the maximal repeats.
 3. An anchor with too many places for one task is split by the longest prefix, the whole
    window. Such a prefix is an inner node itself, so counting its places is enough. Short
    runs of windows that are equal as a whole are counted as one.
@@ -34,6 +35,7 @@ WINDOW = 35
 GROUP = 8  # words of an anchor
 PREFIX_LIMIT = 2000  # places of an anchor whose subtree is built in memory
 TREE_PREFIXES = 8000  # anchor places in the subtrees of one task's table
+SLOTS = 64  # that one anchor's places are spread over
 PLACE_BITS = np.uint64(26)
 
 
@@ -41,7 +43,11 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     """Runs of windows that share an anchor: first window, number of windows, hash of the anchor."""
     hashes, _ = words.sequences(GROUP)
     places = np.arange(len(hashes), dtype=np.uint64)
-    lowest = (hashes >> PLACE_BITS << PLACE_BITS) | places
+    order, bits = hashes >> PLACE_BITS, PLACE_BITS
+    if len(hashes) >> int(PLACE_BITS):
+        # The order of hashes, not their values, leaves room for the places of a huge text.
+        order, bits = np.unique(order, return_inverse=True)[1].astype(np.uint64), np.uint64(32)
+    lowest = (order << bits) | places
     span, groups = 1, window - GROUP + 1
     while span * 2 <= groups:
         lowest = np.minimum(lowest, np.append(lowest[span:], np.full(min(span, len(lowest)), ~np.uint64(0))))
@@ -50,7 +56,7 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     if rest:
         lowest = np.minimum(lowest, np.append(lowest[rest:], np.full(min(rest, len(lowest)), ~np.uint64(0))))
     at = np.flatnonzero(np.arange(len(hashes)) + window <= np.repeat(words.bounds[1:], words.counts))
-    anchor = (lowest[at] & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
+    anchor = (lowest[at] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     opens = np.flatnonzero(np.diff(anchor, prepend=-1) != 0)
     return at[opens], np.diff(np.append(opens, len(at))), hashes[anchor[opens]].view(np.int64)
 
@@ -77,8 +83,11 @@ def _suspects(docs: DataFrame, texts: DataFrame, owners: DataFrame) -> DataFrame
     runs = texts.select("node", F.explode(F.arrays_zip("anchors", "starts", "sizes")).alias("run")).select(
         "node", F.col("run.anchors").alias("anchor"), F.col("run.starts").alias("start"), F.col("run.sizes").alias("size")
     )
-    places = runs.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
-    of_text = runs.join(places, "anchor").groupBy("node").agg(F.collect_list(F.struct("anchor", "start", "size", "places")).alias("runs"))
+    # Places of a frequent anchor are spread over slots, each of which learns the count of all.
+    runs = runs.withColumn("slot", F.pmod("node", F.lit(SLOTS)))
+    by_slot = runs.groupBy("anchor", "slot").agg(F.count("*").alias("places"))
+    places = by_slot.groupBy("anchor").agg(F.sum("places").alias("places"), F.collect_list("slot").alias("slots")).where("places > 1")
+    of_text = runs.join(places.select("anchor", "places", F.explode("slots").alias("slot")), ["anchor", "slot"]).groupBy("node").agg(F.collect_list(F.struct("anchor", "start", "size", "places")).alias("runs"))
     own = docs.select(text_key(docs).alias("node"), F.col("doc_id").cast("long").alias("own_id"), "text")
     wanted = of_text.join(owners.select("node", "doc_id"), "node")
     return own.join(wanted, (own["node"] == wanted["node"]) & own["own_id"].eqNullSafe(wanted["doc_id"])).select(own["node"], "text", "runs")
@@ -124,34 +133,56 @@ def _split(suspects: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     return few, many
 
 
-def deep_nodes(words: np.ndarray, depth: int) -> np.ndarray:
-    """Name of the suffix tree's node at ``depth`` words above each position: equal names
-    are equal word sequences. Positions too near the end have names of no meaning."""
-    names, reach = np.unique(words, return_inverse=True)[1].astype(np.uint64), 1
-    while reach < depth:
-        step = min(reach, depth - reach)
-        after = np.append(names[step:], np.zeros(min(step, len(names)), np.uint64))
-        names = np.unique((names << np.uint64(32)) | after, return_inverse=True)[1].astype(np.uint64)
-        reach += step
-    return names
+def suffix_tree(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffix tree of several word sequences that follow each other in ``words``.
+
+    ``sizes`` has the words of each. Returns the leaves, positions in the order of their
+    suffixes, and for each leaf the depth in words of the inner node where it parts from the
+    leaf before it. Suffixes end with their sequence.
+    """
+    bounds = np.cumsum(sizes)
+    # An end mark of its own after each sequence: no two suffixes are equal, none runs on.
+    text = np.insert(np.unique(words, return_inverse=True)[1], bounds, len(words) + np.arange(len(sizes)))
+    levels, reach = [text.astype(np.uint64)], 1
+    while reach <= sizes.max(initial=0):
+        names = levels[-1]
+        after = np.append(names[reach:], np.zeros(min(reach, len(names)), np.uint64))
+        levels.append(np.unique((names << np.uint64(32)) | after, return_inverse=True)[1].astype(np.uint64))
+        reach *= 2
+    leaves = np.argsort(levels[-1])
+    leaves = leaves[text[leaves] < len(words)]
+    depth = np.zeros(len(leaves), np.int64)
+    for level in range(len(levels) - 2, -1, -1):
+        names = levels[level]
+        depth[1:] += (names[leaves[1:] + depth[1:]] == names[leaves[:-1] + depth[1:]]).astype(np.int64) << level
+    return leaves - np.searchsorted(bounds + np.arange(len(sizes)), leaves), depth
+
+
+def maximal_repeats(words: np.ndarray, sizes: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and lengths of repeats of ``shortest`` words or more in the sequences of ``words``.
+
+    The deepest inner node above a leaf is the longest repeat that starts there. Those that
+    only continue the repeat of the word before are left out.
+    """
+    leaves, depth = suffix_tree(words, sizes)
+    longest = np.zeros(len(words) + 1, np.int64)
+    longest[leaves] = np.maximum(depth, np.append(depth[1:], 0)[: len(depth)])
+    at = np.flatnonzero((longest >= shortest) & (longest >= np.roll(longest, 1)))
+    return at, longest[at]
 
 
 def _tree(table: pa.Table, window: int) -> pa.Table:
-    """Runs of repeated windows of all subtrees in ``table``: node, start and size."""
+    """Maximal repeats of all subtrees in ``table``: node, start and size (windows)."""
     table = table.combine_chunks()
     parts = table.column("words").to_pylist()
     sizes = np.array([len(part) // 8 for part in parts])
-    names = deep_nodes(np.frombuffer(b"".join(parts), np.uint64), window)
-    windows = sizes - window + 1
-    owner = np.repeat(np.arange(len(parts)), windows)
-    step = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-    held = names[np.repeat(np.cumsum(sizes) - sizes, windows) + step].astype(np.int64)
-    repeated = np.bincount(held, minlength=1)[held] > 1
-    inner = np.append(False, repeated[:-1] & (owner[1:] == owner[:-1]))[: len(repeated)]
-    opens = np.flatnonzero(repeated & ~inner)
-    closes = np.flatnonzero(repeated & ~np.append((repeated & inner)[1:], False)[: len(repeated)])
+    at, lengths = maximal_repeats(np.frombuffer(b"".join(parts), np.uint64), sizes, window)
+    ends = np.cumsum(sizes)
+    owner = np.searchsorted(ends, at, "right")
     nodes, starts = table.column("node").to_numpy(), table.column("start").to_numpy()
-    columns = [pa.array(nodes[owner[opens]], pa.int64()), pa.array(starts[owner[opens]] + step[opens], pa.int32()), pa.array(closes - opens + 1, pa.int32())]
+    columns = [
+        pa.array(nodes[owner], pa.int64()), pa.array(starts[owner] + at - (ends - sizes)[owner], pa.int32()), pa.array(lengths - window + 1, pa.int32()),
+    ]
     return pa.Table.from_arrays(columns, ["node", "start", "size"])
 
 

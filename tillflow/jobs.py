@@ -32,8 +32,10 @@ from tillflow.operators import (
     segments,
     silver,
     sketches,
+    stock_flow,
     transfers,
     warehouse,
+    withdrawal,
 )
 from tillflow.plans import medallion, report, sync
 from tillflow.schemas import DATASETS, PROFILES
@@ -466,6 +468,17 @@ def warehouse_load_log(spark: SparkSession, folder: str) -> DataFrame:
     return table.log()
 
 
+def batch_withdrawal(spark: SparkSession, folder: str, first_batch: int = 394, last_batch: int = 400) -> DataFrame:
+    """Rebuild the sales tables without some faulty batches and list the branch-days that change."""
+    prepare_session(spark)
+    raw, existing = read_raw(spark, folder, "sales"), read_table(spark, folder, "wh_sales")
+    root = run_folder(spark, "withdrawal")
+    withdrawal.build_sales_tables(raw, existing, root)
+    before = withdrawal.read_sales_tables(spark, root)["daily_sales"]
+    withdrawal.build_sales_tables(raw, existing, root, (first_batch, last_batch))
+    return withdrawal.changed_days(before, withdrawal.read_sales_tables(spark, root)["daily_sales"])
+
+
 def daily_sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Gold daily totals recomputed over the deduplicated warehouse sales."""
     merged = sales_append_dedup(spark, folder)
@@ -673,6 +686,11 @@ def warehouse_jdbc_load(
 # Segments and forecasts
 
 
+def stock_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock changes between successive counts, split into sales and what they don't explain."""
+    return stock_flow.stock_changes(read_raw(spark, folder, "inventory"), silver_sales_frame(spark, folder))
+
+
 def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Behavioural customer segments from spend, frequency, recency and baskets."""
     return segments.customer_clusters(_silver_plan(spark, folder, "sales"))

@@ -8,7 +8,7 @@ parse fail the job (ANSI casts) rather than becoming null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import (
@@ -127,10 +127,26 @@ CLEANERS = {
 }
 
 
+def latest_counts(raw_inventory: DataFrame) -> DataFrame:
+    """Rows of each item's newest batch within a count file.
+
+    A count file lands in pieces, so a later batch adds to it and replaces only the items that
+    it holds itself. Rows without an inventory_id replace nothing and all stay.
+    """
+    item = null_tokens_to_null(F.col("inventory_id"))
+    # Rows without an item are dealt by their content, or they would all meet in one task.
+    loose = F.when(item.isNull(), F.xxhash64("batch_id", "branch_id", "product_id", "on_hand_quantity", "updated_at"))
+    newest = F.max("batch_id").over(Window.partitionBy("source_file", item, loose))
+    return raw_inventory.withColumn("newest", newest).where(item.isNull() | (F.col("batch_id") == F.col("newest"))).drop("newest")
+
+
 def silver_from_raw(raw: DataFrame, dataset: str) -> DataFrame:
-    """Silver table of a dataset from its raw history: current file versions, cleaned."""
-    current = current_versions(raw).drop("landed_at")
-    return CLEANERS[dataset](current)
+    """Silver table of a dataset from its raw history: current rows, cleaned.
+
+    Current are the newest version of every file, and for inventory the newest count of every item in a file.
+    """
+    current = latest_counts(raw) if dataset == "inventory" else current_versions(raw)
+    return CLEANERS[dataset](current.drop("landed_at"))
 
 
 # DuckDB statements that state each Silver table over the raw tables, used as
@@ -233,7 +249,8 @@ SELECT {sql_null('inventory_id')} AS inventory_id,
        lower({sql_strip(sql_null('stock_status'))}) AS stock_status,
        {sql_instant(sql_null('updated_at'))} AS updated_at,
        source_file, batch_id
-FROM {sql_current('raw_inventory')}
+FROM (SELECT * FROM raw_inventory QUALIFY {sql_null('inventory_id')} IS NULL
+      OR batch_id = max(batch_id) OVER (PARTITION BY source_file, {sql_null('inventory_id')})) landed
 """
 
 # Prefix that makes the four Silver tables available to a statement by name.

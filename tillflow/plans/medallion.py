@@ -87,9 +87,10 @@ def medallion_build(spark: SparkSession, raw: Mapping[str, DataFrame], root: str
     run = new_run(root)
     bronze = write_bronze(raw, run)
     written: list[tuple[str, str, str]] = [("bronze", d, f"{run}/bronze/{d}") for d in DATASETS]
-    silver_paths = run_all(
-        {d: _writer(silver.CLEANERS[d](bronze[d]), f"{run}/silver/{d}") for d in DATASETS}
-    )
+    # Bronze holds each file's newest batch; a stock count also needs the file's earlier pieces.
+    cleaned = {d: silver.CLEANERS[d](bronze[d]) for d in DATASETS if d != "inventory"}
+    cleaned["inventory"] = silver.silver_from_raw(raw["inventory"], "inventory")
+    silver_paths = run_all({d: _writer(cleaned[d], f"{run}/silver/{d}") for d in DATASETS})
     silvers = {d: spark.read.parquet(silver_paths[d]) for d in DATASETS}
     written += [("silver", d, silver_paths[d]) for d in DATASETS]
     golds = {

@@ -51,6 +51,18 @@ def test_secrets_without_digits_and_late_in_a_path(spark):
     assert found == {i: [text.split()[1]] if i < 3 else [] for i, text in enumerate(texts)}
 
 
+def test_rare_hosts_and_addresses_are_no_secrets(spark):
+    rng = random.Random(6)
+    place = lambda i: f"{i % 200 + 10}.{rng.randint(100, 255)}.{rng.randint(100, 255)}.{rng.randint(10, 99)}" if i % 2 else f"mail{i}.invented.example"
+    word = lambda: "".join(rng.choice(["on", "the", "ti", "ra", "men", "lo", "su"]) for _ in range(8))
+    digest = lambda i: hashlib.sha1(f"rare-{i}".encode()).hexdigest()
+    rows = [(i, f'{word()} {word()} {word()} {place(i) if i % 40 < 2 else "none"} ' + (f'token = "{digest(i)}"' if i % 4 == 0 else "")) for i in range(2000)]
+    network = secret_scan.fit(spark.createDataFrame(rows, "doc_id long, text string"), sample=1000)
+    score = lambda tokens: network.score(np.array([secret_scan.encode(f"see {t} there", 4, 4 + len(t)) for t in tokens])) >= network.threshold
+    assert score([place(i) for i in range(5000, 5200)]).mean() <= 0.01
+    assert score([digest(i)[:30] for i in range(5000, 5200)]).mean() >= 0.98
+
+
 def test_odd_rows_and_redaction(spark):
     rows = [(1, None, 5), (2, "", 5), (None, f"my {KEY}, ok", None), (4, f"my {KEY}, ok", 6), (4, f"my {KEY}, ok", 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int")

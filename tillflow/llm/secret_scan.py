@@ -197,14 +197,26 @@ def _among_plain(secrets: np.ndarray, plain: np.ndarray, rng: np.random.Generato
     return rows
 
 
+def _most_suspect(plain: DataFrame, network: Network, count: int) -> list:
+    """The ``count`` plain findings that ``network`` takes for secrets most."""
+
+    def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = np.frombuffer(b"".join(batch.column("codes").to_pylist()), np.uint8).reshape(-1, WIDTH).astype(np.int64)
+        return batch.append_column("score", pa.array(network.score(rows)))
+
+    return map_texts(plain, "codes", judge, "codes binary, label int, score double").orderBy(F.desc("score"), "codes").limit(count).collect()
+
+
 def fit(docs: DataFrame, sample: int = 3000, recall: float = 0.99, seed: int = 3) -> Network:
     """Train the network on at most ``sample`` findings of either label, chosen by a hash of the finding.
 
     Known forms often follow a name such as ``token``, but the network is only asked about
     tokens that none announces. So every second secret it learns from is put in the place of
     some plain token or joined to it, and its own characters must suffice. A quarter of the sample
-    calibrates, with all secrets placed like this. Without findings of both labels the
-    threshold stays at 1 and no span is added.
+    calibrates, with all secrets placed like this. Host names, addresses and odd words are too
+    rare for such a sample, so the network then judges all plain findings and learns again with
+    the ``sample`` that it suspects most. Without findings of both labels the threshold stays
+    at 1 and no span is added.
     """
     found = publish(labelled_findings(docs).distinct(), run_folder(docs.sparkSession, "findings"))
     order = F.xxhash64(F.lit(seed), "codes")
@@ -212,14 +224,18 @@ def fit(docs: DataFrame, sample: int = 3000, recall: float = 0.99, seed: int = 3
     network = Network.start(seed)
     if len({r.label for r in rows}) < 2:
         return network
-    codes = np.array([np.frombuffer(r.codes, np.uint8) for r in rows], np.int64)
-    labels = np.array([r.label for r in rows], float)
-    held = np.arange(len(rows)) % 4 == 0
-    moved = codes.copy()
-    moved[labels > 0] = _among_plain(codes[labels > 0], codes[labels == 0], np.random.default_rng(seed))
-    mixed = codes[~held].copy()
-    mixed[::2] = moved[~held][::2]
-    network.train(mixed, labels[~held], epochs=1 + 100_000 // len(rows), seed=seed)
+    for again in (False, True):
+        if again:
+            seen = {r.codes for r in rows}
+            rows += [r for r in _most_suspect(found.where("label = 0"), network, sample) if r.codes not in seen]
+        codes = np.array([np.frombuffer(r.codes, np.uint8) for r in rows], np.int64)
+        labels = np.array([r.label for r in rows], float)
+        held = np.arange(len(rows)) % 4 == 0
+        moved = codes.copy()
+        moved[labels > 0] = _among_plain(codes[labels > 0], codes[labels == 0], np.random.default_rng(seed))
+        mixed = codes[~held].copy()
+        mixed[::2] = moved[~held][::2]
+        network.train(mixed, labels[~held], epochs=1 + 100_000 // len(rows), seed=seed)
     network.calibrate(moved[held], labels[held], recall)
     return network
 

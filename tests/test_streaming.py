@@ -12,6 +12,7 @@ from tillflow.plans import sync
 from tillflow.settings import prepare_session
 from tillflow.sources.tables import read_raw, read_table
 from tillflow.streaming import loads
+from tillflow.streaming.landing import StepLog
 
 
 @pytest.fixture(scope="module")
@@ -48,8 +49,9 @@ def test_incremental_sync_with_restarts_equals_batch(spark, small, landing, scra
     initial = read_table(spark, small, "wh_sales")
     for upto in range(1, len(parts) + 1):
         _stage(spark, parts, src, upto)
-        job = loads.IncrementalSalesSync(spark, f"{scratch}/state", initial=initial)
+        job = loads.IncrementalSalesSync(spark, f"{scratch}/state", initial=initial, rows_per_file=150)
         job.run(src, max_files_per_trigger=1)
+    assert len(job.table.files()) > 3
     streamed = job.result()
     batch = warehouse.append_dedup(
         warehouse.conform(initial, "sales"),
@@ -133,14 +135,14 @@ def test_incremental_sync_ignores_an_older_batch_landing_again(spark, small, lan
     initial = read_table(spark, small, "wh_sales")
     job = loads.IncrementalSalesSync(spark, f"{scratch}/state", initial=initial)
     job.run(src, max_files_per_trigger=2)
-    before = compare.rows_of_spark(job.result())
+    before, files = compare.rows_of_spark(job.result()), job.table.files()
     import shutil
 
     first = sorted(f for f in os.listdir(src) if f.startswith("0-"))[0]
     shutil.copy(f"{src}/{first}", f"{src}/9-again-{first}")
     os.utime(f"{src}/9-again-{first}", (1_800_000_000, 1_800_000_000))
     job.run(src, max_files_per_trigger=2)
-    assert compare.rows_of_spark(job.result()) == before
+    assert compare.rows_of_spark(job.result()) == before and job.table.files() == files
 
 
 @pytest.mark.parametrize("stream", [loads.WindowedSalesStream, loads.BatchQualityStream])
@@ -185,3 +187,37 @@ def test_failing_validation_keeps_the_earlier_warehouse(spark, small, scratch, m
     with pytest.raises(ValueError):
         sync.warehouse_sync(raw, None, store, f"{scratch}/second")
     assert {t: store.current_path(t) for t in raw} == before
+
+
+def _pieces(raw, count):
+    """The raw rows by landing batch, dealt to ``count`` micro-batches in order."""
+    edges = [-1, *raw.select(F.percentile_approx("batch_id", [i / count for i in range(1, count)])).first()[0], 10**9]
+    return [raw.where((F.col("batch_id") > low) & (F.col("batch_id") <= high)) for low, high in zip(edges, edges[1:])]
+
+
+@pytest.mark.parametrize("stream", [loads.StreamingDailySales, loads.WindowedSalesStream, loads.BatchQualityStream])
+def test_merged_state_gives_the_same_result(spark, small, scratch, stream):
+    raw = read_raw(spark, small, "sales")
+    plain, merged = stream(spark, f"{scratch}/plain"), stream(spark, f"{scratch}/merged")
+    merged.fan_in = 2
+    for epoch, part in enumerate(_pieces(raw, 5)):
+        plain.handle(part, epoch)
+        merged.handle(part, epoch)
+    assert any(name.endswith("-merged") for name in os.listdir(f"{scratch}/merged"))
+    assert compare.rows_of_spark(merged.result()) == compare.rows_of_spark(plain.result())
+
+
+def test_log_opens_few_folders_and_survives_a_stopped_merge(spark, scratch):
+    log = StepLog(spark, f"{scratch}/log", "step long", fan_in=3)
+    for epoch in range(14):
+        log.compact(epoch)
+        log.write(spark.range(epoch, epoch + 1).toDF("step"), epoch)
+    assert len(log.folders(14)) == 1 + 1 + 2
+    assert sorted(r.step for r in log.read().collect()) == list(range(14))
+    assert sorted(r.step for r in log.read(before=10).collect()) == list(range(10))
+    # A merge that stops leaves files without the mark of a complete write.
+    os.remove(f"{scratch}/log-merged/9/{0:012d}/_SUCCESS")
+    assert len(log.folders(14)) == 3 + 1 + 2
+    assert sorted(r.step for r in log.read().collect()) == list(range(14))
+    log.compact(9)
+    assert len(log.folders(14)) == 1 + 1 + 2 and log.read().count() == 14

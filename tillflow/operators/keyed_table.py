@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.warehouse import SALES_KEY, SALES_PRECEDENCE, append_dedup, conform, conformed_columns
 from tillflow.sources.sinks import publish
-from tillflow.sources.storage import committed_children
+from tillflow.sources.storage import newest_committed
 
 LOG_SCHEMA = (
     "batch_id long, loaded_rows long, new_sales long, corrected_sales long, unchanged_sales long, table_rows long"
@@ -34,10 +34,13 @@ class KeyedSales:
 
     def _state(self, part: str) -> DataFrame | None:
         """The index or log as of the last complete load."""
-        states = committed_children(self.spark, f"{self.root}/index")
-        if not states:
+        newest = newest_committed(self.spark, f"{self.root}/index")
+        if newest is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/{part}/{states[-1].rsplit('/', 1)[-1]}")
+        return self.spark.read.parquet(f"{self.root}/{part}/{newest.rsplit('/', 1)[-1]}")
+
+    def exists(self) -> bool:
+        return newest_committed(self.spark, f"{self.root}/index") is not None
 
     def files(self) -> list[tuple[str, str, int]]:
         """Path, lowest key and rows of every current file, by key."""
@@ -56,11 +59,18 @@ class KeyedSales:
             raise FileNotFoundError(f"no complete load under {self.root}")
         return self.spark.read.parquet(*paths)
 
-    def create(self, existing: DataFrame) -> None:
-        """Start the table from ``existing`` sales, brought to one row per sale_id (null is one value)."""
-        rows = conform(existing, "sales", self.profile)
-        nothing = rows.where("false").withColumn("batch_id", F.lit(None).cast("long"))
-        self._commit(append_dedup(rows, nothing).withColumn("range", F.lit(0)), {}, None)
+    def create(self, existing: DataFrame, cleaned: DataFrame | None = None) -> None:
+        """Start the table from ``existing`` sales, brought to one row per sale_id (null is one value).
+
+        ``cleaned`` sales are merged into them at once; rows then keep their batch_id (null for
+        existing ones), so that ``merge`` can follow.
+        """
+        rows, keep = conform(existing, "sales", self.profile), cleaned is not None
+        loads = self._conformed(cleaned) if keep else rows.where("false").withColumn("batch_id", F.lit(None).cast("long"))
+        self._commit(append_dedup(rows, loads, keep_load=keep).withColumn("range", F.lit(0)), {}, None)
+
+    def _conformed(self, cleaned: DataFrame) -> DataFrame:
+        return cleaned.select(*conformed_columns(cleaned, "sales", self.profile), "batch_id")
 
     def load(self, cleaned: DataFrame, batches: DataFrame | None = None) -> DataFrame:
         """Merge the batches of ``cleaned`` sales, in the order of batch_id, and return the log.
@@ -72,7 +82,7 @@ class KeyedSales:
         files = self.files()
         listed = (cleaned if batches is None else batches).select("batch_id").distinct()
         due = publish(listed.join(self.log(), "batch_id", "left_anti"), self._new("due"))
-        loads = cleaned.select(*conformed_columns(cleaned, "sales", self.profile), "batch_id").join(due, "batch_id", "left_semi")
+        loads = self._conformed(cleaned).join(due, "batch_id", "left_semi")
         columns = [c for c in loads.columns if c != "batch_id"]
         order = [*SALES_PRECEDENCE, *[c for c in columns if c not in (SALES_KEY, *SALES_PRECEDENCE)]]
         winners = loads.groupBy(SALES_KEY, "batch_id").agg(F.max(F.struct(*order)).alias("row"), F.count("*").alias("rows"))
@@ -101,6 +111,34 @@ class KeyedSales:
         self._commit(rows if rewritten else None, kept, self.log().unionByName(counts))
         return self.log()
 
+    def merge(self, cleaned: DataFrame) -> None:
+        """Merge ``cleaned`` sales whose batches come in any order, in parts or again.
+
+        The table must have been created with loads, so that its rows have their batch_id.
+        Nothing is logged, and rows that are stored already change no file.
+        """
+        files = self.files()
+        key_range = self._range_of(F.col(SALES_KEY), files).alias("range")
+        loads = publish(self._conformed(cleaned).select("*", key_range), self._new("loads"))
+        reached = {r[0] for r in loads.select("range").distinct().collect()}
+        if not reached:
+            return
+        names = [c for c in loads.columns if c != "range"]
+        order = ["batch_id", *SALES_PRECEDENCE, *[c for c in names if c not in ("batch_id", SALES_KEY, *SALES_PRECEDENCE)]]
+        both = loads.select(SALES_KEY, "range", F.struct(*order).alias("row"), F.lit(False).alias("stored"))
+        paths = [path for i, (path, _, _) in enumerate(files) if i in reached]
+        if paths:
+            stored = self.spark.read.parquet(*paths)
+            both = both.unionByName(stored.select(SALES_KEY, key_range, F.struct(*order).alias("row"), F.lit(True).alias("stored")))
+        winners = publish(
+            both.groupBy(SALES_KEY, "range").agg(F.max("row").alias("row"), F.max(F.when(F.col("stored"), F.col("row"))).alias("before")),
+            self._new("winners"),
+        )
+        rewritten = {r[0] for r in winners.where(~F.col("row").eqNullSafe(F.col("before"))).select("range").distinct().collect()}
+        if rewritten:
+            rows = winners.where(F.col("range").isin(rewritten)).select(SALES_KEY, "row.*", "range").select(*names, "range")
+            self._commit(rows, {i: entry for i, entry in enumerate(files) if i not in rewritten}, self.log())
+
     def _counts(self, steps: DataFrame, due: DataFrame, before: int) -> DataFrame:
         new, same = F.col("before").isNull(), F.col("row").eqNullSafe(F.col("before"))
         counts = steps.where("batch_id IS NOT NULL").groupBy("batch_id").agg(

@@ -31,3 +31,8 @@ def child_folders(spark: SparkSession, root: str) -> list[str]:
 def committed_children(spark: SparkSession, root: str) -> list[str]:
     """Sub-folders of ``root`` holding a committed write, sorted by name."""
     return [k for k in child_folders(spark, root) if is_committed(spark, k)]
+
+
+def newest_committed(spark: SparkSession, root: str) -> str | None:
+    """The last by name of the committed sub-folders, looked for from the end."""
+    return next((k for k in reversed(child_folders(spark, root)) if is_committed(spark, k)), None)

@@ -4,6 +4,9 @@ Each category has a logistic model over hashed words and word beginnings. Models
 in the chain also see the probabilities of the earlier categories. In training those
 come from models that did not see the document (out-of-fold), so that the later models
 learn how far the earlier ones can be trusted on new texts.
+
+Labels only say whether a text is toxic. The kinds of toxicity before that last category
+come from the labelled toxic texts themselves, grouped by the telling words that they share.
 """
 
 from __future__ import annotations
@@ -19,12 +22,9 @@ from tillflow.llm.words import map_texts, read_words
 
 BINS = 1 << 17
 BEGINNING = 6
-#: Chain order. A seeded category holds the labelled toxic texts with one of its words; the last is the label itself.
-CATEGORIES = {
-    "insult": ("idiot", "moron", "stupid", "clown", "loser"),
-    "contempt": ("trash", "scum", "pathetic", "worthless", "disgusting"),
-    "toxic": (),
-}
+KINDS = 2
+#: Chain order: kinds of toxic texts, the most frequent first, then the label itself.
+CATEGORIES = (*(f"kind_{i + 1}" for i in range(KINDS)), "toxic")
 FOLDS = 4
 
 
@@ -94,6 +94,30 @@ def _informative(counts: list[np.ndarray], labels: np.ndarray, most: int) -> np.
     return np.argsort(-np.abs(lift), kind="stable")[:most]
 
 
+def kinds(rows: list[np.ndarray], toxic: np.ndarray, most: int = 50, rounds: int = 20) -> np.ndarray:
+    """The kind of every text from 0 to ``KINDS`` - 1, found by k-means on directions; -1 for texts
+    that are not toxic or hold none of the ``most`` telling bins."""
+    telling = _informative(rows, toxic, most)
+    held = np.array([np.isin(telling, row) for row in rows], float)
+    # Bins that are common in other texts, too, tell no kind of toxicity.
+    held = held * (held[toxic == 1].mean(0) > 2 * held[toxic == 0].mean(0)) * toxic[:, None]
+    at = np.flatnonzero(held.any(1))
+    found = np.full(len(rows), -1)
+    if not len(at):
+        return found
+    texts = held[at] / np.linalg.norm(held[at], axis=1, keepdims=True)
+    centres = texts[[np.argmax(texts @ texts.sum(0))]]
+    while len(centres) < KINDS:
+        centres = np.vstack([centres, texts[np.argmin((texts @ centres.T).max(1))]])
+    for _ in range(rounds):
+        nearest = np.argmax(texts @ centres.T, 1)
+        sums = np.array([texts[nearest == kind].sum(0) for kind in range(KINDS)])
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
+    by_size = np.argsort(-np.bincount(nearest, minlength=KINDS), kind="stable")
+    found[at] = np.argsort(by_size)[nearest]
+    return found
+
+
 def train(rows: list[np.ndarray], labels: dict[str, np.ndarray], most: int = 1500, seed: int = 5) -> Chain:
     """Fit the chain on the bins of each text; ``labels`` are in chain order."""
     fold = np.random.default_rng(seed).permutation(len(rows)) % FOLDS
@@ -138,7 +162,6 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 2000, seed: int = 5) -
     picked = [known.where(F.col("label") == side).orderBy(order, "doc_id").limit(sample) for side in (0, 1)]
     chosen = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
     chosen = chosen.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    seeded = {name: words for name, words in CATEGORIES.items() if words}
 
     def features(batch: pa.RecordBatch) -> pa.RecordBatch:
         bins, bounds = _bins(batch.column("text"))
@@ -150,15 +173,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 2000, seed: int = 5) -
     if len(set(toxic)) < 2:
         return None
     found = [np.frombuffer(bins, np.int32) for _, _, bins in rows]
-    wanted = {}
-    for name in CATEGORIES:
-        seeds = _bins(pa.array([" ".join(seeded.get(name, ()))]))[0][::2]
-        wanted[name] = toxic * [np.isin(row, seeds).any() for row in found] if len(seeds) else toxic
-    return train(found, wanted)
+    kind = kinds(found, toxic)
+    return train(found, {name: (kind == i).astype(float) for i, name in enumerate(CATEGORIES[:-1])} | {CATEGORIES[-1]: toxic})
 
 
 def predict(docs: DataFrame, model: Chain | None) -> DataFrame:
-    """``docs`` with the probability of each category (p_insult, ...) and ``toxic`` appended.
+    """``docs`` with the probability of each category (p_kind_1, ..., p_toxic) and ``toxic`` appended.
 
     A null, empty or wordless text, and any text when there is no model, has
     probabilities 0 and is not toxic. All rows stay; columns named like the new ones are

@@ -692,8 +692,8 @@ def stock_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Behavioural customer segments from spend, frequency, recency and baskets."""
-    return segments.customer_clusters(_silver_plan(spark, folder, "sales"))
+    """Behavioural segments of all customers from spend, frequency, recency and baskets, with loyalty tiers."""
+    return segments.customer_clusters(_silver_plan(spark, folder, "sales"), customers=customer_latest(spark, folder))
 
 
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,21 +117,27 @@ def top_products_by_branch(silver_sales: DataFrame, top: int = 10) -> DataFrame:
 
 
 def payment_mix(silver_sales: DataFrame) -> DataFrame:
-    """Share of transactions and money by payment method per branch and month."""
+    """Share of transactions and money by payment method per branch and month.
+
+    Lines are summed up to one row per sale and method. Each sale counts for the month at the
+    first of its methods, so the monthly totals follow from the few rows per method.
+    """
     rows = silver_sales.where(F.col("sale_date").isNotNull() & F.col("branch_id").isNotNull()).select(
         "branch_id", utc_month(F.col("sale_date")).alias("month"), "payment_method", "sale_id",
         "sales_amount",
     )
-    by_method = rows.groupBy("branch_id", "month", "payment_method").agg(
-        F.count_distinct("sale_id").alias("transactions"),
-        F.sum(_dec("sales_amount")).alias("_amount"),
-    )
-    by_month = rows.groupBy("branch_id", "month").agg(
-        F.count_distinct("sale_id").alias("_all_tx"),
-        F.sum(_dec("sales_amount")).alias("_all_amount"),
-    )
-    j = by_method.join(by_month, ["branch_id", "month"])
-    return j.select(
+    sale = Window.partitionBy("branch_id", "month", "sale_id").orderBy("payment_method")
+    per_sale = rows.groupBy("branch_id", "month", "sale_id", "payment_method").agg(
+        F.sum(_dec("sales_amount")).alias("_amount")
+    ).withColumn("_first", F.row_number().over(sale) == 1)
+    by_method = per_sale.groupBy("branch_id", "month", "payment_method").agg(
+        F.count("sale_id").alias("transactions"),
+        F.count_if(F.col("_first") & F.col("sale_id").isNotNull()).alias("_firsts"),
+        F.sum("_amount").alias("_amount"),
+    )
+    month = Window.partitionBy("branch_id", "month")
+    share = by_method.withColumns({"_all_tx": F.sum("_firsts").over(month), "_all_amount": F.sum("_amount").over(month)})
+    return share.select(
         "branch_id",
         "month",
         "payment_method",

@@ -67,7 +67,8 @@ class KeyedSales:
         """
         rows, keep = conform(existing, "sales", self.profile), cleaned is not None
         loads = self._conformed(cleaned) if keep else rows.where("false").withColumn("batch_id", F.lit(None).cast("long"))
-        self._commit(append_dedup(rows, loads, keep_load=keep).withColumn("range", F.lit(0)), {}, None)
+        merged = publish(append_dedup(rows, loads, keep_load=keep), self._new("rows"))
+        self._commit(merged.withColumn("range", F.lit(0)), {}, None)
 
     def _conformed(self, cleaned: DataFrame) -> DataFrame:
         return cleaned.select(*conformed_columns(cleaned, "sales", self.profile), "batch_id")
@@ -167,14 +168,16 @@ class KeyedSales:
         return f"{self.root}/work/{part}-{uuid.uuid4().hex}"
 
     def _commit(self, rows: DataFrame | None, kept: dict[int, tuple[str, str, int]], log: DataFrame | None) -> None:
-        """Write changed ranges as new files, then the log, then the index that makes both current."""
+        """Write changed ranges as new files, then the log, then the index that makes both current.
+
+        ``rows`` are read several times and should come from a stored table.
+        """
         stamp = f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
         index = self.spark.createDataFrame(list(kept.values()), "path string, low string, rows long")
         if rows is not None:
-            staged = publish(rows, self._new("rows"))
-            parts = max(1, -(-staged.count() // self.rows_per_file))
+            parts = max(1, -(-rows.count() // self.rows_per_file))
             # Folders by range keep a file within its range; a range that has grown becomes several files.
-            dealt = staged.repartitionByRange(parts, "range", SALES_KEY).sortWithinPartitions("range", SALES_KEY)
+            dealt = rows.repartitionByRange(parts, "range", SALES_KEY).sortWithinPartitions("range", SALES_KEY)
             dealt.write.mode("errorifexists").partitionBy("range").parquet(f"{self.root}/data/{stamp}")
             written = self.spark.read.parquet(f"{self.root}/data/{stamp}").groupBy(F.col("_metadata.file_path").alias("path"))
             lows = written.agg(F.min(F.coalesce(SALES_KEY, F.lit(""))).alias("low"), F.count("*").alias("rows"))

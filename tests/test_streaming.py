@@ -221,3 +221,9 @@ def test_log_opens_few_folders_and_survives_a_stopped_merge(spark, scratch):
     assert sorted(r.step for r in log.read().collect()) == list(range(14))
     log.compact(9)
     assert len(log.folders(14)) == 1 + 1 + 2 and log.read().count() == 14
+
+
+def test_sync_stops_when_its_table_is_missing(spark, small, scratch):
+    job = loads.IncrementalSalesSync(spark, f"{scratch}/state")
+    with pytest.raises(FileNotFoundError, match="earlier micro-batches"):
+        job.handle(read_raw(spark, small, "sales"), 3)

@@ -145,3 +145,17 @@ def test_only_files_with_quoted_line_breaks_stay_whole(spark, scratch):
     assert sorted(r.sale_id for r in rows) == sorted([f"x{i}" for i in range(4000)] + ["y1", "y2"])
     assert {r.payment_method for r in rows if r.sale_id == "y1"} == {"ca\nrd"}
     assert len({r.part for r in rows if r.source_file == "plain.csv"}) > 2
+
+
+def test_header_of_many_files_is_read_from_one(spark, scratch):
+    for i in range(40):
+        _write(f"{scratch}/many/f{i}.csv", HEADER + f"\nx{i},2024-05-01,n,k,u,1,1.00,1.00,card\n")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("many-headers", "")
+    try:
+        found = extracts.scan_extracts(spark, f"{scratch}/many", SALES, multi_line=False)
+    finally:
+        spark.sparkContext.setJobGroup("later", "")
+    stages = [s for job in tracker.getJobIdsForGroup("many-headers") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks < 40 for s in stages)
+    assert found.count() == 40

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillflow.functions import null_tokens_to_null
 
@@ -78,7 +79,13 @@ def scan_extracts(
         .option("mode", "PERMISSIVE")
         .option("multiLine", "true" if multi_line else "false")
     )
-    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    paths = list(paths) if not isinstance(paths, str) else paths
+    first = None if multi_line else spark.read.text(paths).where(F.trim("value") != "").select("value").first()
+    if first:
+        # Asked for the names itself, the reader first lists every file by its own path.
+        names = reader.csv(spark.sparkContext.parallelize([first[0]], 1)).columns
+        reader = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in names]))
+    df = reader.csv(paths)
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"extract header lacks columns {missing}")

@@ -159,3 +159,20 @@ def test_header_of_many_files_is_read_from_one(spark, scratch):
     stages = [s for job in tracker.getJobIdsForGroup("many-headers") for s in tracker.getJobInfo(job).stageIds]
     assert stages and all(tracker.getStageInfo(s).numTasks < 40 for s in stages)
     assert found.count() == 40
+
+
+def test_landed_batch_lies_in_few_files(spark, scratch):
+    prepare_session(spark)
+    for i in range(12):
+        _write(f"{scratch}/s/batch_id=1/f{i}.csv", HEADER + f"\nx{i},2024-05-01,n,k,u,1,1.00,1.00,card\n")
+    arrivals = spark.sql("SELECT 1L AS batch_id, 'f0.csv' AS source_file, TIMESTAMP '2025-01-02' AS landed_at")
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1000")
+    try:
+        history.land_batches(spark, f"{scratch}/s", "sales", arrivals, f"{scratch}/history")
+    finally:
+        spark.conf.set(name, before)
+    landed = history.read_history(spark, f"{scratch}/history", "sales")
+    assert landed.count() == 12
+    assert spark.read.parquet(f"{scratch}/history/rows").select("_metadata.file_path").distinct().count() == 1

@@ -73,3 +73,11 @@ def test_odd_rows_and_redaction(spark):
     assert clean.columns == docs.columns
     assert sorted(r.text or "" for r in clean.collect()) == ["", "", *["my [secret], ok"] * 3]
     assert secret_scan.scan(docs.where(F.lit(False))).count() == 0
+
+
+def test_threshold_counts_every_finding(spark):
+    # Made-up logits: of 100,000 secrets 2 % lie low, all in rows that come last.
+    judged = spark.range(200_000).selectExpr("int(id % 2) AS label", "CASE WHEN id % 2 = 0 THEN -5D WHEN id < 196000 THEN 5D ELSE 1D END AS logit")
+    network = secret_scan.Network.start(1)
+    network.calibrate(judged, 0.99)
+    assert np.isclose(network.threshold, network._calibrated(-2.0))

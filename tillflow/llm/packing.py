@@ -52,8 +52,8 @@ def encode_text(text: str, folder: str) -> np.ndarray:
         return np.array(load_full_tokenizer(folder).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
-def tokenize(docs: DataFrame, tokenizer_folder: str, end_id: int = 0) -> DataFrame:
-    """One row per document: doc_id, its ids and ``end_id`` as little-endian 32-bit binary."""
+def tokenize(docs: DataFrame, tokenizer_folder: str, end_id: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: doc_id, its ids and ``end_id`` as little-endian 32-bit binary, and the columns ``keep``."""
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         end = np.array([end_id], "<u4").tobytes()
@@ -61,19 +61,25 @@ def tokenize(docs: DataFrame, tokenizer_folder: str, end_id: int = 0) -> DataFra
             encode_text(text or "", tokenizer_folder).astype("<u4").tobytes() + end
             for text in batch.column("text").to_pylist()
         ]
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        columns = [batch.column("doc_id"), pa.array(ids, pa.binary()), *[batch.column(c) for c in keep]]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", *keep])
 
-    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), "text", encode, "doc_id long, ids binary")
+    read = docs.select(F.col("doc_id").cast("long"), "text", *keep)
+    schema = read.select("doc_id", F.lit(b"").alias("ids"), *keep).schema
+    return map_texts(read, "text", encode, schema)
 
 
-def pack(docs: DataFrame, tokenizer_folder: str, longest: int = 1024, end_id: int = 0) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_folder: str, longest: int = 1024, end_id: int = 0, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Training sequences of every document of ``docs`` (doc_id, text).
 
     One row per sequence: doc_id, start (ids of the document before it), length (a
     power of two up to ``longest``), ids (little-endian 32-bit binary), doc_tokens,
     sequence_id (unique) and offset (always 0). A null or empty text is the end id
-    alone; repeated documents are cut each for itself; no rows give no rows. Other
-    columns of ``docs`` are ignored. Every partition holds its rows by length, and by a hash within a length.
+    alone; repeated documents are cut each for itself; no rows give no rows. The columns ``keep``
+    of ``docs`` follow, others are ignored. Every partition holds its rows by length, then by
+    ``keep``, then by a hash.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
@@ -98,9 +104,9 @@ def pack(docs: DataFrame, tokenizer_folder: str, longest: int = 1024, end_id: in
         ),
     )
     sequences = (
-        tokenize(docs, tokenizer_folder, end_id)
+        tokenize(docs, tokenizer_folder, end_id, keep)
         .withColumn("doc_tokens", (F.octet_length("ids") / 4).cast("long"))
-        .select("doc_id", "doc_tokens", F.explode(pieces).alias("piece"))
+        .select("doc_id", "doc_tokens", F.explode(pieces).alias("piece"), *keep)
         .select(
             "doc_id",
             "piece.start",
@@ -109,8 +115,9 @@ def pack(docs: DataFrame, tokenizer_folder: str, longest: int = 1024, end_id: in
             "doc_tokens",
             F.monotonically_increasing_id().alias("sequence_id"),
             F.lit(0).cast("long").alias("offset"),
+            *keep,
         )
     )
     place = F.xxhash64("sequence_id")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sequences.repartition("length", F.pmod(place, F.lit(parts))).sortWithinPartitions("length", place)
+    return sequences.repartition("length", F.pmod(place, F.lit(parts))).sortWithinPartitions("length", *keep, place)

@@ -59,3 +59,22 @@ def test_daily_sales_does_not_depend_on_partitioning(spark, small):
     one = sorted(gold.daily_sales(s.repartition(1)).collect())
     many = sorted(gold.daily_sales(s.repartition(16, F.rand(5))).collect())
     assert one == many
+
+
+def _without_size_limit(spark, build):
+    """The plan of ``build()`` when Spark sends no table to every task on its own account."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        return build()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_current_rows_are_not_shuffled(spark):
+    from tillflow.sources import history
+
+    raw = spark.range(10).selectExpr("id", "'f' AS source_file", "id AS batch_id")
+    plan = _without_size_limit(spark, lambda: history.current_versions(raw))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

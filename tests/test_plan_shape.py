@@ -78,3 +78,11 @@ def test_current_rows_are_not_shuffled(spark):
     raw = spark.range(10).selectExpr("id", "'f' AS source_file", "id AS batch_id")
     plan = _without_size_limit(spark, lambda: history.current_versions(raw))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_files_landed_once_are_not_shuffled(spark):
+    from tillflow.operators import audit
+    from tillflow.schemas import DATA_COLUMNS
+
+    raw = spark.range(10).selectExpr("'f' AS source_file", "id AS batch_id", *[f"string(id) AS {c}" for c in DATA_COLUMNS["sales"]])
+    assert _without_size_limit(spark, lambda: audit.file_version_changes(raw)).count("BroadcastHashJoin") >= 3

@@ -47,7 +47,8 @@ def file_version_changes(raw_sales: DataFrame) -> DataFrame:
     Rows are compared as multisets over the nine data columns. Only files
     landed more than once are looked at; both versions are reduced to row
     counts and combined with a union and an aggregation (null equal to null)
-    instead of a full outer join.
+    instead of a full outer join. The lists of files go to every task, so that no row of
+    a file landed once is shuffled.
     """
     data = list(DATA_COLUMNS["sales"])
     versions = raw_sales.select("source_file", "batch_id").distinct()
@@ -57,15 +58,15 @@ def file_version_changes(raw_sales: DataFrame) -> DataFrame:
     )
     resent = chain.select("source_file").distinct()
     counts = (
-        raw_sales.join(resent, "source_file", "left_semi")
+        raw_sales.join(F.broadcast(resent), "source_file", "left_semi")
         .groupBy("source_file", "batch_id", *data)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    new_side = counts.join(chain.select("source_file", "batch_id"), ["source_file", "batch_id"], "left_semi").select(
+    new_side = counts.join(F.broadcast(chain.select("source_file", "batch_id")), ["source_file", "batch_id"], "left_semi").select(
         "source_file", "batch_id", *data, F.col("_n").alias("_new"), F.lit(0).cast("long").alias("_old")
     )
     old_side = counts.join(
-        chain.select("source_file", F.col("previous_batch_id").alias("batch_id"), F.col("batch_id").alias("_next")),
+        F.broadcast(chain.select("source_file", F.col("previous_batch_id").alias("batch_id"), F.col("batch_id").alias("_next"))),
         ["source_file", "batch_id"],
     ).select(
         "source_file", F.col("_next").alias("batch_id"), *data, F.lit(0).cast("long").alias("_new"),

@@ -86,3 +86,14 @@ def test_files_landed_once_are_not_shuffled(spark):
 
     raw = spark.range(10).selectExpr("'f' AS source_file", "id AS batch_id", *[f"string(id) AS {c}" for c in DATA_COLUMNS["sales"]])
     assert _without_size_limit(spark, lambda: audit.file_version_changes(raw)).count("BroadcastHashJoin") >= 3
+
+
+def test_sample_sends_stratum_sizes_to_the_rows(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tillflow.operators import sketches
+
+    pools = []
+    monkeypatch.setattr(sketches, "weight_before", lambda df, *_: pools.append(df) or df.withColumn("_before", F.lit(0)))
+    sketches.stratified_sample(spark.range(10).selectExpr("id", "string(id % 2) AS branch_id"), 1)
+    assert _without_size_limit(spark, lambda: pools[0]).count("BroadcastHashJoin") >= 4

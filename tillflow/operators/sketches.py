@@ -93,10 +93,11 @@ def stratified_sample(
     sizes = sizes.withColumn(
         "_p", F.least(F.lit(1.0), (F.col("_k") + F.lit(4) * F.sqrt("_k") + F.lit(10)) / F.col("stratum_rows"))
     )
-    with_size = keyed.join(sizes, keys)
+    with_size = keyed.join(F.broadcast(sizes), keys)
     cand = with_size.where(F.col("_u") < F.col("_p"))
     got = cand.groupBy(*keys).agg(F.count(F.lit(1)).alias("_got"))
     short = sizes.join(got, keys, "left").where(F.coalesce(F.col("_got"), F.lit(0)) < F.col("_k")).select(*keys)
+    short = F.broadcast(short)
     pool = cand.join(short, keys, "left_anti").unionByName(with_size.join(short, keys, "left_semi"))
     ranked = weight_before(pool, keys, ["_u"])
     return ranked.where(F.col("_before") < F.col("_k")).select(*data_cols, "stratum_rows")

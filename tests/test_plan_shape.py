@@ -97,3 +97,17 @@ def test_sample_sends_stratum_sizes_to_the_rows(spark, monkeypatch):
     monkeypatch.setattr(sketches, "weight_before", lambda df, *_: pools.append(df) or df.withColumn("_before", F.lit(0)))
     sketches.stratified_sample(spark.range(10).selectExpr("id", "string(id % 2) AS branch_id"), 1)
     assert _without_size_limit(spark, lambda: pools[0]).count("BroadcastHashJoin") >= 4
+
+
+def test_task_sizes_are_bounded_unless_the_session_has_its_own(spark):
+    from tillflow.settings import TASK_SIZES, prepare_session
+
+    for name, (default, size) in TASK_SIZES.items():
+        before = spark.conf.get(name)
+        try:
+            for own, kept in ((default, size), ("5m", "5m")):
+                spark.conf.set(name, own)
+                prepare_session(spark)
+                assert spark.conf.get(name) == kept
+        finally:
+            spark.conf.set(name, before)

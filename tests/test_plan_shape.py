@@ -80,6 +80,24 @@ def test_current_rows_are_not_shuffled(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_landed_extracts_are_not_shuffled_by_file(spark, scratch, monkeypatch):
+    from tillflow.schemas import DATA_COLUMNS
+    from tillflow.sources import history
+
+    staged, tables = f"{scratch}/stage", []
+    lines = spark.range(3).selectExpr(*[f"string(id) AS {c}" for c in DATA_COLUMNS["sales"]])
+    lines.write.option("header", True).csv(f"{staged}/batch_id=1")
+    arrivals = spark.range(9).selectExpr("id AS batch_id", "id || '.csv' AS source_file", "timestamp_seconds(id) AS landed_at")
+    monkeypatch.setattr(history, "_write_by_batch", lambda table, path: tables.append(table))
+
+    def land():
+        history.land_batches(spark, staged, "sales", arrivals, f"{scratch}/history")
+        return tables[0]
+
+    plan = _without_size_limit(spark, land)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_files_landed_once_are_not_shuffled(spark):
     from tillflow.operators import audit
     from tillflow.schemas import DATA_COLUMNS

@@ -62,6 +62,16 @@ def test_small_load_leaves_other_files_in_place(spark, tables, scratch):
     assert table.files() == after and _numbers(table.log())[-1][1:] == (5, 0, 0, 5, log[-1][-1])
 
 
+def test_load_shuffles_its_rows_once(spark, tables, scratch):
+    cleaned, existing = tables
+    table, plans = KeyedSales(spark, f"{scratch}/sales", rows_per_file=150), []
+    table.create(existing)
+    write = table._write
+    table._write = lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or write(rows)
+    table.load(cleaned)
+    assert len(plans) == 1 and plans[0].count("Exchange rangepartitioning") == 1 == plans[0].count("Exchange")
+
+
 def test_stopped_load_leaves_the_table_as_it_was(spark, tables, scratch):
     cleaned, existing = tables
     table = KeyedSales(spark, f"{scratch}/sales")

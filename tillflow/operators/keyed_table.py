@@ -2,8 +2,8 @@
 
 The table is cut into ranges of its key, one file each. A small index lists every file with
 the lowest key that belongs to it; the next file's lowest key ends the range. A load reads the
-files whose ranges its keys fall into, leaves those alone in which no row changes, and
-replaces the others. The new index is written last and makes the load visible as a whole;
+files whose ranges its keys fall into and writes their merged rows, shuffled once, as new files.
+These replace the old files in which a row changes; all others stay in place. The new index is written last and makes the load visible as a whole;
 files that it no longer lists stay stored for readers of earlier states.
 """
 
@@ -24,6 +24,8 @@ from tillflow.sources.storage import newest_committed
 LOG_SCHEMA = (
     "batch_id long, loaded_rows long, new_sales long, corrected_sales long, unchanged_sales long, table_rows long"
 )
+# What the load that wrote a file did to each sale: whether its row changed, and one entry per batch.
+LOAD_COLUMNS = ("changed", "steps")
 
 
 class KeyedSales:
@@ -57,7 +59,7 @@ class KeyedSales:
         paths = [path for path, _, _ in self.files()]
         if not paths:
             raise FileNotFoundError(f"no complete load under {self.root}")
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.parquet(*paths).drop(*LOAD_COLUMNS)
 
     def create(self, existing: DataFrame, cleaned: DataFrame | None = None) -> None:
         """Start the table from ``existing`` sales, brought to one row per sale_id (null is one value).
@@ -66,9 +68,13 @@ class KeyedSales:
         existing ones), so that ``merge`` can follow.
         """
         rows, keep = conform(existing, "sales", self.profile), cleaned is not None
-        loads = self._conformed(cleaned) if keep else rows.where("false").withColumn("batch_id", F.lit(None).cast("long"))
-        merged = publish(append_dedup(rows, loads, keep_load=keep), self._new("rows"))
-        self._commit(merged.withColumn("range", F.lit(0)), {}, None)
+        if keep:
+            loads = publish(self._conformed(cleaned), self._new("loads"))
+        else:
+            loads = rows.where("false").withColumn("batch_id", F.lit(None).cast("long"))
+        parts = self._parts(existing.count() + (loads.count() if keep else 0))
+        merged = append_dedup(rows, loads, keep_load=keep, key_ranges=parts)
+        self._commit(self._write(merged.withColumn("range", F.lit(0))), {}, None)
 
     def _conformed(self, cleaned: DataFrame) -> DataFrame:
         return cleaned.select(*conformed_columns(cleaned, "sales", self.profile), "batch_id")
@@ -83,33 +89,27 @@ class KeyedSales:
         files = self.files()
         listed = (cleaned if batches is None else batches).select("batch_id").distinct()
         due = publish(listed.join(self.log(), "batch_id", "left_anti"), self._new("due"))
-        loads = self._conformed(cleaned).join(due, "batch_id", "left_semi")
-        columns = [c for c in loads.columns if c != "batch_id"]
+        conformed = self._conformed(cleaned).join(F.broadcast(due), "batch_id", "left_semi")
+        columns = [c for c in conformed.columns if c != "batch_id"]
         order = [*SALES_PRECEDENCE, *[c for c in columns if c not in (SALES_KEY, *SALES_PRECEDENCE)]]
-        winners = loads.groupBy(SALES_KEY, "batch_id").agg(F.max(F.struct(*order)).alias("row"), F.count("*").alias("rows"))
-        ranged = publish(winners.withColumn("range", self._range_of(F.col(SALES_KEY), files)), self._new("winners"))
-        reached = {r[0] for r in ranged.select("range").distinct().collect()}
-        versions = ranged.select(SALES_KEY, "range", "batch_id", "row", "rows")
-        paths = [path for i, (path, _, _) in enumerate(files) if i in reached]
-        if paths:
-            stored = self.spark.read.parquet(*paths).select(
-                SALES_KEY, self._range_of(F.col(SALES_KEY), files).alias("range"), F.lit(None).cast("long").alias("batch_id"),
-                F.struct(*order).alias("row"), F.lit(0).cast("long").alias("rows"),
-            )
-            versions = versions.unionByName(stored)
-        by_sale = Window.partitionBy(SALES_KEY).orderBy(F.asc_nulls_first("batch_id"))
+        versions, _ = self._versions(conformed, files, order)
+        # Rows are dealt by key range once; counting, comparing and writing all happen there.
+        winners = versions.groupBy("range", SALES_KEY, "batch_id").agg(F.max("row").alias("row"), F.count_if(~F.col("stored")).alias("rows"))
+        by_sale = Window.partitionBy("range", SALES_KEY).orderBy(F.asc_nulls_first("batch_id"))
         whole = by_sale.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        steps = versions.select(
+        steps = winners.select(
             "*", F.lag("row").over(by_sale).alias("before"), F.lead("row").over(by_sale).isNull().alias("final"),
             F.when(F.first("batch_id").over(whole).isNull(), F.first("row").over(whole)).alias("at_first"),
         )
-        steps = publish(steps, self._new("steps"))
-        changed = steps.where(F.col("final") & ~F.col("row").eqNullSafe(F.col("at_first")))
-        rewritten = {r[0] for r in changed.select("range").distinct().collect()}
-        rows = steps.where(F.col("final") & F.col("range").isin(rewritten)).select(SALES_KEY, "row.*", "range").select(*columns, "range")
-        counts = self._counts(steps, due, sum(n for _, _, n in files))
-        kept = {i: entry for i, entry in enumerate(files) if i not in rewritten}
-        self._commit(rows if rewritten else None, kept, self.log().unionByName(counts))
+        step = F.struct(
+            "batch_id", "rows", F.col("before").isNull().alias("new"), F.col("row").eqNullSafe(F.col("before")).alias("same")
+        )
+        sales = steps.withColumns({
+            "changed": ~F.col("row").eqNullSafe(F.col("at_first")), "steps": F.collect_list(step).over(whole),
+        }).where("final")
+        written = self._write(sales.select(SALES_KEY, "row.*", "range", *LOAD_COLUMNS).select(*columns, "range", *LOAD_COLUMNS))
+        counts = self._counts(written.select(F.inline("steps")), due, sum(n for _, _, n in files))
+        self._replace(written, files, self.log().unionByName(counts))
         return self.log()
 
     def merge(self, cleaned: DataFrame) -> None:
@@ -118,33 +118,44 @@ class KeyedSales:
         The table must have been created with loads, so that its rows have their batch_id.
         Nothing is logged, and rows that are stored already change no file.
         """
-        files = self.files()
-        key_range = self._range_of(F.col(SALES_KEY), files).alias("range")
-        loads = publish(self._conformed(cleaned).select("*", key_range), self._new("loads"))
-        reached = {r[0] for r in loads.select("range").distinct().collect()}
+        files, conformed = self.files(), self._conformed(cleaned)
+        names = conformed.columns
+        order = ["batch_id", *SALES_PRECEDENCE, *[c for c in names if c not in ("batch_id", SALES_KEY, *SALES_PRECEDENCE)]]
+        versions, reached = self._versions(conformed, files, order)
         if not reached:
             return
-        names = [c for c in loads.columns if c != "range"]
-        order = ["batch_id", *SALES_PRECEDENCE, *[c for c in names if c not in ("batch_id", SALES_KEY, *SALES_PRECEDENCE)]]
-        both = loads.select(SALES_KEY, "range", F.struct(*order).alias("row"), F.lit(False).alias("stored"))
-        paths = [path for i, (path, _, _) in enumerate(files) if i in reached]
-        if paths:
-            stored = self.spark.read.parquet(*paths)
-            both = both.unionByName(stored.select(SALES_KEY, key_range, F.struct(*order).alias("row"), F.lit(True).alias("stored")))
-        winners = publish(
-            both.groupBy(SALES_KEY, "range").agg(F.max("row").alias("row"), F.max(F.when(F.col("stored"), F.col("row"))).alias("before")),
-            self._new("winners"),
+        winners = versions.groupBy("range", SALES_KEY).agg(
+            F.max("row").alias("row"), F.max(F.when(F.col("stored"), F.col("row"))).alias("before")
         )
-        rewritten = {r[0] for r in winners.where(~F.col("row").eqNullSafe(F.col("before"))).select("range").distinct().collect()}
-        if rewritten:
-            rows = winners.where(F.col("range").isin(rewritten)).select(SALES_KEY, "row.*", "range").select(*names, "range")
-            self._commit(rows, {i: entry for i, entry in enumerate(files) if i not in rewritten}, self.log())
+        changed = (~F.col("row").eqNullSafe(F.col("before"))).alias("changed")
+        written = self._write(winners.select(SALES_KEY, "row.*", "range", changed).select(*names, "range", "changed"))
+        self._replace(written, files, None)
+
+    def _versions(self, conformed: DataFrame, files: list[tuple[str, str, int]], order: list[str]) -> tuple[DataFrame, set[int]]:
+        """Loaded rows and the stored rows of the files they reach, dealt by key range; and the numbers of these files.
+
+        All columns but the key are in ``row``, in the given order, and ``stored`` tells the two kinds apart.
+        """
+        key_range = self._range_of(F.col(SALES_KEY), files).alias("range")
+        loads = publish(conformed.select("*", key_range), self._new("loads"))
+        found = {r["range"]: r["count"] for r in loads.groupBy("range").count().collect()}
+        versions = loads.select(SALES_KEY, "range", "batch_id", F.struct(*order).alias("row"), F.lit(False).alias("stored"))
+        near = [entry for i, entry in enumerate(files) if i in found]
+        if near:
+            stored = self.spark.read.parquet(*[path for path, _, _ in near])
+            versions = versions.unionByName(stored.select(
+                SALES_KEY, key_range, F.lit(None).cast("long").alias("batch_id"), F.struct(*order).alias("row"), F.lit(True).alias("stored")
+            ))
+        parts = self._parts(sum(found.values()) + sum(rows for _, _, rows in near))
+        return versions.repartitionByRange(parts, "range", SALES_KEY), set(found)
+
+    def _parts(self, rows: int) -> int:
+        return max(1, -(-rows // self.rows_per_file))
 
     def _counts(self, steps: DataFrame, due: DataFrame, before: int) -> DataFrame:
-        new, same = F.col("before").isNull(), F.col("row").eqNullSafe(F.col("before"))
         counts = steps.where("batch_id IS NOT NULL").groupBy("batch_id").agg(
-            F.sum("rows").alias("loaded_rows"), F.count_if(new).alias("new_sales"),
-            F.count_if(~new & ~same).alias("corrected_sales"), F.count_if(same).alias("unchanged_sales"),
+            F.sum("rows").alias("loaded_rows"), F.count_if("new").alias("new_sales"),
+            F.count_if(~F.col("new") & ~F.col("same")).alias("corrected_sales"), F.count_if("same").alias("unchanged_sales"),
         )
         names = ("loaded_rows", "new_sales", "corrected_sales", "unchanged_sales")
         filled = due.join(counts, "batch_id", "left").select("batch_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in names])
@@ -167,24 +178,35 @@ class KeyedSales:
     def _new(self, part: str) -> str:
         return f"{self.root}/work/{part}-{uuid.uuid4().hex}"
 
-    def _commit(self, rows: DataFrame | None, kept: dict[int, tuple[str, str, int]], log: DataFrame | None) -> None:
-        """Write changed ranges as new files, then the log, then the index that makes both current.
+    def _write(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, dealt by key range already, as files that no index lists yet.
 
-        ``rows`` are read several times and should come from a stored table.
+        Folders by range keep a file within its range; a range that has grown becomes several files.
         """
-        stamp = f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/data/{self._stamp()}"
+        rows.sortWithinPartitions("range", SALES_KEY).write.mode("errorifexists").partitionBy("range").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _replace(self, written: DataFrame, files: list[tuple[str, str, int]], log: DataFrame | None) -> None:
+        """Put the ranges of ``written`` with changed rows in place of their old files; all others stay."""
+        rewritten = {r[0] for r in written.where("changed").select("range").distinct().collect()}
+        if rewritten or log is not None:
+            kept = {i: entry for i, entry in enumerate(files) if i not in rewritten}
+            self._commit(written.where(F.col("range").isin(rewritten)) if rewritten else None, kept, self.log() if log is None else log)
+
+    def _commit(self, written: DataFrame | None, kept: dict[int, tuple[str, str, int]], log: DataFrame | None) -> None:
+        """Store the log, then the index of the ``kept`` and the newly written files, which makes both current."""
+        stamp = self._stamp()
         index = self.spark.createDataFrame(list(kept.values()), "path string, low string, rows long")
-        if rows is not None:
-            parts = max(1, -(-rows.count() // self.rows_per_file))
-            # Folders by range keep a file within its range; a range that has grown becomes several files.
-            dealt = rows.repartitionByRange(parts, "range", SALES_KEY).sortWithinPartitions("range", SALES_KEY)
-            dealt.write.mode("errorifexists").partitionBy("range").parquet(f"{self.root}/data/{stamp}")
-            written = self.spark.read.parquet(f"{self.root}/data/{stamp}").groupBy(F.col("_metadata.file_path").alias("path"))
-            lows = written.agg(F.min(F.coalesce(SALES_KEY, F.lit(""))).alias("low"), F.count("*").alias("rows"))
-            index = index.unionByName(lows)
+        if written is not None:
+            by_file = written.groupBy(F.col("_metadata.file_path").alias("path"))
+            index = index.unionByName(by_file.agg(F.min(F.coalesce(SALES_KEY, F.lit(""))).alias("low"), F.count("*").alias("rows")))
         (log if log is not None else self.spark.createDataFrame([], LOG_SCHEMA)).write.parquet(f"{self.root}/log/{stamp}")
         index.coalesce(1).write.parquet(f"{self.root}/index/{stamp}")
 
+    def _stamp(self) -> str:
+        return f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+
 
 # DuckDB statement of the log over every landed sales row, cleaned (``all_loads``), and ``wh_sales``.
 LOAD_LOG_BODY_SQL = """

@@ -53,6 +53,7 @@ def append_dedup(
     key: str = SALES_KEY,
     load_order: str = "batch_id",
     keep_load: bool = False,
+    key_ranges: int | None = None,
 ) -> DataFrame:
     """Append loads to a table, keeping one row per key by a fixed precedence.
 
@@ -64,7 +65,8 @@ def append_dedup(
     with a map-side partial step, so a key repeated across many loads or lines
     is reduced before the shuffle. Loading everything at once or batch by
     batch, in any order, or replaying a load, gives the same table.
-    ``keep_load`` keeps the winning row's ``load_order`` in the output.
+    ``keep_load`` keeps the winning row's ``load_order`` in the output. ``key_ranges`` deals the
+    rows to so many ranges of the key, and the output comes in these.
     """
     columns = [c for c in existing.columns if c != load_order]
     own = F.col(load_order) if load_order in existing.columns else F.lit(None)
@@ -73,6 +75,8 @@ def append_dedup(
     precedence = ["_load", *[c for c in SALES_PRECEDENCE if c in columns]]
     rest = [c for c in columns if c not in precedence and c != key]
     both = old.unionByName(new)
+    if key_ranges:
+        both = both.repartitionByRange(key_ranges, key)
     winner = both.groupBy(key).agg(F.max(F.struct(*precedence, *rest)).alias("_w"))
     out = [F.col(key) if c == key else F.col(f"_w.{c}").alias(c) for c in columns]
     if keep_load:

@@ -1,6 +1,7 @@
 import compare
 from tillflow import jobs
 from tillflow.operators import withdrawal
+from tillflow.plans.medallion import newest_run
 from tillflow.sources.tables import read_raw, read_table
 
 
@@ -19,6 +20,17 @@ def test_withdrawing_twice_changes_nothing_and_restoring_gives_all_back(spark, s
     assert seen[0]["warehouse_sales"] == compare.rows_of_spark(jobs.sales_append_dedup(spark, small))
 
 
+def test_withdrawing_from_a_whole_run_merges_only_the_lost_sales_again(spark, small, tmp_path, monkeypatch):
+    raw, existing = read_raw(spark, small, "sales"), read_table(spark, small, "wh_sales")
+    withdrawal.build_sales_tables(raw, existing, f"{tmp_path}/anew", (300, 400))
+    withdrawal.build_sales_tables(raw, existing, f"{tmp_path}/whole")
+    whole, merged, merge = newest_run(spark, f"{tmp_path}/whole"), [], withdrawal._merged
+    monkeypatch.setattr(withdrawal, "_merged", lambda *args: merged.append(merge(*args)) or merged[-1])
+    withdrawal.build_sales_tables(raw, existing, f"{tmp_path}/whole", (300, 400), whole)
+    assert _rows(spark, f"{tmp_path}/whole") == _rows(spark, f"{tmp_path}/anew")
+    assert 0 < merged[0].count() < spark.read.parquet(f"{whole}/warehouse_sales").count() / 2
+
+
 def test_file_falls_back_to_its_newest_version_outside_the_range(spark):
     rows = [("a", 1), ("a", 5), ("b", 5), ("c", 9), ("d", None)]
     raw = spark.createDataFrame(rows, "source_file string, batch_id long")
